@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions import minutes_from_duration, parse_month_day_year, read_whole_number, seasons_from_duration
 from reelhouse.operators import contract as contract_ops
-from reelhouse.plans import analyses, quality
+from reelhouse.plans import analyses, changes, quality
 from reelhouse.plans.catalog import TITLE_CONTRACT, CatalogStar, dedup_titles, repaired_duration
 from reelhouse.sources.sinks import publish_table, replace_load_frame
 from reelhouse.sources.tables import read_landed
@@ -252,3 +252,34 @@ def run_contract_report(spark, folder):
 def run_replace_load(spark, folder):
     raw = contract_ops.coerce(title_rows(spark, folder), TITLE_CONTRACT)
     return replace_load_frame(raw, "raw", "titles")
+
+
+# ---- change feed ----------------------------------------------------------
+
+def title_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return read_landed(spark, folder, "title_changes")
+
+
+def run_change_feed_dedup(spark, folder):
+    return changes.dedup_changes(title_changes(spark, folder))
+
+
+def run_incremental_title_upsert(spark, folder):
+    return changes.apply_changes(title_rows(spark, folder), title_changes(spark, folder))
+
+
+def run_title_version_history(spark, folder):
+    return changes.title_version_history(title_changes(spark, folder))
+
+
+def run_late_change_report(spark, folder):
+    return changes.late_changes(title_changes(spark, folder))
+
+
+def run_most_changed_titles(spark, folder):
+    return changes.most_changed_titles(title_changes(spark, folder))
+
+
+def run_catalog_snapshot_diff(spark, folder):
+    old = title_rows(spark, folder)
+    return changes.snapshot_diff(old, changes.apply_changes(old, title_changes(spark, folder)))

@@ -11,7 +11,11 @@ import duckdb
 def _norm(v):
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 6)
-    if isinstance(v, (dt.datetime, dt.date)):
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return v.isoformat()
+    if isinstance(v, dt.date):
         return v.isoformat()
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
