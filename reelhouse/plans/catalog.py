@@ -74,7 +74,7 @@ def stage_titles(raw: DataFrame) -> DataFrame:
         "show_id", "type", "title", "director", "country",
         F.col("cast").alias("cast_members"),
         parse_month_day_year("date_added").alias("date_added"),
-        read_whole_number("release_year").alias("release_year"),
+        read_whole_number(F.col("release_year").cast("string")).alias("release_year"),
         "rating", "listed_in", "description",
         minutes_from_duration(duration).alias("duration_minutes"),
         seasons_from_duration(duration).alias("num_seasons"),
@@ -132,8 +132,10 @@ class CatalogStar:
     job reads many relations, since all of them start from it.
     """
 
-    def __init__(self, raw: DataFrame):
+    def __init__(self, raw: DataFrame | None, staged: DataFrame | None = None):
         self.raw = raw
+        if staged is not None:
+            self.__dict__["stg_titles"] = staged
 
     @cached_property
     def stg_titles(self) -> DataFrame:

@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions import minutes_from_duration, parse_month_day_year, read_whole_number, seasons_from_duration
 from reelhouse.operators import contract as contract_ops
-from reelhouse.plans import analyses, changes, quality
-from reelhouse.plans.catalog import TITLE_CONTRACT, CatalogStar, dedup_titles, repaired_duration
+from reelhouse.plans import analyses, changes, ingest, profile, quality, warehouse
+from reelhouse.plans.catalog import TITLE_COLUMNS as TITLE_COLUMNS_, TITLE_CONTRACT, CatalogStar, dedup_titles, repaired_duration
+from reelhouse.session import shared_dir
 from reelhouse.sources.sinks import publish_table, replace_load_frame
 from reelhouse.sources.tables import read_landed
 
 
 def title_rows(spark: SparkSession, folder: str) -> DataFrame:
+    shared_dir(spark)
     return read_landed(spark, folder, "title_rows")
 
 
@@ -257,6 +259,7 @@ def run_replace_load(spark, folder):
 # ---- change feed ----------------------------------------------------------
 
 def title_changes(spark: SparkSession, folder: str) -> DataFrame:
+    shared_dir(spark)
     return read_landed(spark, folder, "title_changes")
 
 
@@ -283,3 +286,46 @@ def run_most_changed_titles(spark, folder):
 def run_catalog_snapshot_diff(spark, folder):
     old = title_rows(spark, folder)
     return changes.snapshot_diff(old, changes.apply_changes(old, title_changes(spark, folder)))
+
+
+# ---- landed files, loading and whole-warehouse jobs -----------------------
+
+def catalog_files(spark: SparkSession, folder: str) -> DataFrame:
+    shared_dir(spark)
+    return read_landed(spark, folder, "catalog_files")
+
+
+def run_csv_scan(spark, folder):
+    return ingest.csv_scan(spark, catalog_files(spark, folder))
+
+
+def run_contract_columns(spark, folder):
+    return ingest.contract_columns(catalog_files(spark, folder))
+
+
+def run_ingest_catalog_files(spark, folder):
+    return ingest.ingest_catalog_files(spark, catalog_files(spark, folder))
+
+
+def run_refresh_catalog(spark, folder):
+    return warehouse.refresh_catalog(spark, catalog_files(spark, folder))
+
+
+def run_build_warehouse(spark, folder):
+    return warehouse.build_warehouse(spark, title_rows(spark, folder))
+
+
+def run_build_warehouse_gated(spark, folder):
+    return warehouse.build_warehouse_gated(spark, title_rows(spark, folder))
+
+
+def run_contract_quarantine(spark, folder):
+    labelled = contract_ops.label_failures(title_rows(spark, folder), TITLE_CONTRACT).checkpoint()
+    publish_table(contract_ops.coerce(labelled.where("valid").select(*TITLE_COLUMNS_), TITLE_CONTRACT),
+                  "titles", "raw")
+    publish_table(labelled.where(~F.col("valid")), "titles_quarantine", "raw")
+    return labelled
+
+
+def run_raw_column_profile(spark, folder):
+    return profile.column_profile(title_rows(spark, folder))
