@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions import minutes_from_duration, parse_month_day_year, read_whole_number, seasons_from_duration
 from reelhouse.operators import contract as contract_ops
-from reelhouse.plans import analyses, changes, ingest, profile, quality, warehouse
+from reelhouse.plans import analyses, changes, imputation, ingest, profile, quality, warehouse
 from reelhouse.plans.catalog import TITLE_COLUMNS as TITLE_COLUMNS_, TITLE_CONTRACT, CatalogStar, dedup_titles, repaired_duration
 from reelhouse.session import shared_dir
 from reelhouse.sources.sinks import publish_table, replace_load_frame
@@ -329,3 +329,17 @@ def run_contract_quarantine(spark, folder):
 
 def run_raw_column_profile(spark, folder):
     return profile.column_profile(title_rows(spark, folder))
+
+
+# ---- back-fill monitoring and iterative jobs ------------------------------
+
+def run_backfill_coverage(spark, folder):
+    return imputation.backfill_coverage(star_from_folder(spark, folder))
+
+
+def run_country_backfill_closure(spark, folder):
+    return imputation.country_backfill_closure(star_from_folder(spark, folder))
+
+
+def run_director_collaboration_components(spark, folder):
+    return imputation.director_components(star_from_folder(spark, folder))
