@@ -335,3 +335,24 @@ ANALYSES = {
     "content_mix_by_year": content_mix_by_year,
     "acquisition_lag": acquisition_lag,
 }
+
+
+def duplicate_title_candidates(staged: DataFrame) -> DataFrame:
+    """Staged titles kept apart by exact case-insensitive de-duplication but equal after
+    normalising compatibility forms, case, punctuation and spacing.
+
+    The match key is computed by a vectorised pandas UDF; grouping is a plain
+    aggregation.  Groups of two or more staged rows are reported with their ids
+    (repeats kept) and distinct titles, both sorted.
+    """
+    from reelhouse.functions.normalize import title_match_key
+
+    keyed = staged.select("show_id", "type", "title", title_match_key(F.col("title")).alias("match_key"))
+    return (
+        keyed.where(F.col("match_key").isNotNull() & (F.col("match_key") != ""))
+        .groupBy("match_key", "type")
+        .agg(F.count(F.lit(1)).alias("n_titles"),
+             F.array_sort(F.collect_list("show_id")).alias("show_ids"),
+             F.array_sort(F.collect_set("title")).alias("titles"))
+        .where(F.col("n_titles") >= 2)
+    )

@@ -15,7 +15,10 @@ from reelhouse.functions import minutes_from_duration, parse_month_day_year, rea
 from reelhouse.operators import contract as contract_ops
 from reelhouse.plans import analyses, changes, imputation, ingest, profile, quality, warehouse
 from reelhouse.plans.catalog import TITLE_COLUMNS as TITLE_COLUMNS_, TITLE_CONTRACT, CatalogStar, dedup_titles, repaired_duration
-from reelhouse.session import shared_dir
+from reelhouse.session import run_folder, shared_dir
+from reelhouse.sources import catalog_files as csv_files
+from reelhouse.streaming import changes as streaming_changes
+from reelhouse.streaming import files as streaming_files
 from reelhouse.sources.sinks import publish_table, replace_load_frame
 from reelhouse.sources.tables import read_landed
 
@@ -343,3 +346,49 @@ def run_country_backfill_closure(spark, folder):
 
 def run_director_collaboration_components(spark, folder):
     return imputation.director_components(star_from_folder(spark, folder))
+
+
+def run_duplicate_title_candidates(spark, folder):
+    return analyses.duplicate_title_candidates(star_from_folder(spark, folder).stg_titles)
+
+
+# ---- streaming ------------------------------------------------------------
+
+def _stream_paths(spark, purpose):
+    root = run_folder(spark, purpose)
+    return f"{root}/output", f"{root}/checkpoint"
+
+
+def run_streaming_change_dedup(spark, folder):
+    out, ck = _stream_paths(spark, "stream_change_dedup")
+    return streaming_changes.dedup_stream(spark, f"{folder}/title_changes.parquet", out, ck)
+
+
+def run_streaming_change_counts_by_hour(spark, folder):
+    out, ck = _stream_paths(spark, "stream_hourly_counts")
+    return streaming_changes.hourly_counts_stream(spark, f"{folder}/title_changes.parquet", out, ck)
+
+
+def run_streaming_contract_monitor(spark, folder):
+    out, ck = _stream_paths(spark, "stream_contract_monitor")
+    return streaming_changes.contract_monitor_stream(spark, f"{folder}/title_changes.parquet", out, ck)
+
+
+def run_streaming_title_upsert(spark, folder):
+    out, ck = _stream_paths(spark, "stream_title_upsert")
+    return streaming_changes.title_upsert_stream(
+        spark, title_rows(spark, folder), f"{folder}/title_changes.parquet", out, ck)
+
+
+def run_streaming_content_mix(spark, folder):
+    out, ck = _stream_paths(spark, "stream_content_mix")
+    return streaming_changes.content_mix_stream(
+        spark, title_rows(spark, folder), f"{folder}/title_changes.parquet", out, ck)
+
+
+def run_streaming_file_ingest(spark, folder):
+    root = run_folder(spark, "stream_file_ingest")
+    files = catalog_files(spark, folder)
+    landing = csv_files.land_files(files.select("file_id", "body"), f"{root}/landing")
+    return streaming_files.file_ingest_stream(
+        spark, landing, files, f"{root}/log", f"{root}/raw_titles", f"{root}/checkpoint")
