@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions import minutes_from_duration, parse_month_day_year, read_whole_number, seasons_from_duration
 from reelhouse.operators import contract as contract_ops
-from reelhouse.plans import analyses, changes, imputation, ingest, profile, quality, warehouse
+from reelhouse.plans import analyses, changes, imputation, ingest, models, profile, quality, warehouse
 from reelhouse.plans.catalog import TITLE_COLUMNS as TITLE_COLUMNS_, TITLE_CONTRACT, CatalogStar, dedup_titles, repaired_duration
 from reelhouse.session import run_folder, shared_dir
 from reelhouse.sources import catalog_files as csv_files
@@ -392,3 +392,16 @@ def run_streaming_file_ingest(spark, folder):
     landing = csv_files.land_files(files.select("file_id", "body"), f"{root}/landing")
     return streaming_files.file_ingest_stream(
         spark, landing, files, f"{root}/log", f"{root}/raw_titles", f"{root}/checkpoint")
+
+
+# ---- learned models -------------------------------------------------------
+
+def run_genre_tagging_model(spark, folder):
+    predictions, _accuracy = models.genre_tagging(
+        star_from_folder(spark, folder), f"{run_folder(spark, 'models')}/genre_tagging")
+    return predictions
+
+
+def run_country_imputation_model(spark, folder):
+    return models.country_imputation(
+        star_from_folder(spark, folder), f"{run_folder(spark, 'models')}/country_imputation")
