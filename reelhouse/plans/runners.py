@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions import minutes_from_duration, parse_month_day_year, read_whole_number, seasons_from_duration
 from reelhouse.operators import contract as contract_ops
-from reelhouse.plans import analyses, changes, imputation, ingest, models, profile, quality, warehouse
+from reelhouse.plans import analyses, changes, imputation, incremental, ingest, models, profile, quality, warehouse
 from reelhouse.plans.catalog import TITLE_COLUMNS as TITLE_COLUMNS_, TITLE_CONTRACT, CatalogStar, dedup_titles, repaired_duration
 from reelhouse.session import run_folder, shared_dir
 from reelhouse.sources import catalog_files as csv_files
@@ -405,3 +405,7 @@ def run_genre_tagging_model(spark, folder):
 def run_country_imputation_model(spark, folder):
     return models.country_imputation(
         star_from_folder(spark, folder), f"{run_folder(spark, 'models')}/country_imputation")
+
+
+def run_incremental_warehouse_refresh(spark, folder):
+    return incremental.incremental_warehouse_refresh(spark, title_rows(spark, folder), title_changes(spark, folder))
