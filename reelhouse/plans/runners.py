@@ -28,8 +28,18 @@ def title_rows(spark: SparkSession, folder: str) -> DataFrame:
     return read_landed(spark, folder, "title_rows")
 
 
-def star_from_folder(spark: SparkSession, folder: str) -> CatalogStar:
-    return CatalogStar(title_rows(spark, folder))
+def star_from_folder(spark: SparkSession, folder: str, materialize: bool = False) -> CatalogStar:
+    """The star over the landed titles of ``folder``.
+
+    ``materialize`` checkpoints the staged titles to the shared checkpoint
+    folder first; jobs that read many relations then start from the staged
+    rows instead of re-running the de-duplication in every branch.
+    """
+    raw = title_rows(spark, folder)
+    if materialize:
+        from reelhouse.plans.catalog import stage_titles
+        return CatalogStar(raw, staged=stage_titles(raw).checkpoint())
+    return CatalogStar(raw)
 
 
 def _stored(df: DataFrame, name: str, *order) -> DataFrame:
@@ -176,11 +186,11 @@ def run_approx_director_reach(spark, folder):
 
 
 def run_director_profile(spark, folder):
-    return analyses.director_profile(star_from_folder(spark, folder))
+    return analyses.director_profile(star_from_folder(spark, folder, materialize=True))
 
 
 def run_genre_country_matrix(spark, folder):
-    return analyses.genre_country_matrix(star_from_folder(spark, folder))
+    return analyses.genre_country_matrix(star_from_folder(spark, folder, materialize=True))
 
 
 def run_country_content_mix_by_year(spark, folder):
@@ -194,11 +204,11 @@ def run_genre_trend_by_year(spark, folder):
 # ---- warehouse checks -----------------------------------------------------
 
 def run_check_not_null(spark, folder):
-    return quality.not_null_counts(star_from_folder(spark, folder))
+    return quality.not_null_counts(star_from_folder(spark, folder, materialize=True))
 
 
 def run_check_unique(spark, folder):
-    return quality.unique_violations(star_from_folder(spark, folder))
+    return quality.unique_violations(star_from_folder(spark, folder, materialize=True))
 
 
 def run_check_accepted_values(spark, folder):
@@ -210,7 +220,7 @@ def run_check_accepted_range(spark, folder):
 
 
 def run_check_relationships(spark, folder):
-    return quality.relationship_violations(star_from_folder(spark, folder))
+    return quality.relationship_violations(star_from_folder(spark, folder, materialize=True))
 
 
 def run_check_not_in_future(spark, folder):
@@ -218,11 +228,11 @@ def run_check_not_in_future(spark, folder):
 
 
 def run_check_bridge_pairs_unique(spark, folder):
-    return quality.bridge_pair_repeats(star_from_folder(spark, folder))
+    return quality.bridge_pair_repeats(star_from_folder(spark, folder, materialize=True))
 
 
 def run_quality_report(spark, folder):
-    return quality.quality_report(star_from_folder(spark, folder))
+    return quality.quality_report(star_from_folder(spark, folder, materialize=True))
 
 
 # ---- ingestion contract ---------------------------------------------------
@@ -337,7 +347,7 @@ def run_raw_column_profile(spark, folder):
 # ---- back-fill monitoring and iterative jobs ------------------------------
 
 def run_backfill_coverage(spark, folder):
-    return imputation.backfill_coverage(star_from_folder(spark, folder))
+    return imputation.backfill_coverage(star_from_folder(spark, folder, materialize=True))
 
 
 def run_country_backfill_closure(spark, folder):
