@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the change-feed jobs, over views ``title_rows`` and ``title_changes``.
+"""Plain SQL restatements (DuckDB dialect) for the change-feed jobs, over views ``title_rows`` and ``title_changes``.
 
 The late-change query compares every pair of changes of a title; it is a
 brute-force statement of the rule used to check the bucketed Spark job.

@@ -55,7 +55,9 @@ def store_full(spark: SparkSession, raw: DataFrame, database: str) -> None:
 
 def refresh_with_changes(spark: SparkSession, feed: DataFrame, database: str) -> DataFrame:
     """Apply ``feed`` to the stored warehouse; return the updated ``dim_title``."""
-    t = lambda name: spark.table(f"{database}.{name}")
+    def t(name: str) -> DataFrame:
+        return spark.table(f"{database}.{name}")
+
     raw_old = t("raw_titles")
     winners = changes.winning_changes(feed)
     changed = winners.select("show_id").distinct()

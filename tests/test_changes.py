@@ -1,4 +1,4 @@
-"""Change-feed jobs against reference SQL, plus order- and repeat-independence of upserts."""
+"""Change-feed jobs against their SQL restatements, plus order- and repeat-independence of upserts."""
 
 import pytest
 from pyspark.sql import functions as F
