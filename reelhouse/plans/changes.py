@@ -54,12 +54,40 @@ def apply_changes(current: DataFrame, changes: DataFrame) -> DataFrame:
     return untouched.select(*TITLE_COLUMNS).unionByName(upserted)
 
 
-def title_version_history(changes: DataFrame) -> DataFrame:
+def next_change(deduped: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+    """Each change with ``_next``: the following change of its title (``changed_at``, ``op``).
+
+    Changes are ordered by ``(changed_at, change_id)``.  Instead of one window
+    over a title's whole history (a title changed very often would be sorted
+    in one task), the next change is looked up in two small steps: within the
+    title's time bucket, and otherwise as the first change of the title's
+    next non-empty bucket.  The second window runs over one row per
+    ``(title, bucket)``, so its size is bounded by the time span, not by the
+    number of changes.
+    """
+    bucket = F.floor(F.unix_seconds(F.col("changed_at")) / bucket_seconds).cast("bigint")
+    rows = deduped.withColumn("_bucket", bucket)
+    within = Window.partitionBy("show_id", "_bucket").orderBy("changed_at", "change_id")
+    rows = rows.withColumn("_next_in", F.lead(F.struct("changed_at", "op")).over(within))
+    firsts = (
+        rows.groupBy("show_id", "_bucket")
+        .agg(F.min(F.struct("changed_at", "change_id", "op")).alias("_first"))
+    )
+    across = Window.partitionBy("show_id").orderBy("_bucket")
+    following = firsts.select(
+        "show_id", "_bucket",
+        F.lead(F.struct(F.col("_first.changed_at").alias("changed_at"), F.col("_first.op").alias("op"))).over(across)
+        .alias("_next_bucket"))
+    return (
+        rows.join(following, ["show_id", "_bucket"], "left")
+        .withColumn("_next", F.coalesce("_next_in", "_next_bucket"))
+        .drop("_bucket", "_next_in", "_next_bucket")
+    )
+
+
+def title_version_history(changes: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
     """Validity interval of every upserted version: ``valid_from`` to the next change of its title."""
-    deduped = dedup_changes(changes)
-    w = Window.partitionBy("show_id").orderBy("changed_at", "change_id")
-    nxt = F.lead(F.struct("changed_at", "op")).over(w)
-    with_next = deduped.select("*", nxt.alias("_next"))
+    with_next = next_change(dedup_changes(changes), bucket_seconds)
     return with_next.where(F.col("op") == "upsert").select(
         "change_id", "show_id",
         F.col("changed_at").alias("valid_from"),

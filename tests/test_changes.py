@@ -44,3 +44,10 @@ def test_late_change_buckets_do_not_matter(spark):
     minutely = normalise([tuple(r) for r in changes.late_changes(feed, 60).collect()])
     daily = normalise([tuple(r) for r in changes.late_changes(feed, 86400).collect()])
     assert hourly == minutely == daily
+
+
+def test_version_history_buckets_do_not_matter(spark):
+    feed = runners.title_changes(spark, data_dir("odd"))
+    results = [normalise([tuple(r) for r in changes.title_version_history(feed, b).collect()])
+               for b in (60, 3600, 86400 * 400)]
+    assert results[0] == results[1] == results[2]
