@@ -135,35 +135,93 @@ def quality_report(star, as_of=None, relations: set[str] | None = None) -> DataF
     rows; unique and accepted_values count distinct offending values.  Every
     check is evaluated; none stops the others.  ``relations`` limits the report
     to checks on those relations.
-    """
-    def keep(rel):
-        return relations is None or rel in relations
 
+    Checks are fused so that each relation is read a few times at most: one
+    aggregate holds all its row rules, one unpivoted grouping finds repeated
+    values of all its unique columns, and bridges are checked against each
+    parent dimension with a single anti join.
+    """
+    wanted = [chk for chk in DECLARED_CHECKS if relations is None or chk[0] in relations]
+    rels = list(dict.fromkeys(r for r, _, _ in wanted))
+    frames = []
+    for rel in rels:
+        frames.extend(_relation_checks(star, rel, {(c, k) for r, c, k in wanted if r == rel}, as_of))
+    frames.extend(_relationship_checks(star, {(r, c) for r, c, k in wanted if k == "relationships"}))
+    found = _union(frames)
+    order = F.array_position(
+        F.array(*[F.lit(f"{r}|{c}|{k}") for r, c, k in wanted]),
+        F.concat_ws("|", "relation", "column", "check"))
+    return found.orderBy(order)
+
+
+def _entry(rel: str, col: str, check: str, value: F.Column) -> F.Column:
+    return F.struct(F.lit(rel).alias("relation"), F.lit(col).alias("column"), F.lit(check).alias("check"),
+                    value.cast("bigint").alias("n_failures"))
+
+
+def _relation_checks(star, rel: str, checks_here: set, as_of) -> list[DataFrame]:
+    df = star.relation(rel)
+    entries = []
+    for r, c in NOT_NULL:
+        if r == rel and (c, "not_null") in checks_here:
+            entries.append(_entry(rel, c, "not_null", F.count_if(F.col(c).isNull())))
+    for r, c in ACCEPTED_VALUES:
+        if r == rel and (c, "accepted_values") in checks_here:
+            bad = F.col(c).isNotNull() & ~F.col(c).isin(list(TITLE_TYPES))
+            entries.append(_entry(rel, c, "accepted_values", F.count_distinct(F.when(bad, F.col(c)))))
+    for r, c in ACCEPTED_RANGE:
+        if r == rel and (c, "accepted_range") in checks_here:
+            entries.append(_entry(rel, c, "accepted_range", F.count_if(F.col(c).isNotNull() & (F.col(c) < 1))))
+    for r, c in NOT_IN_FUTURE:
+        if r == rel and (c, "not_in_future") in checks_here:
+            limit = F.current_date() if as_of is None else F.lit(as_of).cast("date")
+            entries.append(_entry(rel, c, "not_in_future", F.count_if(F.col(c).isNotNull() & (F.col(c) > limit))))
     frames = []
-    if any(keep(r) for r, _ in NOT_NULL):
-        nn = not_null_counts(star, relations)
-        frames.append(nn.select("relation", "column", F.lit("not_null").alias("check"), "n_failures"))
-    for rel, col in UNIQUE:
-        if keep(rel):
-            frames.append(_count_rows(checks.check_unique(star.relation(rel), col), rel, col, "unique"))
-    for rel, col in ACCEPTED_VALUES:
-        if keep(rel):
-            frames.append(_count_rows(checks.check_accepted_values(star.relation(rel), col, TITLE_TYPES),
-                                      rel, col, "accepted_values"))
-    for rel, col in ACCEPTED_RANGE:
-        if keep(rel):
-            frames.append(_count_rows(checks.check_accepted_range(star.relation(rel), col, min_value=1),
-                                      rel, col, "accepted_range"))
+    if entries:
+        frames.append(df.agg(F.array(*entries).alias("e")).select(F.explode("e").alias("r")).select("r.*"))
+    unique_cols = [c for r, c in UNIQUE if r == rel and (c, "unique") in checks_here]
+    if unique_cols:
+        pairs = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value"))
+                          for c in unique_cols])
+        repeated = (
+            df.select(F.explode(pairs).alias("p")).select("p.column", "p.value")
+            .where(F.col("value").isNotNull())
+            .groupBy("column", "value").agg(F.count(F.lit(1)).alias("_n"))
+            .groupBy("column").agg(F.count_if(F.col("_n") > 1).alias("n_failures"))
+        )
+        expected = star_literal(df, [(c,) for c in unique_cols], "column string")
+        frames.append(
+            expected.join(repeated, "column", "left").select(
+                F.lit(rel).alias("relation"), "column", F.lit("unique").alias("check"),
+                F.coalesce("n_failures", F.lit(0)).cast("bigint").alias("n_failures")))
+    return frames
+
+
+def _relationship_checks(star, tested: set) -> list[DataFrame]:
+    """One anti join per parent dimension over the keys of every bridge that refers to it."""
+    by_parent: dict[tuple[str, str], list[tuple[str, str]]] = {}
     for child, col, parent, field in RELATIONSHIPS:
-        if keep(child):
-            frames.append(_count_rows(
-                checks.check_relationships(star.relation(child), col, star.relation(parent), field),
-                child, col, "relationships"))
-    for rel, col in NOT_IN_FUTURE:
-        if keep(rel):
-            frames.append(_count_rows(checks.check_not_in_future(star.relation(rel), col, as_of),
-                                      rel, col, "not_in_future"))
-    return _union(frames)
+        if (child, col) in tested:
+            by_parent.setdefault((parent, field), []).append((child, col))
+    frames = []
+    for (parent, field), children in by_parent.items():
+        keys = _union([
+            star.relation(child).where(F.col(col).isNotNull())
+            .select(F.lit(child).alias("relation"), F.lit(col).alias("column"), F.col(col).alias("_key"))
+            for child, col in children])
+        parent_keys = star.relation(parent).select(F.col(field).alias("_key")).where(F.col("_key").isNotNull())
+        orphans = keys.join(parent_keys.distinct(), "_key", "left_anti").groupBy("relation", "column").agg(
+            F.count(F.lit(1)).alias("n_failures"))
+        expected = star_literal(star.relation(parent), children, "relation string, column string")
+        frames.append(expected.join(orphans, ["relation", "column"], "left").select(
+            "relation", "column", F.lit("relationships").alias("check"),
+            F.coalesce("n_failures", F.lit(0)).cast("bigint").alias("n_failures")))
+    return frames
+
+
+def star_literal(df: DataFrame, rows: list[tuple], schema: str) -> DataFrame:
+    """A small constant table (the list of tested columns) in the session of ``df``."""
+    return df.sparkSession.createDataFrame(rows, schema)
 
 
 def _count_rows(violations: DataFrame, rel: str, col: str, check: str) -> DataFrame:
