@@ -4,35 +4,40 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Separator and null marker used to write a row as one text for its tie-break digest.
+ROW_SEPARATOR = "\u0001"
+ROW_NULL = "\u0002"
+
+
+def row_digest(columns: Sequence[str]) -> Column:
+    """MD5 of a row's values written as text: a compact, deterministic tie-break key."""
+    parts = [F.coalesce(F.col(c).cast("string"), F.lit(ROW_NULL)) for c in columns]
+    return F.md5(F.concat_ws(ROW_SEPARATOR, *parts))
+
 
 def keep_first_per_group(df: DataFrame, keys: Sequence[Column], order_by: str) -> DataFrame:
     """One row per group of ``keys``: the row whose ``order_by`` value is smallest.
 
     Strings compare in code-point order (``s10`` before ``s9``) and a null
     ``order_by`` loses to any value.  Rows tied on the smallest value are
-    broken by the remaining columns, so the result is deterministic; exact
-    repeats collapse into one row.
+    broken by the digest of the whole row, so the result is deterministic and
+    exact repeats collapse into one row.
 
-    Written as a ``min`` aggregate over a struct rather than a window: the
-    aggregate is combined on the map side before the shuffle, so a group holding
-    a large share of all rows never lands whole in one task.
+    Written as ``row_number() == 1``: Spark then keeps only the first row of
+    each group inside every map task before the shuffle (a partial group
+    limit), so a group holding a large share of all rows never lands whole in
+    one task, and only the columns a caller reads (plus the 32-character
+    digest) travel through the shuffle.
     """
-    columns = df.columns
-    rest = [c for c in columns if c != order_by]
-    ranked = F.struct(
-        F.col(order_by).isNull().alias("_missing"),
-        F.col(order_by).alias("_order"),
-        *[F.col(c).alias(c) for c in rest],
-    )
     key_names = [f"_k{i}" for i in range(len(keys))]
-    grouped = (
-        df.select(*[k.alias(n) for k, n in zip(keys, key_names)], ranked.alias("_row"))
-        .groupBy(*key_names)
-        .agg(F.min("_row").alias("_row"))
-    )
-    return grouped.select(
-        *[(F.col("_row._order") if c == order_by else F.col(f"_row.{c}")).alias(c) for c in columns]
+    keyed = df.select("*", *[k.alias(n) for k, n in zip(keys, key_names)],
+                      row_digest(df.columns).alias("_digest"))
+    w = Window.partitionBy(*key_names).orderBy(F.col(order_by).asc_nulls_last(), F.col("_digest"))
+    return (
+        keyed.withColumn("_rn", F.row_number().over(w))
+        .where(F.col("_rn") == 1)
+        .select(*df.columns)
     )
