@@ -87,6 +87,11 @@ def upper_one_to_one(c) -> Column:
     """Upper case that maps each character to exactly one character.
 
     Used as a grouping key: two texts get equal keys exactly when their
-    character-by-character upper cases are equal.
+    character-by-character upper cases are equal.  Full and one-to-one upper
+    case differ only where a character expands, so the substitution runs only
+    on texts whose upper case is longer than themselves.
     """
-    return F.upper(F.translate(_col(c), _UPPER_FROM, _UPPER_TO))
+    c = _col(c)
+    full = F.upper(c)
+    return F.when(F.char_length(full) == F.char_length(c), full).otherwise(
+        F.upper(F.translate(c, _UPPER_FROM, _UPPER_TO)))
