@@ -75,3 +75,23 @@ def test_content_mix_stream_matches_batch(spark):
     got = streaming.content_mix_stream(spark, base, f"{folder}/title_changes.parquet", f"{work}/cat", f"{work}/ck")
     expected = analyses.content_mix_by_year(dim_title(stage_titles(changes.apply_changes(base, feed))))
     assert _rows(got) == _rows(expected)
+
+
+def test_file_ingest_stream_matches_batch_ingest(spark):
+    from reelhouse.plans import ingest
+    from reelhouse.sources import catalog_files as csv_files
+    from reelhouse.streaming import files as streaming_files
+
+    folder = data_dir("odd")
+    files = runners.catalog_files(spark, folder)
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing = csv_files.land_files(files.select("file_id", "body"), f"{work}/landing")
+    log = streaming_files.file_ingest_stream(spark, landing, files, f"{work}/log", f"{work}/raw", f"{work}/ck")
+    verdicts, records = ingest.file_verdicts(
+        csv_files.read_landed_files(spark, landing).join(files.select("file_id", "file_name", "landed_at"), "file_id"))
+    assert _rows(log) == _rows(verdicts.select("file_id", "file_name", "accepted", "n_records"))
+    if verdicts.where("accepted").count():
+        assert _rows(spark.read.parquet(f"{work}/raw")) == _rows(ingest.latest_accepted_records(verdicts, records))
+    # a restart with nothing new leaves the log unchanged
+    again = streaming_files.file_ingest_stream(spark, landing, files, f"{work}/log", f"{work}/raw", f"{work}/ck")
+    assert _rows(again) == _rows(log)
