@@ -1,12 +1,13 @@
 """Analyses over the star schema.
 
 Each function takes an object exposing the star relations as attributes
-(``dim_title``, ``bridge_title_genre``, ``dim_genre``, ...) — a
-:class:`~reelhouse.plans.catalog.CatalogStar` or stored tables — and returns
-a DataFrame.  A title counts in full for each genre, director and country it
-is linked to.  Joins from bridges to dimensions are plain equi-joins: adaptive
-execution broadcasts a dimension once its measured size allows and splits
-skewed keys (a director on a large share of titles) otherwise.
+(``dim_title``, ``bridge_title_genre``, ``dim_genre``, ...) and the links
+from title keys to genre, director and country names (``genre_links()``,
+...) — a :class:`~reelhouse.plans.catalog.CatalogStar` or stored tables — and
+returns a DataFrame.  A title counts in full for each genre, director and
+country it is linked to.  Joins are plain equi-joins: adaptive execution
+broadcasts a side once its measured size allows and splits skewed keys (a
+director on a large share of titles) otherwise.
 """
 
 from __future__ import annotations
@@ -29,23 +30,20 @@ def _share(part: F.Column, total: F.Column) -> F.Column:
 
 def titles_with_directors(star, titles: DataFrame | None = None) -> DataFrame:
     titles = star.dim_title if titles is None else titles
-    return (
-        titles.join(star.bridge_title_director, "title_key")
-        .join(star.dim_director, "director_key")
-    )
+    return titles.join(star.director_links(), "title_key")
 
 
-def titles_with_genres(star, titles: DataFrame | None = None, genres: DataFrame | None = None) -> DataFrame:
+def titles_with_genres(star, titles: DataFrame | None = None, genres: list[str] | None = None) -> DataFrame:
     titles = star.dim_title if titles is None else titles
-    genres = star.dim_genre if genres is None else genres
-    linked = genres.join(star.bridge_title_genre, "genre_key")
-    return titles.join(linked, "title_key")
+    links = star.genre_links()
+    if genres is not None:
+        links = links.where(F.col("genre").isin(genres))
+    return titles.join(links, "title_key")
 
 
 def titles_with_countries(star, titles: DataFrame | None = None) -> DataFrame:
     titles = star.dim_title if titles is None else titles
-    linked = star.dim_country.join(star.bridge_title_country, "country_key")
-    return titles.join(linked, "title_key")
+    return titles.join(star.country_links(), "title_key")
 
 
 def director_movie_tv_split(star) -> DataFrame:
@@ -67,10 +65,9 @@ def director_movie_tv_split(star) -> DataFrame:
 def top_comedy_country(star) -> DataFrame:
     """Countries ranked by distinct comedy movies, back-filled countries included."""
     movies = star.dim_title.where(F.col("type") == MOVIE).select("title_key", "show_id")
-    comedies = titles_with_genres(star, movies, star.dim_genre.where(F.col("genre") == COMEDIES))
-    linked = star.bridge_title_country.join(star.dim_country, "country_key")
+    comedies = titles_with_genres(star, movies, [COMEDIES])
     return (
-        comedies.select("title_key", "show_id").join(linked, "title_key")
+        titles_with_countries(star, comedies.select("title_key", "show_id"))
         .where(F.col("show_id").isNotNull())
         .select("country", "show_id").distinct()
         .groupBy("country").agg(F.count(F.lit(1)).alias("no_of_comedy_movies"))
@@ -114,8 +111,7 @@ def avg_duration_by_genre(star) -> DataFrame:
 def horror_comedy_directors(star) -> DataFrame:
     """Directors of movies in both Comedies and Horror Movies, distinct movies in each."""
     movies = star.dim_title.where(F.col("type") == MOVIE).select("title_key", "show_id")
-    genres = star.dim_genre.where(F.col("genre").isin(COMEDIES, HORROR))
-    tagged = titles_with_genres(star, movies, genres).select("title_key", "show_id", "genre")
+    tagged = titles_with_genres(star, movies, [COMEDIES, HORROR]).select("title_key", "show_id", "genre")
     rows = titles_with_directors(star, tagged).select("director", "genre", "show_id").distinct()
     counted = F.col("show_id").isNotNull()
     return (
@@ -217,10 +213,9 @@ def _distinct_estimate(column: str, lg_k: int) -> F.Column:
 def approx_top_comedy_country(star, lg_k: int = 16) -> DataFrame:
     """Distinct comedy movies per country from HLL sketches (0.4% standard error by default)."""
     movies = star.dim_title.where((F.col("type") == MOVIE) & F.col("show_id").isNotNull()).select("title_key", "show_id")
-    comedies = titles_with_genres(star, movies, star.dim_genre.where(F.col("genre") == COMEDIES))
-    linked = star.bridge_title_country.join(star.dim_country, "country_key")
+    comedies = titles_with_genres(star, movies, [COMEDIES])
     return (
-        comedies.select("title_key", "show_id").join(linked, "title_key")
+        titles_with_countries(star, comedies.select("title_key", "show_id"))
         .groupBy("country").agg(_distinct_estimate("show_id", lg_k).alias("approx_comedy_movies"))
         .orderBy(F.desc("approx_comedy_movies"), F.asc("country"))
     )

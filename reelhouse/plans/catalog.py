@@ -196,6 +196,18 @@ class CatalogStar:
     def relation(self, name: str) -> DataFrame:
         return self.raw if name == "raw_titles" else getattr(self, name)
 
+    # Links from title keys to values.  Bridge keys are hashes of the values,
+    # so joining a bridge to its dimension gives back the title lists; here the
+    # links are hashed straight from the lists, with no join and no distinct.
+    def genre_links(self) -> DataFrame:
+        return self.title_genres.select(surrogate_key("show_id").alias("title_key"), "genre")
+
+    def director_links(self) -> DataFrame:
+        return self.title_directors.select(surrogate_key("show_id").alias("title_key"), "director")
+
+    def country_links(self) -> DataFrame:
+        return self.title_countries.select(surrogate_key("show_id").alias("title_key"), "country")
+
 
 STAR_RELATIONS = [
     "stg_titles", "dim_title", "dim_genre", "dim_director", "dim_country",

@@ -58,6 +58,15 @@ class StoredStar:
             raise AttributeError(name)
         return self.relation(name)
 
+    def genre_links(self) -> DataFrame:
+        return self.bridge_title_genre.join(self.dim_genre, "genre_key").select("title_key", "genre")
+
+    def director_links(self) -> DataFrame:
+        return self.bridge_title_director.join(self.dim_director, "director_key").select("title_key", "director")
+
+    def country_links(self) -> DataFrame:
+        return self.bridge_title_country.join(self.dim_country, "country_key").select("title_key", "country")
+
 
 def _build(name: str, raw: DataFrame, stored: StoredStar) -> DataFrame:
     """The DataFrame of one relation, computed from the layers already stored."""
