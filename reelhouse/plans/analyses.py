@@ -351,3 +351,21 @@ def duplicate_title_candidates(staged: DataFrame) -> DataFrame:
              F.array_sort(F.collect_set("title")).alias("titles"))
         .where(F.col("n_titles") >= 2)
     )
+
+
+def rating_mix_by_year(star_or_titles) -> DataFrame:
+    """Audience ratings of titles added per year, with each rating's share of the year.
+
+    Ratings holding duration text (``74 min``, ``2 Seasons``: the duration
+    leaked into the rating column at the source) are flagged, so the real
+    rating mix can be read apart from the leak.  A missing rating is its own
+    group.
+    """
+    titles = getattr(star_or_titles, "dim_title", star_or_titles)
+    dated = titles.where(F.col("date_added").isNotNull()).select(_year().alias("year_added"), "rating")
+    per_year = dated.groupBy("year_added").agg(F.count(F.lit(1)).alias("_total"))
+    leaked = F.coalesce(F.col("rating").contains("min") | F.col("rating").contains("Season"), F.lit(False))
+    per_rating = dated.groupBy("year_added", "rating").agg(F.count(F.lit(1)).alias("n_titles"))
+    return per_rating.join(per_year, "year_added").select(
+        "year_added", "rating", leaked.alias("rating_is_duration"), "n_titles",
+        _share(F.col("n_titles"), F.col("_total")).alias("share_pct"))

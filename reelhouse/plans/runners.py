@@ -419,3 +419,7 @@ def run_country_imputation_model(spark, folder):
 
 def run_incremental_warehouse_refresh(spark, folder):
     return incremental.incremental_warehouse_refresh(spark, title_rows(spark, folder), title_changes(spark, folder))
+
+
+def run_rating_mix_by_year(spark, folder):
+    return analyses.rating_mix_by_year(star_from_folder(spark, folder))
