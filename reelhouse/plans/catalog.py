@@ -97,12 +97,17 @@ def known_countries(staged: DataFrame) -> DataFrame:
     )
 
 
-def director_country(directors: DataFrame, known: DataFrame) -> DataFrame:
-    """Each director's smallest known country in code-point order (blank sorts first).
-
-    The join is on ``show_id``; the grouping by director is combined map-side,
-    so a director on a large share of titles does not overload one task.
+def director_country(directors: DataFrame, known: DataFrame, ignore_blank_donors: bool = False) -> DataFrame:
+    """Each director's smallest known country in code-point order.
+
+    By default a blank list entry counts and sorts first, so a director with a
+    title listed as ``France,`` donates the empty string (and in effect
+    nothing).  ``ignore_blank_donors`` skips blank entries instead.  The join
+    is on ``show_id``; the grouping by director is combined map-side, so a
+    director on a large share of titles does not overload one task.
     """
+    if ignore_blank_donors:
+        known = known.where(F.col("country") != "")
     return (
         directors.join(known, "show_id")
         .groupBy("director").agg(F.min("country").alias("country"))

@@ -77,3 +77,9 @@ def test_analyses(star):
         (1991.0, 1, 29.0, 29.0), (1995.0, 2, 25.5, 25.5), (2019.0, 1, 1.0, 1.0), (2020.0, 2, 0.5, 0.5)]
     assert [tuple(r) for r in analyses.acquisition_lag_by_decade(star).collect()] == [
         (1990.0, 3, 26.7, 26.0), (2010.0, 1, 1.0, 1.0), (2020.0, 2, 0.5, 0.5)]
+
+
+def test_blank_donors_can_be_ignored(star):
+    from reelhouse.plans.catalog import director_country
+    donors = director_country(star.title_directors, star.known_countries, ignore_blank_donors=True)
+    assert rows(donors) == [("Ann Lee", "Canada"), ("Bo Kim", "France"), ("Cy Roe", "India")]
