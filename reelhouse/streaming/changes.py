@@ -9,8 +9,9 @@ same result again.
 * De-duplication keeps the ids it has seen in the state store (no watermark,
   since a redelivery may come arbitrarily late) and appends each new change
   once to a file sink, which is exactly-once with its checkpoint.
-* Hourly counts and rule-failure counts are stateful aggregations in update
-  mode; each batch merges the updated groups into the result table.
+* Hourly counts keep a fact log on storage, partitioned by hour and batch,
+  and recount only the hours a batch touched; rule-failure counts are a
+  stateful aggregation in update mode over eight groups.
 * The upserted catalogue keeps one winning change per title (greatest
   ``(changed_at, change_id)``).  Merging by ``max`` is order-free and ignores
   repeats, so it needs no de-duplication state at all and late, older changes
@@ -19,8 +20,6 @@ same result again.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,9 +30,16 @@ from reelhouse.plans.catalog import TITLE_COLUMNS, TITLE_CONTRACT, stage_titles,
 WINNER_COLUMNS = ["show_id", "changed_at", "change_id", "op"] + [c for c in TITLE_COLUMNS if c != "show_id"]
 
 
-def _watchable(path: str) -> str:
+def _is_file(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isFile()
+
+
+def _watchable(spark: SparkSession, path: str) -> str:
     """File sources watch folders; a single file is watched through a one-file glob."""
-    if os.path.isfile(path.replace("file:", "")) and not path.endswith("]"):
+    if not path.endswith("]") and _is_file(spark, path):
         return path[:-1] + "[" + path[-1] + "]"
     return path
 
@@ -44,7 +50,7 @@ def change_stream(spark: SparkSession, source: str, max_files_per_trigger: int |
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(_watchable(source)).select(*changes.CHANGE_COLUMNS)
+    return reader.parquet(_watchable(spark, source)).select(*changes.CHANGE_COLUMNS)
 
 
 def _finish(query) -> None:
@@ -80,24 +86,45 @@ def dedup_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
     return spark.read.parquet(output)
 
 
-def hourly_counts_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Distinct changes per UTC hour of ``changed_at``, late deliveries included.
-
-    No watermark is set: a change delivered days late must still count in its
-    own hour, so every hour stays open.
-    """
+def _hourly_batch(spark: SparkSession, batch: DataFrame, batch_id: int, log: str, result: str) -> None:
+    """Log a batch's new changes by (hour, batch) and recount the hours it touched."""
+    facts = batch.select(
+        F.date_trunc("hour", F.col("changed_at")).alias("window_start"),
+        F.date_format(F.date_trunc("hour", F.col("changed_at")), "yyyyMMddHH").alias("hour"),
+        F.lit(batch_id).cast("bigint").alias("batch_id"),
+        "change_id", "op", "show_id")
+    # A replayed batch overwrites exactly its own (hour, batch) partitions.
+    (facts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("hour", "batch_id").parquet(log))
+    hours = [r[0] for r in facts.select("hour").distinct().collect()]
+    if not hours:
+        return
     counts = (
-        change_stream(spark, source, max_files_per_trigger).dropDuplicates(["change_id"])
-        .groupBy(F.window("changed_at", "1 hour").start.alias("window_start"))
+        spark.read.parquet(log).where(F.col("hour").isin(hours))
+        .groupBy("window_start")
         .agg(F.count(F.lit(1)).alias("n_changes"),
              F.count_if(F.col("op") == "upsert").alias("n_upserts"),
              F.count_if(F.col("op") == "delete").alias("n_deletes"),
-             F.size(F.collect_set("show_id")).cast("bigint").alias("n_titles"))
+             F.count_distinct("show_id").alias("n_titles"))
     )
+    _merge_groups(spark, counts, result, ["window_start"])
+
+
+def hourly_counts_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Distinct changes per UTC hour of ``changed_at``, late deliveries included.
+
+    New changes (after de-duplication on ``change_id``) are appended to a fact
+    log partitioned by hour and micro-batch; each batch then recounts only the
+    hours it touched, reading just their partitions.  No watermark is set, as
+    a change delivered days late must still count in its own hour, and the
+    per-hour title sets live in the log on storage rather than in state.
+    """
+    log = output.rstrip("/") + "__facts"
     query = (
-        counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, _id: _merge_groups(spark, batch, output, ["window_start"]))
+        change_stream(spark, source, max_files_per_trigger).dropDuplicates(["change_id"])
+        .writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(lambda batch, batch_id: _hourly_batch(spark, batch, batch_id, log, output))
         .trigger(availableNow=True).start()
     )
     _finish(query)
