@@ -21,6 +21,13 @@ def test_country_imputation_covers_every_missing_title(spark):
     assert {r.show_id for r in predicted.collect()} == missing
 
 
+def test_country_model_holds_up_against_most_common_country(spark):
+    # The landed tables carry almost no signal for a title's country, so the
+    # model is held to the share of the most common country, within 5 points.
+    accuracy, baseline = models.evaluate_country_model(runners.star_from_folder(spark, data_dir("sf0.01")))
+    assert accuracy >= baseline - 0.05
+
+
 def _components_brute_force(pairs):
     by_title = defaultdict(set)
     for show_id, director in pairs:
