@@ -183,17 +183,14 @@ def _relation_checks(star, rel: str, checks_here: set, as_of) -> list[DataFrame]
     if unique_cols:
         pairs = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value"))
                           for c in unique_cols])
-        repeated = (
+        counted = (
             df.select(F.explode(pairs).alias("p")).select("p.column", "p.value")
             .where(F.col("value").isNotNull())
             .groupBy("column", "value").agg(F.count(F.lit(1)).alias("_n"))
-            .groupBy("column").agg(F.count_if(F.col("_n") > 1).alias("n_failures"))
         )
-        expected = star_literal(df, [(c,) for c in unique_cols], "column string")
-        frames.append(
-            expected.join(repeated, "column", "left").select(
-                F.lit(rel).alias("relation"), "column", F.lit("unique").alias("check"),
-                F.coalesce("n_failures", F.lit(0)).cast("bigint").alias("n_failures")))
+        per_column = [_entry(rel, c, "unique", F.count_if((F.col("column") == c) & (F.col("_n") > 1)))
+                      for c in unique_cols]
+        frames.append(counted.agg(F.array(*per_column).alias("e")).select(F.explode("e").alias("r")).select("r.*"))
     return frames
 
 
@@ -210,20 +207,14 @@ def _relationship_checks(star, tested: set) -> list[DataFrame]:
             .select(F.lit(child).alias("relation"), F.lit(col).alias("column"), F.col(col).alias("_key"))
             for child, col in children])
         parent_keys = star.relation(parent).select(F.col(field).alias("_key")).where(F.col("_key").isNotNull())
-        orphans = keys.join(parent_keys.distinct(), "_key", "left_anti").groupBy("relation", "column").agg(
-            F.count(F.lit(1)).alias("n_failures"))
-        expected = star_literal(star.relation(parent), children, "relation string, column string")
-        frames.append(expected.join(orphans, ["relation", "column"], "left").select(
-            "relation", "column", F.lit("relationships").alias("check"),
-            F.coalesce("n_failures", F.lit(0)).cast("bigint").alias("n_failures")))
+        orphans = keys.join(parent_keys.distinct(), "_key", "left_anti")
+        per_child = [_entry(child, col, "relationships",
+                            F.count_if((F.col("relation") == child) & (F.col("column") == col)))
+                     for child, col in children]
+        frames.append(orphans.agg(F.array(*per_child).alias("e")).select(F.explode("e").alias("r")).select("r.*"))
     return frames
 
 
-def star_literal(df: DataFrame, rows: list[tuple], schema: str) -> DataFrame:
-    """A small constant table (the list of tested columns) in the session of ``df``."""
-    return df.sparkSession.createDataFrame(rows, schema)
-
-
 def _count_rows(violations: DataFrame, rel: str, col: str, check: str) -> DataFrame:
     return violations.agg(F.count(F.lit(1)).alias("n_failures")).select(
         F.lit(rel).alias("relation"), F.lit(col).alias("column"), F.lit(check).alias("check"),
