@@ -88,9 +88,11 @@ def dedup_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
 
 def _hourly_batch(spark: SparkSession, batch: DataFrame, batch_id: int, log: str, result: str) -> None:
     """Log a batch's new changes by (hour, batch) and recount the hours it touched."""
+    # UTC hours from epoch arithmetic, whatever the session time zone.
+    hour = F.floor(F.unix_seconds(F.col("changed_at")) / 3600).cast("bigint")
     facts = batch.select(
-        F.date_trunc("hour", F.col("changed_at")).alias("window_start"),
-        F.date_format(F.date_trunc("hour", F.col("changed_at")), "yyyyMMddHH").alias("hour"),
+        F.timestamp_seconds(hour * 3600).alias("window_start"),
+        hour.alias("hour"),
         F.lit(batch_id).cast("bigint").alias("batch_id"),
         "change_id", "op", "show_id")
     # A replayed batch overwrites exactly its own (hour, batch) partitions.

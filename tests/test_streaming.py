@@ -95,3 +95,16 @@ def test_file_ingest_stream_matches_batch_ingest(spark):
     # a restart with nothing new leaves the log unchanged
     again = streaming_files.file_ingest_stream(spark, landing, files, f"{work}/log", f"{work}/raw", f"{work}/ck")
     assert _rows(again) == _rows(log)
+
+
+def test_hourly_windows_are_utc_whatever_the_session_zone(spark):
+    folder = data_dir("sf0.001")
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        got = streaming.hourly_counts_stream(spark, f"{folder}/title_changes.parquet", f"{work}/h", f"{work}/ck")
+        minutes = {r[0] for r in got.select(F.minute("window_start")).distinct().collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert minutes == {30}  # UTC hour starts fall on half hours in a +05:30 zone
