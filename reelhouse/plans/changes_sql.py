@@ -69,3 +69,48 @@ SELECT show_id,
        CASE WHEN sum(n_old) = 0 THEN 'added' WHEN sum(n_new) = 0 THEN 'removed' ELSE 'changed' END AS status,
        CAST(sum(n_old) AS BIGINT) AS old_rows, CAST(sum(n_new) AS BIGINT) AS new_rows
 FROM j GROUP BY show_id HAVING bool_or(n_old <> n_new)"""
+
+STREAMING_CHANGE_COUNTS_BY_HOUR_SQL = "WITH " + _DEDUP_CTE + """
+SELECT to_timestamp(floor(epoch(changed_at) / 3600) * 3600) AS window_start,
+       CAST(count(*) AS BIGINT) AS n_changes,
+       CAST(count(CASE WHEN op = 'upsert' THEN 1 END) AS BIGINT) AS n_upserts,
+       CAST(count(CASE WHEN op = 'delete' THEN 1 END) AS BIGINT) AS n_deletes,
+       CAST(count(DISTINCT show_id) AS BIGINT) AS n_titles
+FROM deduped GROUP BY 1"""
+
+
+def _streaming_contract_monitor_sql() -> str:
+    from reelhouse.plans.catalog_sql import _whole
+
+    year = _whole("release_year")
+    rules = [
+        ("show_id", "not_null", "show_id IS NULL"), ("type", "not_null", "type IS NULL"),
+        ("title", "not_null", "title IS NULL"), ("release_year", "not_null", f"({year}) IS NULL"),
+        ("listed_in", "not_null", "listed_in IS NULL"),
+        ("type", "isin", "type IS NOT NULL AND type NOT IN ('Movie', 'TV Show')"),
+        ("release_year", "in_range", f"({year}) IS NOT NULL AND (({year}) < 1900 OR ({year}) > 2100)"),
+        ("release_year", "coerce", f"release_year IS NOT NULL AND ({year}) IS NULL"),
+    ]
+    parts = [f"""SELECT '{c}' AS "column", '{k}' AS "check", CAST(count(*) AS BIGINT) AS n_failures
+FROM upserts WHERE {cond}""" for c, k, cond in rules]
+    return "WITH " + _DEDUP_CTE + ", upserts AS (SELECT * FROM deduped WHERE op = 'upsert')\n" + "\nUNION ALL\n".join(parts)
+
+
+STREAMING_CONTRACT_MONITOR_SQL = _streaming_contract_monitor_sql()
+
+
+def _streaming_content_mix_sql() -> str:
+    from reelhouse.plans.catalog_sql import star_sql_over
+
+    base = _WINNERS_CTE + ", base_rows AS (" + _UPSERT_BODY + ")"
+    return star_sql_over(base, """
+SELECT CAST(extract(year FROM date_added) AS BIGINT) AS year_added,
+       CAST(count(CASE WHEN type = 'Movie' THEN 1 END) AS BIGINT) AS movies_added,
+       CAST(count(CASE WHEN type = 'TV Show' THEN 1 END) AS BIGINT) AS tv_shows_added,
+       CAST(count(*) AS BIGINT) AS total_added,
+       round(100.0 * count(CASE WHEN type = 'TV Show' THEN 1 END) / count(*), 1) AS tv_share_pct
+FROM dim_title WHERE date_added IS NOT NULL
+GROUP BY 1 ORDER BY 1""")
+
+
+STREAMING_CONTENT_MIX_SQL = _streaming_content_mix_sql()

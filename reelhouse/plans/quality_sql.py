@@ -153,3 +153,14 @@ FROM (
             WHERE d.show_id = m.show_id) AS n_donor
     FROM (SELECT DISTINCT show_id FROM stg_titles WHERE country IS NULL) m
 )""")
+
+CONTRACT_COLUMNS_SQL = """
+WITH headers AS (
+    SELECT file_id, string_split(regexp_extract(body, '^\uFEFF?([^\r\n]*)', 1), ',') AS header FROM catalog_files
+),
+expected AS (SELECT unnest(['""" + "', '".join(TITLE_COLUMNS) + """']) AS name)
+SELECT DISTINCT file_id, name AS "column", 'unexpected' AS problem
+FROM (SELECT file_id, unnest(header) AS name FROM headers)
+WHERE name NOT IN (SELECT name FROM expected)
+UNION ALL
+SELECT h.file_id, e.name, 'missing' FROM headers h, expected e WHERE NOT list_contains(h.header, e.name)"""

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from reelhouse.plans import changes, changes_sql, runners
+from reelhouse.plans import changes, changes_sql, quality_sql, runners
 from tests.compare import assert_same_rows, normalise
 from tests.conftest import data_dir
 
@@ -14,6 +14,11 @@ CASES = {
     "late_change_report": (runners.run_late_change_report, changes_sql.LATE_CHANGE_REPORT_SQL),
     "most_changed_titles": (runners.run_most_changed_titles, changes_sql.MOST_CHANGED_TITLES_SQL),
     "catalog_snapshot_diff": (runners.run_catalog_snapshot_diff, changes_sql.CATALOG_SNAPSHOT_DIFF_SQL),
+    "streaming_change_counts_by_hour": (runners.run_streaming_change_counts_by_hour,
+                                        changes_sql.STREAMING_CHANGE_COUNTS_BY_HOUR_SQL),
+    "streaming_contract_monitor": (runners.run_streaming_contract_monitor, changes_sql.STREAMING_CONTRACT_MONITOR_SQL),
+    "streaming_content_mix": (runners.run_streaming_content_mix, changes_sql.STREAMING_CONTENT_MIX_SQL),
+    "contract_columns": (runners.run_contract_columns, quality_sql.CONTRACT_COLUMNS_SQL),
 }
 
 
