@@ -72,3 +72,59 @@ def test_delivery_verdicts(spark):
     assert got == {1: (True, 1), 2: (False, 2), 3: (False, 1), 4: (False, 1), 5: (False, 1)}
     drift_rows = sorted(tuple(r) for r in ingest.contract_columns(files).collect())
     assert drift_rows == [(4, "Cast", "unexpected"), (4, "cast", "missing")]
+
+
+def _whole_year(text):
+    import re
+    import unicodedata
+    from decimal import Decimal, InvalidOperation
+    if text is None:
+        return None
+    t = text
+    while t and unicodedata.category(t[0]) == "Zs":
+        t = t[1:]
+    while t and unicodedata.category(t[-1]) == "Zs":
+        t = t[:-1]
+    if not re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?", t):
+        return None
+    try:
+        d = Decimal(t)
+    except InvalidOperation:
+        return None
+    return int(d) if d == d.to_integral_value() else None
+
+
+def brute_force_verdicts(files):
+    out = {}
+    for file_id, body in files:
+        rows = [r for r in csv.reader(io.StringIO(body.lstrip("﻿"), newline="")) if r]
+        header, records = rows[0], rows[1:]
+        ok = set(header) == set(TITLE_COLUMNS) and len(header) == len(set(header))
+        ids = []
+        for rec in records:
+            if len(rec) > len(header):
+                ok = False
+                continue
+            vals = {h: (rec[i] if i < len(rec) and rec[i] not in NULL_TOKENS else None) for i, h in enumerate(header)}
+            year = _whole_year(vals.get("release_year"))
+            if any(vals.get(c) is None for c in ("show_id", "type", "title", "listed_in")) or year is None:
+                ok = False
+            if vals.get("type") is not None and vals["type"] not in ("Movie", "TV Show"):
+                ok = False
+            if year is not None and not 1900 <= year <= 2100:
+                ok = False
+            if vals.get("show_id") is not None:
+                ids.append(vals["show_id"])
+        if len(ids) != len(set(ids)):
+            ok = False
+        out[file_id] = (ok, len(records))
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.1", "odd"])
+def test_delivery_verdicts_match_python(spark, folder):
+    path = data_dir(folder)
+    files = duckdb.sql(f"SELECT file_id, body FROM '{path}/catalog_files.parquet'").fetchall()
+    verdicts, _ = ingest.file_verdicts(spark.read.parquet(f"{path}/catalog_files.parquet"))
+    got = {r.file_id: (r.accepted, r.n_records) for r in verdicts.collect()}
+    assert got == brute_force_verdicts(files)
