@@ -36,11 +36,11 @@ def main(argv: list[str] | None = None) -> int:
         failed = warehouse.run_failed(out)
     elif args.command == "ingest-files":
         out = ingest.ingest_catalog_files(spark, runners.catalog_files(spark, args.folder), args.database or "raw")
-        failed = out.where("NOT accepted").limit(1).count() > 0
+        failed = not out.where("NOT accepted").isEmpty()
     elif args.command == "refresh":
         out = warehouse.refresh_catalog(spark, runners.catalog_files(spark, args.folder),
                                         args.database or "catalog_refresh")
-        failed = warehouse.run_failed(out) or out.limit(1).count() == 0
+        failed = warehouse.run_failed(out) or out.isEmpty()
     elif args.command == "apply-changes":
         out = incremental_warehouse_refresh(spark, runners.title_rows(spark, args.folder),
                                             runners.title_changes(spark, args.folder),
@@ -48,7 +48,7 @@ def main(argv: list[str] | None = None) -> int:
         failed = False
     else:
         out = quality.quality_report(runners.star_from_folder(spark, args.folder, materialize=True))
-        failed = out.where("n_failures > 0").limit(1).count() > 0
+        failed = not out.where("n_failures > 0").isEmpty()
     out.show(100, truncate=False)
     return 1 if failed else 0
 

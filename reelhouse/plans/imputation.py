@@ -51,23 +51,43 @@ def country_backfill_closure(star: CatalogStar, max_rounds: int = 1000) -> DataF
     director's country is its smallest country over ``K`` and every title
     without a country receives its directors' countries; new pairs join ``K``.
     Returns every added pair with the round that added it.
+
+    Evaluated semi-naively: a director's country can only fall as ``K``
+    grows, and a director whose country did not change would only propose
+    pairs already in ``K``.  So after the first round only the directors whose
+    country fell because of the previous round's pairs propose again, and each
+    round joins just those new pairs rather than the whole of ``K``.
     """
-    directors = star.title_directors.select("show_id", "director")
+    directors = star.title_directors.select("show_id", "director").checkpoint()
     missing = star.stg_titles.where(F.col("country").isNull()).select("show_id").distinct()
     links = missing.join(directors, "show_id").checkpoint()
-    known = star.known_countries.where(F.col("country") != "").select("show_id", "country").distinct() \
-        .withColumn("round", F.lit(0)).checkpoint()
-    current = known
+    known = star.known_countries.where(F.col("country") != "").select("show_id", "country").distinct().checkpoint()
+    donors = (known.join(directors, "show_id").groupBy("director")
+              .agg(F.min("country").alias("country"))).checkpoint()
+    frontier = donors
+    pairs = known.select("show_id", "country")
+    added_rounds = []
     for round_no in range(1, max_rounds + 1):
-        donors = (current.select("show_id", "country").join(directors, "show_id")
-                  .groupBy("director").agg(F.min("country").alias("country")))
-        proposed = links.join(donors, "director").select("show_id", "country").distinct()
-        added = (proposed.join(current.select("show_id", "country"), ["show_id", "country"], "left_anti")
-                 .withColumn("round", F.lit(round_no)).checkpoint())
-        if added.limit(1).count() == 0:
+        proposed = links.join(frontier, "director").select("show_id", "country").distinct()
+        added = (proposed.join(pairs, ["show_id", "country"], "left_anti")
+                 .withColumn("round", F.lit(round_no).cast("int")).checkpoint())
+        if added.isEmpty():
             break
-        current = current.unionByName(added).checkpoint()
-    return current.where(F.col("round") > 0).select("show_id", "country", F.col("round").cast("int").alias("round"))
+        added_rounds.append(added)
+        pairs = pairs.unionByName(added.select("show_id", "country")).checkpoint()
+        lowered = (added.join(directors, "show_id").groupBy("director")
+                   .agg(F.min("country").alias("candidate"))
+                   .join(donors, "director", "left")
+                   .where(F.col("country").isNull() | (F.col("candidate") < F.col("country")))
+                   .select("director", F.col("candidate").alias("country"))).checkpoint()
+        donors = donors.join(lowered.select("director"), "director", "left_anti").unionByName(lowered).checkpoint()
+        frontier = lowered
+    if not added_rounds:
+        return known.sparkSession.createDataFrame([], "show_id string, country string, round int")
+    out = added_rounds[0]
+    for frame in added_rounds[1:]:
+        out = out.unionByName(frame)
+    return out.select("show_id", "country", "round")
 
 
 def director_components(star: CatalogStar, max_rounds: int = 1000) -> DataFrame:
@@ -90,7 +110,7 @@ def director_components(star: CatalogStar, max_rounds: int = 1000) -> DataFrame:
                            (F.coalesce("proposed", "label") < F.col("label")).alias("_changed"))
                    .checkpoint())
         labels = updated.select("director", "label")
-        if updated.where("_changed").limit(1).count() == 0:
+        if updated.where("_changed").isEmpty():
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select(

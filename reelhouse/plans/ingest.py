@@ -105,7 +105,7 @@ def ingest_catalog_files(spark: SparkSession, files: DataFrame, database: str =
         files.select("file_id", "file_name", "landed_at"), "file_id")
     verdicts, records = file_verdicts(bodies)
     log = publish_table(verdicts, "catalog_file_log", database)
-    if log.where("accepted").limit(1).count():
+    if not log.where("accepted").isEmpty():
         publish_table(latest_accepted_records(log, records), table, database)
     return log.select("file_id", "file_name", "accepted", "n_records")
 
@@ -116,6 +116,6 @@ def accepted_raw_titles(spark: SparkSession, files: DataFrame) -> DataFrame | No
         files.select("file_id", "file_name", "landed_at"), "file_id")
     verdicts, records = file_verdicts(bodies)
     verdicts = verdicts.checkpoint()
-    if not verdicts.where("accepted").limit(1).count():
+    if verdicts.where("accepted").isEmpty():
         return None
     return latest_accepted_records(verdicts, records)

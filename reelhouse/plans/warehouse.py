@@ -114,7 +114,7 @@ def build_warehouse(spark: SparkSession, raw: DataFrame, database: str = "catalo
 
 def run_failed(summary: DataFrame) -> bool:
     """True when any relation of a build summary has failed checks."""
-    return summary.where(F.col("n_failed_checks") > 0).limit(1).count() > 0
+    return not summary.where(F.col("n_failed_checks") > 0).isEmpty()
 
 
 def build_warehouse_gated(spark: SparkSession, raw: DataFrame, database: str = "catalog_gated",
