@@ -12,7 +12,7 @@ director on a large share of titles) otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 MOVIE, TV_SHOW = "Movie", "TV Show"
@@ -369,3 +369,22 @@ def rating_mix_by_year(star_or_titles) -> DataFrame:
     return per_rating.join(per_year, "year_added").select(
         "year_added", "rating", leaked.alias("rating_is_duration"), "n_titles",
         _share(F.col("n_titles"), F.col("_total")).alias("share_pct"))
+
+
+def catalog_growth_by_month(star_or_titles) -> DataFrame:
+    """Titles added per calendar month and the catalogue size reached by the end of it.
+
+    The running total is a window over the monthly rows only (one row per
+    month), so its single ordered partition stays as small as the time span.
+    """
+    titles = getattr(star_or_titles, "dim_title", star_or_titles)
+    monthly = (
+        titles.where(F.col("date_added").isNotNull())
+        .groupBy(F.trunc("date_added", "month").alias("month_added"))
+        .agg(F.count(F.lit(1)).alias("titles_added"),
+             F.count_if(F.col("type") == MOVIE).alias("movies_added"),
+             F.count_if(F.col("type") == TV_SHOW).alias("tv_shows_added"))
+    )
+    running = Window.orderBy("month_added").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return monthly.withColumn("catalog_size", F.sum("titles_added").over(running).cast("bigint")) \
+        .orderBy("month_added")

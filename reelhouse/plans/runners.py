@@ -500,3 +500,8 @@ def run_incremental_warehouse_refresh(spark, folder):
 def run_rating_mix_by_year(spark, folder):
     """Audience ratings of titles added per year with shares, leaked durations flagged."""
     return analyses.rating_mix_by_year(star_from_folder(spark, folder))
+
+
+def run_catalog_growth_by_month(spark, folder):
+    """Titles added per month and the catalogue size reached by the end of each month."""
+    return analyses.catalog_growth_by_month(star_from_folder(spark, folder))

@@ -46,7 +46,7 @@ def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def split_records(body: Column) -> Column:
     """Array of the non-blank records of a CSV text, header first, BOM removed."""
-    text = F.regexp_replace(body, "^﻿", "")
+    text = F.regexp_replace(body, r"^\x{FEFF}", "")
     records = F.regexp_extract_all(text, F.lit(_RECORD), 1)
     return F.filter(records, lambda r: r != F.lit(""))
 
