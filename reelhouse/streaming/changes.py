@@ -15,7 +15,8 @@ same result again.
 * The upserted catalogue keeps one winning change per title (greatest
   ``(changed_at, change_id)``).  Merging by ``max`` is order-free and ignores
   repeats, so it needs no de-duplication state at all and late, older changes
-  have no effect.
+  have no effect.  The catalogue is stored in hash buckets of ``show_id`` and
+  each batch rewrites only the buckets it touched.
 """
 
 from __future__ import annotations
@@ -160,26 +161,59 @@ def contract_monitor_stream(spark: SparkSession, source: str, output: str, check
         "column", "check", F.coalesce("n_failures", F.lit(0)).cast("bigint").alias("n_failures"))
 
 
+def _bucket(n_buckets: int) -> F.Column:
+    return F.pmod(F.xxhash64(F.col("show_id")), F.lit(n_buckets)).cast("int").alias("_bucket")
+
+
 def _upsert_batch(spark: SparkSession, batch: DataFrame, base: DataFrame, winners_path: str,
-                  catalogue_path: str, after=None) -> None:
-    """Merge a batch of changes into the winners table and rewrite the catalogue."""
+                  catalogue_path: str, n_buckets: int, after=None) -> None:
+    """Merge a batch of changes into the winners table and rewrite the touched catalogue buckets.
+
+    The catalogue is stored partitioned by a hash bucket of ``show_id``; only
+    buckets holding a title changed in this batch are recomputed and
+    overwritten (dynamic partition overwrite), so the work per batch follows
+    the batch, not the catalogue.  Replaying a batch recomputes the same
+    buckets from the same winners.
+    """
     fresh = changes.winning_changes(batch).select(*WINNER_COLUMNS)
-    if _exists(spark, winners_path):
+    first = not _exists(spark, winners_path)
+    if not first:
         previous = spark.read.parquet(winners_path).select(*WINNER_COLUMNS)
         fresh = changes.winning_changes(previous.unionByName(fresh)).select(*WINNER_COLUMNS)
         fresh = previous.join(fresh.select("show_id"), "show_id", "left_anti").unionByName(fresh)
     winners = fresh.checkpoint()
     winners.write.mode("overwrite").parquet(winners_path)
-    winners = spark.read.parquet(winners_path)
-    untouched = base.select(*TITLE_COLUMNS).join(winners.select("show_id"), "show_id", "left_anti")
-    catalogue = untouched.unionByName(winners.where(F.col("op") == "upsert").select(*TITLE_COLUMNS))
-    catalogue.write.mode("overwrite").parquet(catalogue_path)
+    winners = spark.read.parquet(winners_path).withColumn("_bucket", _bucket(n_buckets))
+    touched = batch.select(_bucket(n_buckets)).distinct()
+    all_rows = base.select(*TITLE_COLUMNS).withColumn("_bucket", _bucket(n_buckets))
+
+    def rebuild(rows: DataFrame, current: DataFrame) -> DataFrame:
+        untouched = rows.join(current.select("show_id"), "show_id", "left_anti")
+        return untouched.unionByName(current.where(F.col("op") == "upsert").select(*TITLE_COLUMNS, "_bucket"))
+
+    mode = "static"
+    catalogue = rebuild(all_rows, winners)
+    if _exists(spark, catalogue_path):
+        part = rebuild(all_rows.join(touched, "_bucket", "left_semi"),
+                       winners.join(touched, "_bucket", "left_semi")).checkpoint()
+        wanted = {r[0] for r in touched.collect()}
+        present = {r[0] for r in part.select("_bucket").distinct().collect()}
+        if wanted <= present:
+            # Every touched bucket still holds rows: overwrite just those buckets.
+            catalogue, mode = part, "dynamic"
+    (catalogue.write.mode("overwrite").option("partitionOverwriteMode", mode)
+     .partitionBy("_bucket").parquet(catalogue_path))
     if after is not None:
-        after(spark.read.parquet(catalogue_path))
+        after(read_catalogue(spark, catalogue_path))
+
+
+def read_catalogue(spark: SparkSession, catalogue_path: str) -> DataFrame:
+    """The streamed catalogue without its storage bucket column."""
+    return spark.read.parquet(catalogue_path).select(*TITLE_COLUMNS)
 
 
 def title_upsert_stream(spark: SparkSession, base: DataFrame, source: str, output: str, checkpoint: str,
-                        max_files_per_trigger: int | None = None, after=None) -> DataFrame:
+                        max_files_per_trigger: int | None = None, after=None, n_buckets: int = 64) -> DataFrame:
     """Keep ``output`` equal to ``base`` upserted with every change read so far.
 
     ``base`` must be a stable table (for example the stored raw titles).
@@ -189,11 +223,11 @@ def title_upsert_stream(spark: SparkSession, base: DataFrame, source: str, outpu
     query = (
         change_stream(spark, source, max_files_per_trigger)
         .writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, _id: _upsert_batch(spark, batch, base, winners_path, output, after))
+        .foreachBatch(lambda batch, _id: _upsert_batch(spark, batch, base, winners_path, output, n_buckets, after))
         .trigger(availableNow=True).start()
     )
     _finish(query)
-    return spark.read.parquet(output) if _exists(spark, output) else base.select(*TITLE_COLUMNS)
+    return read_catalogue(spark, output) if _exists(spark, output) else base.select(*TITLE_COLUMNS)
 
 
 def content_mix_stream(spark: SparkSession, base: DataFrame, source: str, output: str, checkpoint: str,

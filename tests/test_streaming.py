@@ -108,3 +108,32 @@ def test_hourly_windows_are_utc_whatever_the_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert minutes == {30}  # UTC hour starts fall on half hours in a +05:30 zone
+
+
+def test_delete_that_empties_a_bucket_is_applied(spark):
+    import datetime as dt
+
+    from reelhouse.plans.catalog import TITLE_COLUMNS
+
+    # made-up catalogue and changes for the test
+    schema = ", ".join(f"`{c}` string" for c in TITLE_COLUMNS)
+    base = spark.createDataFrame([("a1", "Movie", "A"), ("b2", "Movie", "B")], "show_id string, type string, title string") \
+        .selectExpr(*[c if c in ("show_id", "type", "title") else f"cast(null as string) as `{c}`" for c in TITLE_COLUMNS])
+    feed_schema = "change_id bigint, changed_at timestamp, extracted_at timestamp, op string, " + schema
+    t0 = dt.datetime(2022, 1, 1)
+    upsert = (1, t0, t0, "upsert", "c3", "Movie", "C") + (None,) * 9
+    delete = (2, t0 + dt.timedelta(hours=1), t0 + dt.timedelta(hours=1), "delete", "b2") + (None,) * 11
+    watch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.createDataFrame([upsert], feed_schema).coalesce(1).write.parquet(os.path.join(watch, "p0"))
+    src = os.path.join(watch, "src")
+    os.makedirs(src)
+    for name in ("p0",):
+        part = [f for f in os.listdir(os.path.join(watch, name)) if f.endswith(".parquet")][0]
+        shutil.copy(os.path.join(watch, name, part), os.path.join(src, f"{name}.parquet"))
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    streaming.title_upsert_stream(spark, base, src, f"{work}/cat", f"{work}/ck", 1, n_buckets=4096)
+    spark.createDataFrame([delete], feed_schema).coalesce(1).write.parquet(os.path.join(watch, "p1"))
+    part = [f for f in os.listdir(os.path.join(watch, "p1")) if f.endswith(".parquet")][0]
+    shutil.copy(os.path.join(watch, "p1", part), os.path.join(src, "p1.parquet"))
+    got = streaming.title_upsert_stream(spark, base, src, f"{work}/cat", f"{work}/ck", 1, n_buckets=4096)
+    assert sorted(r.show_id for r in got.collect()) == ["a1", "c3"]
