@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelhouse.llm.token_codec import codec_digests
 from reelhouse.llm.token_counts import token_counter
 
 CONTEXT_TOKENS = 512
@@ -21,3 +22,9 @@ def count_document_tokens(spark: SparkSession, folder: str) -> DataFrame:
             .select("doc_id", F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes"),
                     tokens(F.col("text")).alias("n_tokens"))
             .withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS))
+
+
+def round_trip_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document encoded and decoded again: its token count and digests of the ids and of the decoded text."""
+    digests = codec_digests(spark)
+    return documents(spark, folder).select("doc_id", digests(F.col("text")).alias("d")).select("doc_id", "d.*")
