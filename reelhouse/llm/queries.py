@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelhouse.llm.source_mix import mix_sources, text_quality, word_count
+from reelhouse.llm.storage import cut_lineage
 from reelhouse.llm.token_codec import codec_digests
 from reelhouse.llm.token_counts import token_counter
 
@@ -28,3 +30,12 @@ def round_trip_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document encoded and decoded again: its token count and digests of the ids and of the decoded text."""
     digests = codec_digests(spark)
     return documents(spark, folder).select("doc_id", digests(F.col("text")).alias("d")).select("doc_id", "d.*")
+
+
+def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document a mix of the sources by weights 5, 2 and 1 takes."""
+    text = F.col("text")
+    sized = cut_lineage(documents(spark, folder)
+                        .select("doc_id", "source", word_count(text).alias("words"), text_quality(text).alias("quality")))
+    return (mix_sources(sized, F.col("words"), F.col("quality"), weights=(5, 2, 1), share=1.5, max_epochs=2)
+            .select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken")))
