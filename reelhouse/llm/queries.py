@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelhouse.llm.embedding_links import link_embeddings
 from reelhouse.llm.source_mix import mix_sources, text_quality, word_count
 from reelhouse.llm.storage import cut_lineage
 from reelhouse.llm.token_codec import codec_digests
@@ -39,3 +40,8 @@ def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
                         .select("doc_id", "source", word_count(text).alias("words"), text_quality(text).alias("quality")))
     return (mix_sources(sized, F.col("words"), F.col("quality"), weights=(5, 2, 1), share=1.5, max_epochs=2)
             .select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken")))
+
+
+def link_stored_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links between embeddings with a cosine of 0.95 or more, and which vector of each component stays."""
+    return link_embeddings(spark.read.parquet(f"{folder}/embeddings.parquet"), threshold=0.95)
