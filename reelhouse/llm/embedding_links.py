@@ -66,8 +66,8 @@ def leaves_of(vectors: np.ndarray, forest: list[Tree], overlap: float) -> list[n
 
 def link_leaf(ids: np.ndarray, copies: np.ndarray, vectors: np.ndarray, leaves: list[np.ndarray], leaf: int,
               threshold: float, block: int = 1024) -> tuple[np.ndarray, np.ndarray]:
-    """For each vector of a leaf its links counted here, and the smallest id of those linked to it or itself."""
-    links, smallest = np.zeros(len(ids), dtype=np.int64), ids.copy()
+    """For each vector of a leaf its links counted here, and the smallest id that these links reach."""
+    links, blocks = np.zeros(len(ids), dtype=np.int64), []
     earlier = np.unique(np.concatenate([x[x < leaf] for x in leaves]))
     met = np.zeros((len(ids), len(earlier)), dtype=np.float32)
     for i, own in enumerate(leaves):
@@ -80,8 +80,16 @@ def link_leaf(ids: np.ndarray, copies: np.ndarray, vectors: np.ndarray, leaves:
             if start == at:
                 np.fill_diagonal(near, False)
             links[rows] += near @ copies[others]
-            np.minimum(smallest[rows], np.where(near, ids[others], ids.max()).min(axis=1), out=smallest[rows])
-    return links, smallest
+            i, j = np.nonzero(near)
+            blocks.append((i + start, j + at))
+    left, right = (np.concatenate(x) for x in zip(*blocks))
+    reached = ids.copy()
+    while True:
+        lower = reached.copy()
+        np.minimum.at(lower, left, reached[right])
+        if (lower == reached).all():
+            return links, reached
+        reached = lower
 
 
 def link_embeddings(table: DataFrame, threshold: float = 0.95, trees: int = 5, leaf_rows: int = 400,

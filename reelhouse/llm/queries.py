@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.llm.embedding_links import link_embeddings
+from reelhouse.llm.language_field import fit_language_field, language_predictor, sample_examples
 from reelhouse.llm.source_mix import mix_sources, text_quality, word_count
 from reelhouse.llm.storage import cut_lineage
 from reelhouse.llm.token_codec import codec_digests
 from reelhouse.llm.token_counts import token_counter
+from reelhouse.llm.toxicity_network import fit_toxicity, sample_labelled, toxicity_scorer
 
 CONTEXT_TOKENS = 512
+# Rows that the classifiers are fitted on at most: texts for languages, toxic texts for toxicity (three times as many others).
+LANGUAGE_EXAMPLES = 800
+TOXIC_EXAMPLES = 500
+TOXIC_FROM = 0.7
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,3 +53,33 @@ def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
 def link_stored_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Links between embeddings with a cosine of 0.95 or more, and which vector of each component stays."""
     return link_embeddings(spark.read.parquet(f"{folder}/embeddings.parquet"), threshold=0.95)
+
+
+def _fold(folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def learn_languages(spark: SparkSession, folder: str) -> Callable[[Column], Column]:
+    """A language predictor fitted on documents outside the held-out quarter."""
+    examples = sample_examples(documents(spark, folder).where(_fold(4) != 2), "lang", LANGUAGE_EXAMPLES)
+    return language_predictor(spark, fit_language_field(examples))
+
+
+def predict_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document; a quarter of them is held out from learning."""
+    predict = learn_languages(spark, folder)
+    return (documents(spark, folder).select("doc_id", (_fold(4) == 2).alias("held_out"), predict(F.col("text")).alias("p"))
+            .select("doc_id", "held_out", "p.lang_pred", "p.score"))
+
+
+def learn_toxicity(spark: SparkSession, folder: str) -> Callable[[Column], Column]:
+    """A toxicity scorer fitted on labelled documents outside the held-out third."""
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where(_fold(3) != 1)
+    return toxicity_scorer(spark, fit_toxicity(sample_labelled(documents(spark, folder), labels, TOXIC_EXAMPLES)))
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of every document; a third of them is held out from learning."""
+    score = learn_toxicity(spark, folder)
+    return (documents(spark, folder).select("doc_id", (_fold(3) == 1).alias("held_out"), score(F.col("text")).alias("score"))
+            .withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int")))
