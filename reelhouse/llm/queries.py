@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.llm.embedding_links import link_embeddings
 from reelhouse.llm.language_field import fit_language_field, language_predictor, sample_examples
+from reelhouse.llm.shingle_join import link_documents
 from reelhouse.llm.source_mix import mix_sources, text_quality, word_count
 from reelhouse.llm.storage import cut_lineage
 from reelhouse.llm.token_codec import codec_digests
@@ -83,3 +84,8 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     score = learn_toxicity(spark, folder)
     return (documents(spark, folder).select("doc_id", (_fold(3) == 1).alias("held_out"), score(F.col("text")).alias("score"))
             .withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int")))
+
+
+def link_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents whose word shingles have a Jaccard similarity of 0.75 or more, as components."""
+    return link_documents(documents(spark, folder), hundredths=75)
