@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.llm.embedding_links import link_embeddings
 from reelhouse.llm.language_field import fit_language_field, language_predictor, sample_examples
+from reelhouse.llm.page_wrappers import extract_articles
 from reelhouse.llm.shingle_join import link_documents
 from reelhouse.llm.source_mix import mix_sources, text_quality, word_count
 from reelhouse.llm.storage import cut_lineage
@@ -89,3 +90,9 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def link_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents whose word shingles have a Jaccard similarity of 0.75 or more, as components."""
     return link_documents(documents(spark, folder), hundredths=75)
+
+
+def extract_page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page and its length."""
+    return (extract_articles(spark.read.parquet(f"{folder}/pages.parquet"))
+            .withColumn("n_chars", F.length("text").cast("long")))
