@@ -165,8 +165,9 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
                 known = wrappers.get(host)
                 wrappers[host] = own if known is None else known if known == own else align(known, own)
                 counts[host] = counts.get(host, 0) + 1
-        yield pd.DataFrame({"host": list(wrappers), "wrapper": [json.dumps(w) for w in wrappers.values()],
-                            "pages": list(counts.values())})
+        if wrappers:
+            yield pd.DataFrame({"host": list(wrappers), "wrapper": [json.dumps(w) for w in wrappers.values()],
+                                "pages": list(counts.values())})
 
     def whole(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("wrapper")

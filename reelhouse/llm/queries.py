@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from reelhouse.llm.embedding_links import link_embeddings
 from reelhouse.llm.language_field import fit_language_field, language_predictor, sample_examples
+from reelhouse.llm.lexicon_fingerprints import fingerprint_documents
+from reelhouse.llm.license_scan import scan_licenses
 from reelhouse.llm.page_wrappers import extract_articles
 from reelhouse.llm.shingle_join import link_documents
 from reelhouse.llm.source_mix import mix_sources, text_quality, word_count
@@ -18,7 +20,7 @@ from reelhouse.llm.token_counts import token_counter
 from reelhouse.llm.toxicity_network import fit_toxicity, sample_labelled, toxicity_scorer
 
 CONTEXT_TOKENS = 512
-# Rows that the classifiers are fitted on at most: texts for languages, toxic texts for toxicity (three times as many others).
+# Rows that the classifiers are fitted on at most: texts for languages, toxic texts for toxicity (six times as many others).
 LANGUAGE_EXAMPLES = 800
 TOXIC_EXAMPLES = 500
 TOXIC_FROM = 0.7
@@ -96,3 +98,13 @@ def extract_page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page and its length."""
     return (extract_articles(spark.read.parquet(f"{folder}/pages.parquet"))
             .withColumn("n_chars", F.length("text").cast("long")))
+
+
+def fingerprint_stored_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of an edited copy, with their likeness."""
+    return fingerprint_documents(documents(spark, folder))
+
+
+def find_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Every licence statement in the documents."""
+    return scan_licenses(documents(spark, folder))

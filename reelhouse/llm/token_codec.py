@@ -13,6 +13,7 @@ import hashlib
 from collections.abc import Callable, Iterable, Iterator
 from itertools import chain, islice, repeat
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -172,7 +173,7 @@ def text_encoder(spark: SparkSession, vocabulary_path: str | None = None) -> Cal
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         codec = TokenCodec(shared.value)
         for texts in batches:
-            yield pd.Series([list(chain.from_iterable(codec.encode(t))) for t in texts], dtype=object)
+            yield pd.Series([np.fromiter(chain.from_iterable(codec.encode(t)), dtype=np.int32) for t in texts], dtype=object)
 
     return lambda text: encode(F.coalesce(text, F.lit("")))
 
