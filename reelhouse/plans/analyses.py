@@ -63,14 +63,16 @@ def director_movie_tv_split(star) -> DataFrame:
 
 
 def top_comedy_country(star) -> DataFrame:
-    """Countries ranked by distinct comedy movies, back-filled countries included."""
+    """Countries ranked by distinct comedy movies, back-filled countries included.
+
+    Movies without an id cannot be told apart; a country that has only such ones counts 0.
+    """
     movies = star.dim_title.where(F.col("type") == MOVIE).select("title_key", "show_id")
     comedies = titles_with_genres(star, movies, [COMEDIES])
     return (
         titles_with_countries(star, comedies.select("title_key", "show_id"))
-        .where(F.col("show_id").isNotNull())
         .select("country", "show_id").distinct()
-        .groupBy("country").agg(F.count(F.lit(1)).alias("no_of_comedy_movies"))
+        .groupBy("country").agg(F.count("show_id").alias("no_of_comedy_movies"))
         .orderBy(F.desc("no_of_comedy_movies"), F.asc("country"))
     )
 
@@ -280,17 +282,18 @@ def director_profile(star) -> DataFrame:
 
 
 def genre_country_matrix(star) -> DataFrame:
-    """Titles per (genre, country), split by movies and TV shows."""
+    """Titles per (genre, country), split by movies and TV shows. Titles without an id make a pair but do not count."""
+    identified = F.col("show_id").isNotNull()
     titles = star.dim_title.select("title_key", "show_id", "type")
     with_genre = titles_with_genres(star, titles).select("title_key", "show_id", "type", "genre")
     rows = (
-        titles_with_countries(star, with_genre).where(F.col("show_id").isNotNull())
+        titles_with_countries(star, with_genre)
         .select("genre", "country", "show_id", "type").distinct()
     )
     return rows.groupBy("genre", "country").agg(
         F.countDistinct("show_id").alias("n_titles"),
-        F.count_if(F.col("type") == MOVIE).alias("n_movies"),
-        F.count_if(F.col("type") == TV_SHOW).alias("n_tv_shows"),
+        F.count_if(identified & (F.col("type") == MOVIE)).alias("n_movies"),
+        F.count_if(identified & (F.col("type") == TV_SHOW)).alias("n_tv_shows"),
     )
 
 

@@ -9,9 +9,12 @@ the driver only reads one count per round.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelhouse.operators.components import connected_components
 from reelhouse.plans.catalog import CatalogStar
 
 
@@ -44,7 +47,7 @@ def backfill_coverage(star: CatalogStar) -> DataFrame:
     )
 
 
-def country_backfill_closure(star: CatalogStar, max_rounds: int = 1000) -> DataFrame:
+def country_backfill_closure(star: CatalogStar) -> DataFrame:
     """Repeat the director back-fill until no title without a country gains one.
 
     ``K`` starts as the known (non-blank) title-country pairs.  Each round a
@@ -67,7 +70,7 @@ def country_backfill_closure(star: CatalogStar, max_rounds: int = 1000) -> DataF
     frontier = donors
     pairs = known.select("show_id", "country")
     added_rounds = []
-    for round_no in range(1, max_rounds + 1):
+    for round_no in itertools.count(1):
         proposed = links.join(frontier, "director").select("show_id", "country").distinct()
         added = (proposed.join(pairs, ["show_id", "country"], "left_anti")
                  .withColumn("round", F.lit(round_no).cast("int")).checkpoint())
@@ -90,28 +93,16 @@ def country_backfill_closure(star: CatalogStar, max_rounds: int = 1000) -> DataF
     return out.select("show_id", "country", "round")
 
 
-def director_components(star: CatalogStar, max_rounds: int = 1000) -> DataFrame:
-    """Connected components of directors linked by co-directed titles.
+def director_components(star: CatalogStar) -> DataFrame:
+    """Connected components of directors linked by co-directed titles, named by their smallest director.
 
-    Label propagation: every director starts with its own name as label; each
-    round a title takes the smallest label of its directors and every director
-    the smallest label of its titles.  Labels only decrease, so the loop stops
-    when no label changes; the label is then the smallest name in the
-    component.  Work per round is two joins and two aggregations over the
-    title-director pairs, never pairs of directors.
+    Every director of a title is linked to the title's smallest one, never to each other.
     """
     pairs = star.title_directors.select("show_id", "director").checkpoint()
-    labels = pairs.select("director").distinct().withColumn("label", F.col("director")).checkpoint()
-    for _ in range(max_rounds):
-        title_label = pairs.join(labels, "director").groupBy("show_id").agg(F.min("label").alias("label"))
-        proposed = (pairs.join(title_label, "show_id").groupBy("director").agg(F.min("label").alias("proposed")))
-        updated = (labels.join(proposed, "director", "left")
-                   .select("director", F.least("label", F.coalesce("proposed", "label")).alias("label"),
-                           (F.coalesce("proposed", "label") < F.col("label")).alias("_changed"))
-                   .checkpoint())
-        labels = updated.select("director", "label")
-        if updated.where("_changed").isEmpty():
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(
-        "director", F.col("label").alias("component"), F.col("component_size").cast("bigint"))
+    first = pairs.groupBy("show_id").agg(F.min("director").alias("b"))
+    links = pairs.join(first, "show_id").select(F.col("director").alias("a"), "b")
+    reached = connected_components(links).withColumnRenamed("node", "director")
+    labels = (pairs.select("director").distinct().join(reached, "director", "left")
+              .select("director", F.coalesce("component_id", "director").alias("component")))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component").select("director", "component", "component_size")

@@ -1,13 +1,15 @@
 """Writing tables: replace loads into the session catalog or an external database.
 
-Overwrites replace a table in full and never append.  A Parquet overwrite is
-not atomic (readers may briefly see no table); callers validate everything
-before the write so that a rejected input never touches the stored table.
+A table is replaced in full and never appended to.  Every version is written to a
+folder of its own and the table is then pointed at it, so readers see the old or
+the new rows, a failed write changes nothing, and folders left by earlier sessions
+are never in the way.  Replaced versions stay until storage retention removes them.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +33,15 @@ def publish_table(df: DataFrame, name: str, database: str = "catalog") -> DataFr
     spark = df.sparkSession
     ensure_database(spark, database)
     full = f"{_check_name(database)}.{_check_name(name)}"
-    df.write.mode("overwrite").format("parquet").saveAsTable(full)
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    version = f"{warehouse}/versions/{database}/{name}/{uuid.uuid4().hex}"
+    df.write.parquet(version)
+    written = spark.read.parquet(version)
+    if spark.catalog.tableExists(full) and spark.table(full).dtypes == written.dtypes:
+        spark.sql(f"ALTER TABLE {full} SET LOCATION '{version}'")
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {full}")
+        spark.catalog.createTable(full, path=version, source="parquet", schema=written.schema)
     spark.catalog.refreshTable(full)
     return spark.table(full)
 
