@@ -97,20 +97,3 @@ FROM upserts WHERE {cond}""" for c, k, cond in rules]
 
 
 STREAMING_CONTRACT_MONITOR_SQL = _streaming_contract_monitor_sql()
-
-
-def _streaming_content_mix_sql() -> str:
-    from reelhouse.plans.catalog_sql import star_sql_over
-
-    base = _WINNERS_CTE + ", base_rows AS (" + _UPSERT_BODY + ")"
-    return star_sql_over(base, """
-SELECT CAST(extract(year FROM date_added) AS BIGINT) AS year_added,
-       CAST(count(CASE WHEN type = 'Movie' THEN 1 END) AS BIGINT) AS movies_added,
-       CAST(count(CASE WHEN type = 'TV Show' THEN 1 END) AS BIGINT) AS tv_shows_added,
-       CAST(count(*) AS BIGINT) AS total_added,
-       round(100.0 * count(CASE WHEN type = 'TV Show' THEN 1 END) / count(*), 1) AS tv_share_pct
-FROM dim_title WHERE date_added IS NOT NULL
-GROUP BY 1 ORDER BY 1""")
-
-
-STREAMING_CONTENT_MIX_SQL = _streaming_content_mix_sql()

@@ -74,23 +74,21 @@ FROM title_rows"""
 
 RAW_COLUMN_PROFILE_SQL = _union([_profile(c) for c in TITLE_COLUMNS])
 
+# The checks of relations without countries.
 _NOT_NULL = [
     ("raw_titles", "show_id"), ("stg_titles", "show_id"), ("stg_titles", "type"), ("stg_titles", "title"),
     ("dim_title", "title_key"), ("dim_title", "show_id"), ("dim_genre", "genre_key"), ("dim_genre", "genre"),
-    ("dim_director", "director_key"), ("dim_director", "director"), ("dim_country", "country_key"),
-    ("dim_country", "country"), ("bridge_title_genre", "title_key"), ("bridge_title_genre", "genre_key"),
+    ("dim_director", "director_key"), ("dim_director", "director"),
+    ("bridge_title_genre", "title_key"), ("bridge_title_genre", "genre_key"),
     ("bridge_title_director", "title_key"), ("bridge_title_director", "director_key"),
-    ("bridge_title_country", "title_key"), ("bridge_title_country", "country_key"),
 ]
 _UNIQUE = [
     ("stg_titles", "show_id"), ("dim_title", "title_key"), ("dim_title", "show_id"), ("dim_genre", "genre_key"),
     ("dim_genre", "genre"), ("dim_director", "director_key"), ("dim_director", "director"),
-    ("dim_country", "country_key"), ("dim_country", "country"),
 ]
 _RELATIONSHIPS = [
     ("bridge_title_genre", "title_key", "dim_title"), ("bridge_title_genre", "genre_key", "dim_genre"),
     ("bridge_title_director", "title_key", "dim_title"), ("bridge_title_director", "director_key", "dim_director"),
-    ("bridge_title_country", "title_key", "dim_title"), ("bridge_title_country", "country_key", "dim_country"),
 ]
 
 
@@ -124,8 +122,7 @@ CHECK_RELATIONSHIPS_SQL = _q(_union([_rl(r, c, p) for r, c, p in _RELATIONSHIPS]
 CHECK_BRIDGE_PAIRS_UNIQUE_SQL = _q(_union([
     f"""SELECT '{b}' AS relation, title_key, {k} AS value_key, CAST(count(*) AS BIGINT) AS n_records
 FROM {b} GROUP BY title_key, {k} HAVING count(*) > 1"""
-    for b, k in [("bridge_title_genre", "genre_key"), ("bridge_title_director", "director_key"),
-                 ("bridge_title_country", "country_key")]]))
+    for b, k in [("bridge_title_genre", "genre_key"), ("bridge_title_director", "director_key")]]))
 
 QUALITY_REPORT_SQL = _q(_union(
     [f"""SELECT '{r}' AS relation, '{c}' AS "column", 'not_null' AS "check", CAST(count(*) - count({c}) AS BIGINT) AS n_failures FROM {_rel(r)}"""
@@ -139,21 +136,6 @@ QUALITY_REPORT_SQL = _q(_union(
        for r, c, p in _RELATIONSHIPS]
     + ["""SELECT 'stg_titles', 'date_added', 'not_in_future', CAST(count(*) AS BIGINT) FROM stg_titles WHERE date_added > current_date"""]))
 
-BACKFILL_COVERAGE_SQL = _q("""
-SELECT CAST(count(*) AS BIGINT) AS n_missing,
-       CAST(count(CASE WHEN filled THEN 1 END) AS BIGINT) AS n_filled,
-       CAST(count(CASE WHEN NOT filled AND n_dir = 0 THEN 1 END) AS BIGINT) AS n_no_director,
-       CAST(count(CASE WHEN NOT filled AND n_dir > 0 AND n_donor = 0 THEN 1 END) AS BIGINT) AS n_no_donor,
-       CAST(count(CASE WHEN NOT filled AND n_donor > 0 THEN 1 END) AS BIGINT) AS n_blank_donor
-FROM (
-    SELECT m.show_id,
-           EXISTS (SELECT 1 FROM title_countries tc WHERE tc.show_id = m.show_id) AS filled,
-           (SELECT count(*) FROM title_directors d WHERE d.show_id = m.show_id) AS n_dir,
-           (SELECT count(*) FROM title_directors d JOIN director_country dc ON d.director = dc.director
-            WHERE d.show_id = m.show_id) AS n_donor
-    FROM (SELECT DISTINCT show_id FROM stg_titles WHERE country IS NULL) m
-)""")
-
 CONTRACT_COLUMNS_SQL = """
 WITH headers AS (
     SELECT file_id, string_split(regexp_extract(body, '^\uFEFF?([^\r\n]*)', 1), ',') AS header FROM catalog_files

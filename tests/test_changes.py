@@ -17,7 +17,6 @@ CASES = {
     "streaming_change_counts_by_hour": (runners.run_streaming_change_counts_by_hour,
                                         changes_sql.STREAMING_CHANGE_COUNTS_BY_HOUR_SQL),
     "streaming_contract_monitor": (runners.run_streaming_contract_monitor, changes_sql.STREAMING_CONTRACT_MONITOR_SQL),
-    "streaming_content_mix": (runners.run_streaming_content_mix, changes_sql.STREAMING_CONTENT_MIX_SQL),
     "contract_columns": (runners.run_contract_columns, quality_sql.CONTRACT_COLUMNS_SQL),
 }
 

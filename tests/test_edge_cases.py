@@ -83,3 +83,19 @@ def test_blank_donors_can_be_ignored(star):
     from reelhouse.plans.catalog import director_country
     donors = director_country(star.title_directors, star.known_countries, ignore_blank_donors=True)
     assert rows(donors) == [("Ann Lee", "Canada"), ("Bo Kim", "France"), ("Cy Roe", "India")]
+
+
+def test_backfill_coverage(star):
+    from reelhouse.plans.imputation import backfill_coverage
+    # s2 and s7 are filled, s5 has no director, and the donor of s4 is blank.
+    assert rows(backfill_coverage(star)) == [(4, 2, 1, 0, 1)]
+
+
+def test_groups_of_titles_without_an_id_count_zero(spark):
+    # Made up for the test: Peru is linked only to a movie without an id.
+    data = [("s1", "Movie", "One", "India", "Comedies"), (None, "Movie", "Two", "Peru", "Comedies")]
+    raw = spark.createDataFrame([tuple({"show_id": i, "type": k, "title": t, "country": c, "listed_in": g}.get(n) for n in TITLE_COLUMNS)
+                                 for i, k, t, c, g in data], ", ".join(f"`{c}` string" for c in TITLE_COLUMNS))
+    catalogue = CatalogStar(raw)
+    assert [tuple(r) for r in analyses.top_comedy_country(catalogue).collect()] == [("India", 1), ("Peru", 0)]
+    assert rows(analyses.genre_country_matrix(catalogue)) == [("Comedies", "India", 1, 1, 0), ("Comedies", "Peru", 0, 0, 0)]
