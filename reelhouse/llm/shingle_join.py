@@ -15,11 +15,11 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.llm.components import connected_components
+from reelhouse.operators.components import connected_components
 from reelhouse.llm.shingle_sets import WordHashes, jaccard_links, shingle_set, signatures
 from reelhouse.llm.storage import cut_lineage
 
-# A key of more classes than this is wide. Classes with few wide keys can do without them.
+# A key of more classes than this is wide. Classes with no more wide keys than their reserve do without them.
 WIDE_KEY = 30
 BLOCK_CLASSES = 2000
 
@@ -121,19 +121,27 @@ def link_documents(documents: DataFrame, hundredths: int = 75) -> DataFrame:
                .agg(F.min("doc_id").alias("id")))
     classes = cut_lineage(classes)
 
+    reserve = F.col("signed").bitwiseAND(0xFF)
     shared = cut_lineage(_shared_keys(_class_keys(documents, hundredths / 100)))
-    widths = shared.groupBy("key").agg(F.count("*").alias("width"))
+    # Most texts that only have a passage in common share fewer keys than any similar pair.
+    enough = shared.groupBy("signed").agg(F.count("*").alias("keys")).where(F.col("keys") > reserve).select("signed")
+    shared = cut_lineage(shared.join(enough, "signed"))
+    widths = shared.groupBy("key").agg(F.count("*").alias("width")).where("width > 1")
     members = shared.join(widths, "key")
-    wide = members.groupBy("signed").agg(F.count_if(F.col("width") > WIDE_KEY).alias("wide"), F.sum("width").alias("weight"))
-    reserve = F.col("signed").bitwiseAND(0xFF)
+    wide = (members.groupBy("signed").agg(F.count_if(F.col("width") > WIDE_KEY).alias("wide"), F.sum("width").alias("weight"),
+                                          F.count("*").alias("keys")).where(F.col("keys") > reserve))
     numbered = classes.select(F.col("class").bitwiseAND(~0xFF).alias("stem"), "id")
     members = cut_lineage(members.join(wide, "signed").where((F.col("width") <= WIDE_KEY) | (F.col("wide") > reserve))
                           .withColumn("stem", F.col("signed").bitwiseAND(~0xFF)).join(numbered, "stem")
                           .select("key", "id", "weight"))
 
-    # The class with the heaviest keys is the pivot: in a group of edited copies, mostly the same one for all keys.
-    pivots = members.groupBy("key").agg(F.max(F.struct("weight", "id"))["id"].alias("family"))
-    families = cut_lineage(members.join(pivots, "key").where("id != family").select("family", "id").distinct())
+    # The heaviest class of a key is its pivot, and the heaviest pivot that this one meets leads the key's family. Edited
+    # copies of one text thus form one family. Classes that share a key always share a family.
+    pivots = members.groupBy("key").agg(F.max(F.struct("weight", "id")).alias("pivot"))
+    met = members.join(pivots, "key")
+    leaders = met.groupBy(F.col("id").alias("met")).agg(F.max("pivot")["id"].alias("family"))
+    families = cut_lineage(met.join(leaders, F.col("pivot.id") == F.col("met")).select("family", "id").distinct()
+                           .where("id != family"))
     needed = families.select("id").union(families.select("family")).distinct()
     sets = cut_lineage(_sets_of(documents, needed.join(classes, "id")))
 

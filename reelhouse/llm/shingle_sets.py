@@ -58,7 +58,7 @@ def signatures(hashes: np.ndarray, similarity: float) -> tuple[np.ndarray, int]:
     """Keys of which two sets with a Jaccard similarity of ``similarity`` or more share at least one.
 
     A set has keys in its own band and, if a similar set may be that small, in the band below.
-    The second value is the reserve: similar sets still share a key if up to that many keys of one are left out.
+    The second value is the reserve: similar sets share more keys than the reserve of either.
     """
     size = len(hashes)
     band = size_band(size)
@@ -71,6 +71,11 @@ def signatures(hashes: np.ndarray, similarity: float) -> tuple[np.ndarray, int]:
     return keys, reserve
 
 
+def band_reserve(band: int) -> int:
+    """By how many keys the sets of a band exceed what they need; sets of few elements can spare fewer."""
+    return min(3 + (1 << band) // 25, (0, 1, 2)[band] if band < 3 else 1 << 30)
+
+
 def _band_keys(hashes: np.ndarray, band: int, difference: int) -> tuple[np.ndarray, int]:
     """Keys for partners of one band, from the first segments that hold anything.
 
@@ -78,11 +83,11 @@ def _band_keys(hashes: np.ndarray, band: int, difference: int) -> tuple[np.ndarr
     Segments with a key count 1. The last ones, which few sets reach, also have keys for their content without one
     element each; such a segment may differ by one element and counts 2.
     """
-    top, reserve = 2 << band, 3 + difference // 10
+    top, reserve = 2 << band, band_reserve(band)
     needed = difference + 1 + reserve
     if top <= SMALL_SET:  # every element is a segment of its own
         found = np.sort(mixed(hashes))[:needed]
-        return mixed(found + np.uint64(band)), max(0, len(found) - difference - 1)
+        return mixed(found + np.uint64(band)), reserve
     segments = int(0.6 * top)
     at = (mixed(hashes) % np.uint64(segments)).astype(np.int64)
     order = np.argsort(at, kind="stable")

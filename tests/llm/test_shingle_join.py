@@ -63,15 +63,15 @@ def test_components_equal_all_pairs(spark, monkeypatch, wide, block):
 
 def test_similar_sets_share_more_keys_than_the_reserve():
     rng = np.random.default_rng(7)
-    for _ in range(3000):
-        size = int(rng.choice([1, 2, 3, 7, 15, 16, 31, 33, 63, 64, 65, 100, 127, 128, 250, 511, 600, 1500]))
+    for _ in range(6000):
+        size = int(rng.choice([1, 2, 3, 4, 5, 6, 7, 8, 9, 15, 16, 31, 33, 63, 64, 65, 100, 127, 128, 250, 511, 600, 1500]))
         base = rng.integers(1, 1 << 63, size, dtype=np.uint64)
         kept = base[:size - rng.integers(0, size // 5 + 1)]
         other = np.unique(np.concatenate([kept, rng.integers(1, 1 << 63, rng.integers(0, size // 4 + 1), dtype=np.uint64)]))
         base = np.unique(base)
         if jaccard_links(base, [other], 75)[0]:
             (one, spare), (two, spare_two) = signatures(base, 0.75), signatures(other, 0.75)
-            assert len(np.intersect1d(one, two)) > min(spare, spare_two)
+            assert len(np.intersect1d(one, two)) > max(spare, spare_two)
 
 
 def test_empty_table_and_null_ids(spark):
