@@ -9,14 +9,14 @@ from reelhouse.functions.text import _col, collapse_spaces, unicode_trim
 
 # A decimal number: optional sign, digits with an optional fraction (or a bare
 # fraction), optional exponent.
-_DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # English month names as written in catalogue dates such as "September 25, 2021".
 MONTH_NAMES = (
     "January", "February", "March", "April", "May", "June", "July", "August",
     "September", "October", "November", "December",
 )
-_DATE_PATTERN = r"^(" + "|".join(MONTH_NAMES) + r") [0-9]{1,2}, [0-9]{4}$"
+_DATE_PATTERN = r"^(" + "|".join(MONTH_NAMES) + r") [0-9]{1,2}, [0-9]{4}\z"
 
 
 def _decimal_text(c) -> Column:

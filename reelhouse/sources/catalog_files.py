@@ -22,8 +22,11 @@ from reelhouse.functions.text import NULL_TOKENS
 
 # A quoted field: quote, any run of non-quotes or doubled quotes, quote.
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
-# One record: runs of unquoted text or quoted fields, then a line end or the end.
-_RECORD = r'((?:[^"\r\n]++|' + _QUOTED + r')*+)(?:\r\n|\n|\r|\z)'
+# Text up to a comma or a line end; a carriage return alone ends no line, and a quote within the text is one of its characters.
+_PLAIN = r'[^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+'
+_ONE = r'(?:' + _QUOTED + r')?+' + _PLAIN
+# One record: fields between commas, then a line end or the end.
+_RECORD = r'(' + _ONE + r'(?:,' + _ONE + r')*+)(?:\r\n|\n|\z)'
 # One field: quoted or plain, then a comma or the end of the record.
 _FIELD = r'(' + _QUOTED + r'|[^,]*+)(,|\z)'
 
@@ -41,7 +44,9 @@ def land_files(files: DataFrame, folder: str, key: str = "file_id", body: str =
 
 def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read landed files whole: one row per file with its key and ``body``."""
-    return spark.read.text(folder, wholetext=True).withColumnRenamed("value", "body")
+    files = spark.read.text(folder, wholetext=True).withColumnRenamed("value", "body")
+    # Spark guesses the type of a key from the folder names.
+    return files.withColumn("file_id", F.col("file_id").cast("bigint")) if "file_id" in files.columns else files
 
 
 def split_records(body: Column) -> Column:

@@ -128,3 +128,14 @@ def test_delivery_verdicts_match_python(spark, folder):
     verdicts, _ = ingest.file_verdicts(spark.read.parquet(f"{path}/catalog_files.parquet"))
     got = {r.file_id: (r.accepted, r.n_records) for r in verdicts.collect()}
     assert got == brute_force_verdicts(files)
+
+
+def test_quotes_and_carriage_returns_within_a_field(spark):
+    from pyspark.sql import functions as F
+
+    from reelhouse.sources.catalog_files import field_values, split_records
+    # Made up for the test: an inch mark, a bare carriage return, and a quoted line end.
+    body = 'a,b\r\n5" pipe,x\ry\n"one\ntwo, ""three""",z'
+    records = spark.createDataFrame([(body,)], "body string").select(F.explode(split_records(F.col("body"))).alias("r"))
+    assert [r[0] for r in records.select(field_values(F.col("r"))).collect()] == [
+        ["a", "b"], ['5" pipe', "x\ry"], ['one\ntwo, "three"', "z"]]

@@ -99,3 +99,11 @@ def test_groups_of_titles_without_an_id_count_zero(spark):
     catalogue = CatalogStar(raw)
     assert [tuple(r) for r in analyses.top_comedy_country(catalogue).collect()] == [("India", 1), ("Peru", 0)]
     assert rows(analyses.genre_country_matrix(catalogue)) == [("Comedies", "India", 1, 1, 0), ("Comedies", "Peru", 0, 0, 0)]
+
+
+def test_a_line_break_after_a_number_makes_it_unreadable(spark):
+    from pyspark.sql import functions as F
+
+    from reelhouse.functions.parsing import read_whole_number
+    years = spark.createDataFrame([("2001",), (" 2001 ",), ("2001\n",)], "y string")
+    assert [r[0] for r in years.select(read_whole_number(F.col("y"))).collect()] == [2001, 2001, None]
