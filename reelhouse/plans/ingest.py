@@ -41,54 +41,44 @@ def contract_columns(files: DataFrame) -> DataFrame:
         "file_id", "d.column", "d.problem")
 
 
-def file_verdicts(files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Judge every delivery; return ``(verdicts, records)``.
-
-    ``verdicts`` has one row per delivery: ``file_id, file_name, landed_at,
-    accepted, n_records``.  ``records`` holds the parsed records with the
-    twelve contract columns looked up by header name.  All rules are counted
-    per file in one aggregate; uniqueness of ``show_id`` within a file needs
-    one more grouping by ``(file_id, show_id)``.
+def file_verdicts(files: DataFrame) -> DataFrame:
+    """Judge every delivery: ``file_id, file_name, landed_at, accepted, n_records``.
+
+    Records are first grouped by ``(file_id, show_id)``, which finds repeated ids and counts bad
+    rows in one pass over the parsed records.
     """
-    parsed = csv.parse_files(files)
     headers = csv.file_headers(files).select(
         "file_id", "n_records", (F.size(column_drift(F.col("header"), TITLE_COLUMNS)) == 0).alias("_columns_ok"))
-    records = csv.named_columns(parsed, TITLE_COLUMNS)
-    preds = TITLE_CONTRACT.row_rule_failures()
-    row_failures = F.lit(False)
-    for p in preds.values():
+    records = csv.named_columns(csv.parse_files(files), TITLE_COLUMNS)
+    row_failures = F.col("_too_long")
+    for p in TITLE_CONTRACT.row_rule_failures().values():
         row_failures = row_failures | F.coalesce(p, F.lit(False))
-    per_file = records.groupBy("file_id").agg(
-        F.count_if(row_failures | F.col("_too_long")).alias("_bad_rows"))
-    dup_files = (
-        records.where(F.col("show_id").isNotNull())
-        .groupBy("file_id", "show_id").agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > 1).select("file_id").distinct().withColumn("_dup", F.lit(True))
+    faults = (
+        records.groupBy("file_id", "show_id").agg(F.count_if(row_failures).alias("_bad_rows"), F.count("show_id").alias("_n"))
+        .groupBy("file_id").agg((F.sum("_bad_rows") + F.count_if(F.col("_n") > 1)).alias("_faults"))
     )
-    verdicts = (
+    return (
         files.select("file_id", "file_name", "landed_at")
         .join(headers, "file_id", "left")
-        .join(per_file, "file_id", "left")
-        .join(dup_files, "file_id", "left")
+        .join(faults, "file_id", "left")
         .select(
             "file_id", "file_name", "landed_at",
-            (F.coalesce("_columns_ok", F.lit(False)) & (F.coalesce("_bad_rows", F.lit(0)) == 0)
-             & F.col("_dup").isNull()).alias("accepted"),
+            (F.coalesce("_columns_ok", F.lit(False)) & (F.coalesce("_faults", F.lit(0)) == 0)).alias("accepted"),
             F.coalesce("n_records", F.lit(0)).cast("bigint").alias("n_records"),
         )
     )
-    return verdicts, records
 
 
-def latest_accepted_records(verdicts: DataFrame, records: DataFrame) -> DataFrame:
-    """Typed records of the accepted delivery that landed last (ties to the larger id)."""
-    last = (
-        verdicts.where("accepted")
-        .agg(F.max(F.struct(*DELIVERY_ORDER)).alias("w"))
-        .select(F.col("w.file_id").alias("file_id"))
-    )
-    chosen = records.join(last, "file_id", "left_semi").select(*TITLE_COLUMNS)
-    return coerce(chosen, TITLE_CONTRACT)
+def last_accepted(verdicts: DataFrame) -> int | None:
+    """The accepted delivery that landed last (ties to the larger id)."""
+    last = verdicts.where("accepted").agg(F.max(F.struct(*DELIVERY_ORDER)).alias("w")).first()["w"]
+    return last and last["file_id"]
+
+
+def typed_records(files: DataFrame, file_id: int) -> DataFrame:
+    """Typed records of one delivery; no other body is parsed."""
+    parsed = csv.parse_files(files.where(F.col("file_id") == file_id))
+    return coerce(csv.named_columns(parsed, TITLE_COLUMNS).select(*TITLE_COLUMNS), TITLE_CONTRACT)
 
 
 def ingest_catalog_files(spark: SparkSession, files: DataFrame, database: str = "raw",
@@ -103,10 +93,10 @@ def ingest_catalog_files(spark: SparkSession, files: DataFrame, database: str =
     """
     bodies = landed_bodies(spark, files.select("file_id", "body")).join(
         files.select("file_id", "file_name", "landed_at"), "file_id")
-    verdicts, records = file_verdicts(bodies)
-    log = publish_table(verdicts, "catalog_file_log", database)
-    if not log.where("accepted").isEmpty():
-        publish_table(latest_accepted_records(log, records), table, database)
+    log = publish_table(file_verdicts(bodies), "catalog_file_log", database)
+    newest = last_accepted(log)
+    if newest is not None:
+        publish_table(typed_records(bodies, newest), table, database)
     return log.select("file_id", "file_name", "accepted", "n_records")
 
 
@@ -114,8 +104,5 @@ def accepted_raw_titles(spark: SparkSession, files: DataFrame) -> DataFrame | No
     """Typed records of the newest accepted delivery, or ``None`` when none is accepted."""
     bodies = landed_bodies(spark, files.select("file_id", "body")).join(
         files.select("file_id", "file_name", "landed_at"), "file_id")
-    verdicts, records = file_verdicts(bodies)
-    verdicts = verdicts.checkpoint()
-    if verdicts.where("accepted").isEmpty():
-        return None
-    return latest_accepted_records(verdicts, records)
+    newest = last_accepted(file_verdicts(bodies))
+    return None if newest is None else typed_records(bodies, newest)

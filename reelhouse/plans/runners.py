@@ -15,7 +15,7 @@ from reelhouse.functions import minutes_from_duration, parse_month_day_year, rea
 from reelhouse.operators import contract as contract_ops
 from reelhouse.plans import analyses, changes, imputation, incremental, ingest, models, profile, quality, warehouse
 from reelhouse.plans.catalog import TITLE_COLUMNS as TITLE_COLUMNS_, TITLE_CONTRACT, CatalogStar, dedup_titles, repaired_duration
-from reelhouse.session import run_folder, shared_dir
+from reelhouse.session import run_folder, shared_dir, stream_folder
 from reelhouse.sources import catalog_files as csv_files
 from reelhouse.streaming import changes as streaming_changes
 from reelhouse.streaming import files as streaming_files
@@ -431,50 +431,45 @@ def run_duplicate_title_candidates(spark, folder):
 
 # ---- streaming ------------------------------------------------------------
 
-def _stream_paths(spark, purpose):
-    root = run_folder(spark, purpose)
-    return f"{root}/output", f"{root}/checkpoint"
+def _follow_changes(spark, folder, purpose, job, with_titles=False):
+    """Run a stream over the landed changes, going on where an earlier run of the same job stopped."""
+    feed, titles = f"{folder}/title_changes.parquet", f"{folder}/title_rows.parquet"
+    root = stream_folder(spark, purpose, feed, *[titles] * with_titles)
+    base = [title_rows(spark, folder)] * with_titles
+    return job(spark, *base, feed, f"{root}/output", f"{root}/checkpoint")
 
 
 def run_streaming_change_dedup(spark, folder):
     """The change feed read as a stream, each change passed on once."""
-    out, ck = _stream_paths(spark, "stream_change_dedup")
-    return streaming_changes.dedup_stream(spark, f"{folder}/title_changes.parquet", out, ck)
+    return _follow_changes(spark, folder, "stream_change_dedup", streaming_changes.dedup_stream)
 
 
 def run_streaming_change_counts_by_hour(spark, folder):
     """Distinct changes per UTC hour, kept current while the feed streams."""
-    out, ck = _stream_paths(spark, "stream_hourly_counts")
-    return streaming_changes.hourly_counts_stream(spark, f"{folder}/title_changes.parquet", out, ck)
+    return _follow_changes(spark, folder, "stream_hourly_counts", streaming_changes.hourly_counts_stream)
 
 
 def run_streaming_contract_monitor(spark, folder):
     """Running failure counts of the contract's row rules over streamed upserts."""
-    out, ck = _stream_paths(spark, "stream_contract_monitor")
-    return streaming_changes.contract_monitor_stream(spark, f"{folder}/title_changes.parquet", out, ck)
+    return _follow_changes(spark, folder, "stream_contract_monitor", streaming_changes.contract_monitor_stream)
 
 
 def run_streaming_title_upsert(spark, folder):
     """The catalogue kept upserted while the change feed streams."""
-    out, ck = _stream_paths(spark, "stream_title_upsert")
-    return streaming_changes.title_upsert_stream(
-        spark, title_rows(spark, folder), f"{folder}/title_changes.parquet", out, ck)
+    return _follow_changes(spark, folder, "stream_title_upsert", streaming_changes.title_upsert_stream, with_titles=True)
 
 
 def run_streaming_content_mix(spark, folder):
     """The yearly content mix kept current while the change feed streams."""
-    out, ck = _stream_paths(spark, "stream_content_mix")
-    return streaming_changes.content_mix_stream(
-        spark, title_rows(spark, folder), f"{folder}/title_changes.parquet", out, ck)
+    return _follow_changes(spark, folder, "stream_content_mix", streaming_changes.content_mix_stream, with_titles=True)
 
 
 def run_streaming_file_ingest(spark, folder):
-    """Landed files judged and loaded as they arrive."""
-    root = run_folder(spark, "stream_file_ingest")
+    """Landed files judged and loaded as they arrive; the newest accepted one is the table raw_stream.titles."""
+    root = stream_folder(spark, "stream_file_ingest", f"{folder}/catalog_files.parquet")
     files = catalog_files(spark, folder)
-    landing = csv_files.land_files(files.select("file_id", "body"), f"{root}/landing")
-    return streaming_files.file_ingest_stream(
-        spark, landing, files, f"{root}/log", f"{root}/raw_titles", f"{root}/checkpoint")
+    landing = csv_files.land_new_files(files.select("file_id", "body"), f"{root}/landing")
+    return streaming_files.file_ingest_stream(spark, landing, files, f"{root}/log", f"{root}/checkpoint")
 
 
 # ---- learned models -------------------------------------------------------

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -19,6 +20,10 @@ RECOMMENDED_CONF = {
 }
 
 
+# Changes with the form of what streams store, so that a new form starts anew.
+STREAM_LAYOUT = "1"
+
+
 def build_session(master: str | None = None, shuffle_partitions: int | None = None,
                   app_name: str = "reelhouse", extra: dict | None = None) -> SparkSession:
     """Create or reuse a session configured for catalogue jobs."""
@@ -57,6 +62,21 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/{purpose}/{uuid.uuid4().hex}"
 
 
+def stream_folder(spark: SparkSession, purpose: str, *sources: str) -> str:
+    """The folder where a stream over ``sources`` keeps its progress and results, the same on every run.
+
+    Folders are followed as they grow. A source that is a single file and was replaced is a new feed and starts a new folder.
+    """
+    identity = [STREAM_LAYOUT]
+    for source in sources:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source)
+        status = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path)
+        identity.append(status.getPath().toString())
+        if status.isFile():
+            identity += [str(status.getLen()), str(status.getModificationTime())]
+    return f"{shared_dir(spark)}/{purpose}/{hashlib.sha256('|'.join(identity).encode()).hexdigest()[:32]}"
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so a local path can be used with os functions."""
     if path.startswith("file:"):

@@ -1,0 +1,70 @@
+"""Tables kept in buckets, where an update writes only the buckets it touches.
+
+An update writes its buckets to a new folder, then a list that names the current folder of every
+bucket. Readers follow the newest complete list, so they see the table before or after an update,
+and one that stops half-way changes nothing. Updates are numbered: repeating one starts again from
+the state before it. Replaced folders stay until storage retention removes them.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+BUCKET = "bucket"
+
+
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files and folders in ``folder``, none if it does not exist."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    storage = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(s.getPath().getName() for s in storage.listStatus(path)) if storage.exists(path) else []
+
+
+class BucketStore:
+    """One table of the given schema under ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: str):
+        self._spark, self._root, self._schema = spark, root.rstrip("/"), schema
+
+    def _list(self, before: int | None = None) -> dict[int, str]:
+        """The folder of every bucket after the last update, or the last one numbered below ``before``."""
+        lists = f"{self._root}/lists"
+        for name in reversed(child_names(self._spark, lists)):
+            number = int(name.split("-")[0])
+            if (before is None or number < before) and "_SUCCESS" in child_names(self._spark, f"{lists}/{name}"):
+                return {r[BUCKET]: r["folder"] for r in self._spark.read.parquet(f"{lists}/{name}").collect()}
+        return {}
+
+    def exists(self) -> bool:
+        """Whether any update is complete."""
+        lists = f"{self._root}/lists"
+        return any("_SUCCESS" in child_names(self._spark, f"{lists}/{name}") for name in child_names(self._spark, lists))
+
+    def read(self, buckets: Iterable[int] | None = None, before: int | None = None) -> DataFrame:
+        """The rows of the given buckets, or of all, without the bucket number."""
+        wanted = None if buckets is None else set(buckets)
+        paths = [f"{self._root}/rows/{folder}/{BUCKET}={bucket}" for bucket, folder in self._list(before).items()
+                 if wanted is None or bucket in wanted]
+        if not paths:
+            return self._spark.createDataFrame([], self._schema)
+        return self._spark.read.schema(self._schema).parquet(*paths)
+
+    def replace(self, number: int, rows: DataFrame, bucket: Column, touched: Iterable[int] | None = None) -> None:
+        """Update ``number``: ``rows`` become the whole content of the touched buckets, or of the table.
+
+        A touched bucket without rows becomes empty.
+        """
+        attempt = uuid.uuid4().hex
+        target = f"{self._root}/rows/{attempt}"
+        (rows.withColumn(BUCKET, bucket.cast("int")).repartition(BUCKET)
+         .write.partitionBy(BUCKET).parquet(target))
+        written = [int(n.split("=")[1]) for n in child_names(self._spark, target) if n.startswith(f"{BUCKET}=")]
+        replaced = None if touched is None else set(touched)
+        kept = {} if replaced is None else {b: f for b, f in self._list(number).items() if b not in replaced}
+        current = kept | dict.fromkeys(written, attempt)
+        (self._spark.createDataFrame(list(current.items()), f"{BUCKET} int, folder string").coalesce(1)
+         .write.parquet(f"{self._root}/lists/{number:019d}-{attempt}"))

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.functions.text import NULL_TOKENS
+from reelhouse.sources.bucket_store import child_names
 
 # A quoted field: quote, any run of non-quotes or doubled quotes, quote.
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
@@ -42,6 +43,17 @@ def land_files(files: DataFrame, folder: str, key: str = "file_id", body: str =
     return folder
 
 
+def land_new_files(files: DataFrame, folder: str) -> str:
+    """Land the bodies whose ``file_id`` has no file in ``folder`` yet."""
+    spark = files.sparkSession
+    new = files
+    if any(name.startswith("file_id=") for name in child_names(spark, folder)):
+        landed = spark.read.format("binaryFile").load(folder).select(F.col("file_id").cast("bigint"))
+        new = files.join(landed, "file_id", "left_anti")
+    new.select("file_id", "body").repartition("file_id").write.mode("append").partitionBy("file_id").text(folder)
+    return folder
+
+
 def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read landed files whole: one row per file with its key and ``body``."""
     files = spark.read.text(folder, wholetext=True).withColumnRenamed("value", "body")

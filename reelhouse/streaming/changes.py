@@ -1,34 +1,38 @@
-"""Streaming jobs over the catalogue change feed and the CSV landing area.
-
-Every job keeps its progress in a checkpoint folder, so a stop and restart
-resumes where it left off without losing or repeating a change.  Results that
-must be rewritten after each micro-batch are produced in ``foreachBatch``
-handlers that are idempotent: replaying a batch after a failure writes the
-same result again.
-
-* De-duplication keeps the ids it has seen in the state store (no watermark,
-  since a redelivery may come arbitrarily late) and appends each new change
-  once to a file sink, which is exactly-once with its checkpoint.
-* Hourly counts keep a fact log on storage, partitioned by hour and batch,
-  and recount only the hours a batch touched; rule-failure counts are a
-  stateful aggregation in update mode over eight groups.
-* The upserted catalogue keeps one winning change per title (greatest
-  ``(changed_at, change_id)``).  Merging by ``max`` is order-free and ignores
-  repeats, so it needs no de-duplication state at all and late, older changes
-  have no effect.  The catalogue is stored in hash buckets of ``show_id`` and
-  each batch rewrites only the buckets it touched.
+"""Streaming jobs over the catalogue change feed.
+
+Every job keeps its progress in a checkpoint folder and its results in bucket stores, whose updates
+carry the number of the micro-batch. A batch that is repeated after a stop starts from the state
+before it, so no change is lost or counted twice. An output and its checkpoint belong together.
+
+* De-duplication keeps the ids it has seen in the state store (no watermark, since a redelivery may
+  come arbitrarily late) and appends each new change once to a file sink.
+* Hourly counts keep one row per hour and title, stored by day; a batch rewrites the days it touched.
+* The upserted catalogue keeps the winning change of each title (greatest ``(changed_at, change_id)``)
+  beside the titles never changed, stored by hash of ``show_id``. Merging by ``max`` ignores order and
+  repeats, so it needs no de-duplication and late, older changes have no effect.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.operators.contract import Contract
 from reelhouse.plans import analyses, changes
 from reelhouse.plans.catalog import TITLE_COLUMNS, TITLE_CONTRACT, stage_titles, dim_title
+from reelhouse.sources.bucket_store import BucketStore, child_names
 
-WINNER_COLUMNS = ["show_id", "changed_at", "change_id", "op"] + [c for c in TITLE_COLUMNS if c != "show_id"]
+HOUR_TITLES = "hour bigint, show_id string, n_changes bigint, n_upserts bigint, n_deletes bigint"
+HOUR_COUNTS = "window_start timestamp, n_changes bigint, n_upserts bigint, n_deletes bigint, n_titles bigint"
+RULE_COUNTS = "column string, check string, n_failures bigint"
+CONTENT_MIX = "year_added bigint, movies_added bigint, tv_shows_added bigint, total_added bigint, tv_share_pct double"
+# A title never changed has no change columns.
+TITLE_STATES = "show_id string, changed_at timestamp, change_id bigint, op string, " + ", ".join(
+    f"`{c}` string" for c in TITLE_COLUMNS if c != "show_id")
+TITLES_PER_BUCKET = 100_000
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
@@ -58,21 +62,14 @@ def _finish(query) -> None:
     query.awaitTermination()
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
-
-
-def _merge_groups(spark: SparkSession, updated: DataFrame, result: str, keys: list[str]) -> None:
-    """Replace the updated groups of a result table and keep the others."""
-    if _exists(spark, result):
-        current = spark.read.parquet(result)
-        merged = current.join(updated.select(*keys), keys, "left_anti").unionByName(updated)
-    else:
-        merged = updated
-    merged.checkpoint().write.mode("overwrite").parquet(result)
+@contextmanager
+def kept_in_memory(batch: DataFrame) -> Iterator[DataFrame]:
+    """A micro-batch that is read more than once, computed once."""
+    batch.persist()
+    try:
+        yield batch
+    finally:
+        batch.unpersist()
 
 
 def dedup_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
@@ -87,52 +84,45 @@ def dedup_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
     return spark.read.parquet(output)
 
 
-def _hourly_batch(spark: SparkSession, batch: DataFrame, batch_id: int, log: str, result: str) -> None:
-    """Log a batch's new changes by (hour, batch) and recount the hours it touched."""
+def _count_hours(titles: BucketStore, counts: BucketStore, batch: DataFrame, batch_id: int) -> None:
+    """Add a batch's new changes to the hours they happened in and count those days' hours again."""
     # UTC hours from epoch arithmetic, whatever the session time zone.
     hour = F.floor(F.unix_seconds(F.col("changed_at")) / 3600).cast("bigint")
-    facts = batch.select(
-        F.timestamp_seconds(hour * 3600).alias("window_start"),
-        hour.alias("hour"),
-        F.lit(batch_id).cast("bigint").alias("batch_id"),
-        "change_id", "op", "show_id")
-    # A replayed batch overwrites exactly its own (hour, batch) partitions.
-    (facts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("hour", "batch_id").parquet(log))
-    hours = [r[0] for r in facts.select("hour").distinct().collect()]
-    if not hours:
-        return
-    counts = (
-        spark.read.parquet(log).where(F.col("hour").isin(hours))
-        .groupBy("window_start")
-        .agg(F.count(F.lit(1)).alias("n_changes"),
-             F.count_if(F.col("op") == "upsert").alias("n_upserts"),
-             F.count_if(F.col("op") == "delete").alias("n_deletes"),
-             F.count_distinct("show_id").alias("n_titles"))
-    )
-    _merge_groups(spark, counts, result, ["window_start"])
+    day = F.floor(F.col("hour") / 24)
+    fresh = batch.where("changed_at is not null").select(
+        hour.alias("hour"), "show_id", F.lit(1).cast("bigint").alias("n_changes"),
+        (F.col("op") == "upsert").cast("bigint").alias("n_upserts"), (F.col("op") == "delete").cast("bigint").alias("n_deletes"))
+    summed = [F.sum(c).alias(c) for c in ("n_changes", "n_upserts", "n_deletes")]
+    with kept_in_memory(fresh.groupBy("hour", "show_id").agg(*summed)) as new:
+        days = [r[0] for r in new.select(day).distinct().collect()]
+        merged = titles.read(days, before=batch_id).unionByName(new).groupBy("hour", "show_id").agg(*summed)
+        titles.replace(batch_id, merged, day, days)
+    by_hour = titles.read(days).groupBy("hour").agg(*summed, F.count("show_id").alias("n_titles"))
+    counts.replace(batch_id, by_hour.withColumn("window_start", F.timestamp_seconds(F.col("hour") * 3600)), day, days)
 
 
 def hourly_counts_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Distinct changes per UTC hour of ``changed_at``, late deliveries included.
 
-    New changes (after de-duplication on ``change_id``) are appended to a fact
-    log partitioned by hour and micro-batch; each batch then recounts only the
-    hours it touched, reading just their partitions.  No watermark is set, as
-    a change delivered days late must still count in its own hour, and the
-    per-hour title sets live in the log on storage rather than in state.
+    No watermark is set, as a change delivered days late must still count in its own hour.
     """
-    log = output.rstrip("/") + "__facts"
+    titles, counts = BucketStore(spark, f"{output}/titles", HOUR_TITLES), BucketStore(spark, f"{output}/counts", HOUR_COUNTS)
     query = (
         change_stream(spark, source, max_files_per_trigger).dropDuplicates(["change_id"])
         .writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, batch_id: _hourly_batch(spark, batch, batch_id, log, output))
+        .foreachBatch(lambda batch, batch_id: _count_hours(titles, counts, batch, batch_id))
         .trigger(availableNow=True).start()
     )
     _finish(query)
-    return spark.read.parquet(output) if _exists(spark, output) else spark.createDataFrame(
-        [], "window_start timestamp, n_changes bigint, n_upserts bigint, n_deletes bigint, n_titles bigint")
+    return counts.read()
+
+
+def _replace_counts(store: BucketStore, batch: DataFrame, batch_id: int) -> None:
+    """Put the updated rule counts in place of the earlier ones."""
+    with kept_in_memory(batch) as updated:
+        others = store.read(before=batch_id).join(updated, ["column", "check"], "left_anti")
+        store.replace(batch_id, others.unionByName(updated), F.lit(0))
 
 
 def contract_monitor_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
@@ -148,97 +138,77 @@ def contract_monitor_stream(spark: SparkSession, source: str, output: str, check
         .select(F.explode(failed).alias("r")).select("r.column", "r.check")
         .groupBy("column", "check").agg(F.count(F.lit(1)).alias("n_failures"))
     )
+    store = BucketStore(spark, output, RULE_COUNTS)
     query = (
         counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, _id: _merge_groups(spark, batch, output, ["column", "check"]))
+        .foreachBatch(lambda batch, batch_id: _replace_counts(store, batch, batch_id))
         .trigger(availableNow=True).start()
     )
     _finish(query)
     rules = spark.createDataFrame([(c, chk) for (c, chk) in preds], "column string, check string")
-    found = spark.read.parquet(output) if _exists(spark, output) else \
-        spark.createDataFrame([], "column string, check string, n_failures bigint")
-    return rules.join(found, ["column", "check"], "left").select(
+    return rules.join(store.read(), ["column", "check"], "left").select(
         "column", "check", F.coalesce("n_failures", F.lit(0)).cast("bigint").alias("n_failures"))
 
 
-def _bucket(n_buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(F.col("show_id")), F.lit(n_buckets)).cast("int").alias("_bucket")
+def _title_store(spark: SparkSession, base: DataFrame, output: str) -> tuple[BucketStore, Column]:
+    """The store of the upserted catalogue, begun with ``base``, and the bucket of a title."""
+    begun = [int(n.split("=")[1]) for n in child_names(spark, output) if n.startswith("buckets=")]
+    n_buckets = begun[0] if begun else base.count() // TITLES_PER_BUCKET + 1
+    store = BucketStore(spark, f"{output}/buckets={n_buckets}", TITLE_STATES)
+    bucket = F.pmod(F.xxhash64("show_id"), F.lit(n_buckets))
+    if not store.exists():
+        never = [F.lit(None).cast(t).alias(c) for c, t in (("changed_at", "timestamp"), ("change_id", "bigint"), ("op", "string"))]
+        store.replace(0, base.select(*TITLE_COLUMNS, *never), bucket)
+    return store, bucket
 
 
-def _upsert_batch(spark: SparkSession, batch: DataFrame, base: DataFrame, winners_path: str,
-                  catalogue_path: str, n_buckets: int, after=None) -> None:
-    """Merge a batch of changes into the winners table and rewrite the touched catalogue buckets.
+def _upsert_batch(store: BucketStore, bucket: Column, batch: DataFrame, number: int) -> None:
+    """Merge a batch of changes into the buckets of the titles it changes."""
+    with kept_in_memory(changes.winning_changes(batch)) as fresh:
+        touched = [r[0] for r in fresh.select(bucket).distinct().collect()]
+        stored = store.read(touched, before=number)
+        winners = changes.winning_changes(stored.where("op is not null").unionByName(fresh))
+        unchanged = stored.where("op is null").join(winners.select("show_id"), "show_id", "left_anti")
+        store.replace(number, unchanged.unionByName(winners), bucket, touched)
 
-    The catalogue is stored partitioned by a hash bucket of ``show_id``; only
-    buckets holding a title changed in this batch are recomputed and
-    overwritten (dynamic partition overwrite), so the work per batch follows
-    the batch, not the catalogue.  Replaying a batch recomputes the same
-    buckets from the same winners.
-    """
-    fresh = changes.winning_changes(batch).select(*WINNER_COLUMNS)
-    first = not _exists(spark, winners_path)
-    if not first:
-        previous = spark.read.parquet(winners_path).select(*WINNER_COLUMNS)
-        fresh = changes.winning_changes(previous.unionByName(fresh)).select(*WINNER_COLUMNS)
-        fresh = previous.join(fresh.select("show_id"), "show_id", "left_anti").unionByName(fresh)
-    winners = fresh.checkpoint()
-    winners.write.mode("overwrite").parquet(winners_path)
-    winners = spark.read.parquet(winners_path).withColumn("_bucket", _bucket(n_buckets))
-    touched = batch.select(_bucket(n_buckets)).distinct()
-    all_rows = base.select(*TITLE_COLUMNS).withColumn("_bucket", _bucket(n_buckets))
-
-    def rebuild(rows: DataFrame, current: DataFrame) -> DataFrame:
-        untouched = rows.join(current.select("show_id"), "show_id", "left_anti")
-        return untouched.unionByName(current.where(F.col("op") == "upsert").select(*TITLE_COLUMNS, "_bucket"))
-
-    mode = "static"
-    catalogue = rebuild(all_rows, winners)
-    if _exists(spark, catalogue_path):
-        part = rebuild(all_rows.join(touched, "_bucket", "left_semi"),
-                       winners.join(touched, "_bucket", "left_semi")).checkpoint()
-        wanted = {r[0] for r in touched.collect()}
-        present = {r[0] for r in part.select("_bucket").distinct().collect()}
-        if wanted <= present:
-            # Every touched bucket still holds rows: overwrite just those buckets.
-            catalogue, mode = part, "dynamic"
-    (catalogue.write.mode("overwrite").option("partitionOverwriteMode", mode)
-     .partitionBy("_bucket").parquet(catalogue_path))
-    if after is not None:
-        after(read_catalogue(spark, catalogue_path))
-
-
-def read_catalogue(spark: SparkSession, catalogue_path: str) -> DataFrame:
-    """The streamed catalogue without its storage bucket column."""
-    return spark.read.parquet(catalogue_path).select(*TITLE_COLUMNS)
+
+def _current_titles(store: BucketStore) -> DataFrame:
+    return store.read().where("op is null or op = 'upsert'").select(*TITLE_COLUMNS)
 
 
 def title_upsert_stream(spark: SparkSession, base: DataFrame, source: str, output: str, checkpoint: str,
-                        max_files_per_trigger: int | None = None, after=None, n_buckets: int = 64) -> DataFrame:
-    """Keep ``output`` equal to ``base`` upserted with every change read so far.
+                        max_files_per_trigger: int | None = None,
+                        after: Callable[[DataFrame, int], None] | None = None) -> DataFrame:
+    """``base`` upserted with every change read so far, stored under ``output``.
 
-    ``base`` must be a stable table (for example the stored raw titles).
-    ``after`` is called with the current catalogue after each batch.
+    ``base`` is read once, when the output is begun. ``after`` is called after each batch with the
+    current catalogue and the number of the update.
     """
-    winners_path = output.rstrip("/") + "__winners"
+    store, bucket = _title_store(spark, base, output)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        _upsert_batch(store, bucket, batch, batch_id + 1)
+        if after is not None:
+            after(_current_titles(store), batch_id + 1)
+
     query = (
         change_stream(spark, source, max_files_per_trigger)
-        .writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, _id: _upsert_batch(spark, batch, base, winners_path, output, n_buckets, after))
+        .writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)
         .trigger(availableNow=True).start()
     )
     _finish(query)
-    return read_catalogue(spark, output) if _exists(spark, output) else base.select(*TITLE_COLUMNS)
+    return _current_titles(store)
 
 
 def content_mix_stream(spark: SparkSession, base: DataFrame, source: str, output: str, checkpoint: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Yearly movie/TV addition mix of the upserted catalogue, rewritten after each batch."""
-    mix_path = output.rstrip("/") + "__content_mix"
+    mix = BucketStore(spark, f"{output}/content_mix", CONTENT_MIX)
 
-    def rewrite_mix(catalogue: DataFrame) -> None:
-        analyses.content_mix_by_year(dim_title(stage_titles(catalogue))).write.mode("overwrite").parquet(mix_path)
+    def rewrite_mix(catalogue: DataFrame, number: int) -> None:
+        mix.replace(number, analyses.content_mix_by_year(dim_title(stage_titles(catalogue))), F.lit(0))
 
-    title_upsert_stream(spark, base, source, output, checkpoint, max_files_per_trigger, after=rewrite_mix)
-    if not _exists(spark, mix_path):
-        rewrite_mix(base)
-    return spark.read.parquet(mix_path).orderBy("year_added")
+    catalogue = title_upsert_stream(spark, base, source, f"{output}/titles", checkpoint, max_files_per_trigger, after=rewrite_mix)
+    if not mix.exists():
+        rewrite_mix(catalogue, 0)
+    return mix.read().orderBy("year_added")

@@ -5,37 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.plans.ingest import file_verdicts, latest_accepted_records
-from reelhouse.streaming.changes import _exists
+from reelhouse.plans.ingest import file_verdicts, last_accepted, typed_records
+from reelhouse.sources.bucket_store import BucketStore
+from reelhouse.sources.sinks import publish_table
+from reelhouse.streaming.changes import kept_in_memory
 
+FILE_LOG = "file_id bigint, file_name string, landed_at timestamp, accepted boolean, n_records bigint"
 
-def _handle_batch(spark: SparkSession, batch: DataFrame, batch_id: int, metadata: DataFrame,
-                  log_path: str, raw_path: str) -> None:
-    files = batch.join(metadata, "file_id")
-    verdicts, records = file_verdicts(files)
-    verdicts = verdicts.checkpoint()
-    # One log partition per micro-batch: a replayed batch rewrites its own partition.
-    verdicts.write.mode("overwrite").parquet(f"{log_path}/batch_id={batch_id}")
-    best = verdicts.where("accepted").agg(F.max(F.struct("landed_at", "file_id")).alias("w")).collect()[0]["w"]
-    if best is None:
-        return
-    marker_path = raw_path.rstrip("/") + "__source"
-    if _exists(spark, marker_path):
-        current = spark.read.parquet(marker_path).collect()[0]
-        if (current["landed_at"], current["file_id"]) >= (best["landed_at"], best["file_id"]):
-            return
-    latest_accepted_records(verdicts, records).write.mode("overwrite").parquet(raw_path)
-    spark.createDataFrame([(best["landed_at"], best["file_id"])], "landed_at timestamp, file_id bigint") \
-        .write.mode("overwrite").parquet(marker_path)
 
+def _judge_batch(log: BucketStore, batch: DataFrame, batch_id: int, metadata: DataFrame, database: str, table: str) -> None:
+    """Log the verdicts of a batch, then load its newest accepted delivery if none is newer."""
+    with kept_in_memory(batch.join(metadata, "file_id")) as files:
+        log.replace(batch_id, file_verdicts(files), F.lit(batch_id), [batch_id])
+        newest = last_accepted(log.read())
+        if newest is not None and newest == last_accepted(log.read([batch_id])):
+            publish_table(typed_records(files, newest), table, database)
 
-def file_ingest_stream(spark: SparkSession, landing: str, metadata: DataFrame, log_path: str,
-                       raw_path: str, checkpoint: str, max_files_per_trigger: int = 1) -> DataFrame:
+
+def file_ingest_stream(spark: SparkSession, landing: str, metadata: DataFrame, log_path: str, checkpoint: str,
+                       database: str = "raw_stream", table: str = "titles", max_files_per_trigger: int = 100) -> DataFrame:
     """Judge every landed file as it arrives; keep the raw table at the newest accepted delivery.
 
     ``landing`` holds one file per delivery under ``file_id=<id>/``;
     ``metadata`` gives ``file_id, file_name, landed_at`` of every delivery.
-    Each delivery is validated before it can touch the raw table, which is
+    Each delivery is validated before it can touch ``database.table``, which is
     replaced only by an accepted delivery newer (by ``landed_at``, then
     ``file_id``) than the one it holds, so arrival order and restarts do not
     change the outcome.  Returns the per-delivery log.
@@ -46,19 +39,11 @@ def file_ingest_stream(spark: SparkSession, landing: str, metadata: DataFrame, l
                 F.col("value").alias("body"))
     )
     meta = metadata.select("file_id", "file_name", "landed_at")
+    log = BucketStore(spark, log_path, FILE_LOG)
     query = (
         stream.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, batch_id: _handle_batch(spark, batch, batch_id, meta, log_path, raw_path))
+        .foreachBatch(lambda batch, batch_id: _judge_batch(log, batch, batch_id, meta, database, table))
         .trigger(availableNow=True).start()
     )
     query.awaitTermination()
-    if not _exists(spark, log_path) and not _has_parts(spark, log_path):
-        return spark.createDataFrame([], "file_id bigint, file_name string, accepted boolean, n_records bigint")
-    return spark.read.parquet(log_path).select("file_id", "file_name", "accepted", "n_records")
-
-
-def _has_parts(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
+    return log.read().select("file_id", "file_name", "accepted", "n_records")

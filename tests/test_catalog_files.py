@@ -67,7 +67,7 @@ def test_delivery_verdicts(spark):
     rows = [(i, f"f{i}.csv", f"2021-01-0{i} 00:00:00", b) for i, b in enumerate([good, dup, long_row, drift, bad_year], 1)]
     files = spark.createDataFrame(rows, "file_id long, file_name string, landed_at string, body string") \
         .selectExpr("file_id", "file_name", "cast(landed_at as timestamp) landed_at", "body")
-    verdicts, _ = ingest.file_verdicts(files)
+    verdicts = ingest.file_verdicts(files)
     got = {r.file_id: (r.accepted, r.n_records) for r in verdicts.collect()}
     assert got == {1: (True, 1), 2: (False, 2), 3: (False, 1), 4: (False, 1), 5: (False, 1)}
     drift_rows = sorted(tuple(r) for r in ingest.contract_columns(files).collect())
@@ -125,7 +125,7 @@ def brute_force_verdicts(files):
 def test_delivery_verdicts_match_python(spark, folder):
     path = data_dir(folder)
     files = duckdb.sql(f"SELECT file_id, body FROM '{path}/catalog_files.parquet'").fetchall()
-    verdicts, _ = ingest.file_verdicts(spark.read.parquet(f"{path}/catalog_files.parquet"))
+    verdicts = ingest.file_verdicts(spark.read.parquet(f"{path}/catalog_files.parquet"))
     got = {r.file_id: (r.accepted, r.n_records) for r in verdicts.collect()}
     assert got == brute_force_verdicts(files)
 

@@ -5,11 +5,14 @@ import shutil
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from reelhouse.plans import analyses, changes, runners
 from reelhouse.plans.catalog import dim_title, stage_titles
+from reelhouse.sources.bucket_store import BucketStore
 from reelhouse.streaming import changes as streaming
 from tests.compare import normalise
 from tests.conftest import data_dir
@@ -86,14 +89,15 @@ def test_file_ingest_stream_matches_batch_ingest(spark):
     files = runners.catalog_files(spark, folder)
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     landing = csv_files.land_files(files.select("file_id", "body"), f"{work}/landing")
-    log = streaming_files.file_ingest_stream(spark, landing, files, f"{work}/log", f"{work}/raw", f"{work}/ck")
-    verdicts, records = ingest.file_verdicts(
-        csv_files.read_landed_files(spark, landing).join(files.select("file_id", "file_name", "landed_at"), "file_id"))
+    log = streaming_files.file_ingest_stream(spark, landing, files, f"{work}/log", f"{work}/ck", "stream_test", "titles", 7)
+    landed = csv_files.read_landed_files(spark, landing).join(files.select("file_id", "file_name", "landed_at"), "file_id")
+    verdicts = ingest.file_verdicts(landed)
     assert _rows(log) == _rows(verdicts.select("file_id", "file_name", "accepted", "n_records"))
-    if verdicts.where("accepted").count():
-        assert _rows(spark.read.parquet(f"{work}/raw")) == _rows(ingest.latest_accepted_records(verdicts, records))
+    newest = ingest.last_accepted(verdicts)
+    if newest is not None:
+        assert _rows(spark.table("stream_test.titles")) == _rows(ingest.typed_records(landed, newest))
     # a restart with nothing new leaves the log unchanged
-    again = streaming_files.file_ingest_stream(spark, landing, files, f"{work}/log", f"{work}/raw", f"{work}/ck")
+    again = streaming_files.file_ingest_stream(spark, landing, files, f"{work}/log", f"{work}/ck", "stream_test", "titles", 7)
     assert _rows(again) == _rows(log)
 
 
@@ -110,11 +114,12 @@ def test_hourly_windows_are_utc_whatever_the_session_zone(spark):
     assert minutes == {30}  # UTC hour starts fall on half hours in a +05:30 zone
 
 
-def test_delete_that_empties_a_bucket_is_applied(spark):
+def test_delete_that_empties_a_bucket_is_applied(spark, monkeypatch):
     import datetime as dt
 
     from reelhouse.plans.catalog import TITLE_COLUMNS
 
+    monkeypatch.setattr(streaming, "TITLES_PER_BUCKET", 1)
     # made-up catalogue and changes for the test
     schema = ", ".join(f"`{c}` string" for c in TITLE_COLUMNS)
     base = spark.createDataFrame([("a1", "Movie", "A"), ("b2", "Movie", "B")], "show_id string, type string, title string") \
@@ -131,9 +136,47 @@ def test_delete_that_empties_a_bucket_is_applied(spark):
         part = [f for f in os.listdir(os.path.join(watch, name)) if f.endswith(".parquet")][0]
         shutil.copy(os.path.join(watch, name, part), os.path.join(src, f"{name}.parquet"))
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    streaming.title_upsert_stream(spark, base, src, f"{work}/cat", f"{work}/ck", 1, n_buckets=4096)
+    streaming.title_upsert_stream(spark, base, src, f"{work}/cat", f"{work}/ck", 1)
     spark.createDataFrame([delete], feed_schema).coalesce(1).write.parquet(os.path.join(watch, "p1"))
     part = [f for f in os.listdir(os.path.join(watch, "p1")) if f.endswith(".parquet")][0]
     shutil.copy(os.path.join(watch, "p1", part), os.path.join(src, "p1.parquet"))
-    got = streaming.title_upsert_stream(spark, base, src, f"{work}/cat", f"{work}/ck", 1, n_buckets=4096)
+    got = streaming.title_upsert_stream(spark, base, src, f"{work}/cat", f"{work}/ck", 1)
     assert sorted(r.show_id for r in got.collect()) == ["a1", "c3"]
+
+
+def test_a_stop_half_way_loses_and_repeats_nothing(spark):
+    folder = data_dir("odd")
+    base, feed = runners.title_rows(spark, folder), runners.title_changes(spark, folder)
+    src = os.path.dirname(_feed_in_parts(folder)[0])
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+
+    def stop(catalogue, number):
+        if number == 3:
+            raise RuntimeError("made-up stop after the update, before the batch is done")
+
+    with pytest.raises(StreamingQueryException):
+        streaming.title_upsert_stream(spark, base, src, f"{work}/cat", f"{work}/ck", 1, after=stop)
+    numbers = []
+    got = streaming.title_upsert_stream(spark, base, src, f"{work}/cat", f"{work}/ck", 1, after=lambda _, n: numbers.append(n))
+    assert numbers == [3, 4]
+    assert _rows(got) == _rows(changes.apply_changes(base, feed))
+
+
+def test_an_update_that_fails_leaves_the_table(spark):
+    store = BucketStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), "id bigint")
+    assert not store.exists() and store.read().count() == 0
+    bucket = F.col("id") % 4
+    store.replace(0, spark.range(8), bucket)
+    with pytest.raises(Exception, match="made up"):
+        store.replace(1, spark.range(8).select(F.raise_error(F.lit("made up")).cast("long").alias("id")), F.lit(1), [1])
+    assert sorted(r.id for r in store.read().collect()) == list(range(8))
+    store.replace(1, spark.range(9, 10), bucket, [1, 2])
+    assert sorted(r.id for r in store.read().collect()) == [0, 3, 4, 7, 9]
+    assert sorted(r.id for r in store.read([1, 2], before=1).collect()) == [1, 2, 5, 6]
+
+
+@pytest.mark.parametrize("job", [runners.run_streaming_change_counts_by_hour, runners.run_streaming_contract_monitor,
+                                 runners.run_streaming_content_mix, runners.run_streaming_file_ingest])
+def test_a_second_run_goes_on_from_the_first(spark, job):
+    folder = data_dir("sf0.001")
+    assert _rows(job(spark, folder)) == _rows(job(spark, folder))
