@@ -19,6 +19,7 @@ import sys
 from reelhouse.plans import ingest, quality, runners, warehouse
 from reelhouse.plans.incremental import incremental_warehouse_refresh
 from reelhouse.session import build_session
+from reelhouse.sources.run_log import record_run
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -49,6 +50,7 @@ def main(argv: list[str] | None = None) -> int:
     else:
         out = quality.quality_report(runners.star_from_folder(spark, args.folder, materialize=True))
         failed = not out.where("n_failures > 0").isEmpty()
+    record_run(spark, args.command, not failed)
     out.show(100, truncate=False)
     return 1 if failed else 0
 

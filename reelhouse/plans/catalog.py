@@ -133,8 +133,7 @@ class CatalogStar:
     """Every relation of the warehouse, derived lazily from landed title rows.
 
     Attributes are plain DataFrames built on first use, so a job only plans
-    what it reads.  ``persist_staged`` keeps the staged titles in memory when a
-    job reads many relations, since all of them start from it.
+    what it reads.
     """
 
     def __init__(self, raw: DataFrame | None, staged: DataFrame | None = None):
@@ -142,6 +141,12 @@ class CatalogStar:
         if staged is not None:
             self.__dict__["stg_titles"] = staged
 
+    def with_stored_lists(self) -> CatalogStar:
+        """This star with the relations that all others start from stored in the checkpoint folder."""
+        for name in ("stg_titles", "title_genres", "title_directors", "title_countries"):
+            setattr(self, name, getattr(self, name).checkpoint())
+        return self
+
     @cached_property
     def stg_titles(self) -> DataFrame:
         return stage_titles(self.raw)

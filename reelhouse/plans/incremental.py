@@ -50,7 +50,7 @@ def store_full(spark: SparkSession, raw: DataFrame, database: str) -> None:
     publish_table(star.stg_titles, "stg_titles", database)
     stored = CatalogStar(None, staged=spark.table(f"{database}.stg_titles"))
     for name in STORED[2:]:
-        publish_table(getattr(stored, name), name, database)
+        setattr(stored, name, publish_table(getattr(stored, name), name, database))
 
 
 def refresh_with_changes(spark: SparkSession, feed: DataFrame, database: str) -> DataFrame:
@@ -99,14 +99,16 @@ def refresh_with_changes(spark: SparkSession, feed: DataFrame, database: str) ->
                                              _by_id(lists["backfill_countries"], recount, True)))
         .checkpoint())
 
-    publish_table(raw_new, "raw_titles", database)
+    # What a change affects is told from the old tables, so each is replaced after those that follow from
+    # it, and a refresh that stopped half-way can be repeated.
+    for name in reversed(LIST_TABLES):
+        publish_table(lists[name], name, database)
     publish_table(stg_new, "stg_titles", database)
-    for name, df in lists.items():
-        publish_table(df, name, database)
     publish_table(catalog.dim_title(t("stg_titles")), "dim_title", database)
     for value, lst in [("genre", "title_genres"), ("director", "title_directors"), ("country", "title_countries")]:
         publish_table(build_dimension(t(lst), value), f"dim_{value}", database)
         publish_table(build_bridge(t(lst), "show_id", value), f"bridge_title_{value}", database)
+    publish_table(raw_new, "raw_titles", database)
     return t("dim_title")
 
 

@@ -215,24 +215,6 @@ def _relationship_checks(star, tested: set) -> list[DataFrame]:
     return frames
 
 
-def _count_rows(violations: DataFrame, rel: str, col: str, check: str) -> DataFrame:
-    return violations.agg(F.count(F.lit(1)).alias("n_failures")).select(
-        F.lit(rel).alias("relation"), F.lit(col).alias("column"), F.lit(check).alias("check"),
-        F.col("n_failures").cast("bigint").alias("n_failures"))
-
-
 def failed_checks_per_relation(report: DataFrame) -> DataFrame:
     """Number of checks with failures per relation."""
     return report.groupBy("relation").agg(F.count_if(F.col("n_failures") > 0).alias("n_failed_checks"))
-
-
-def require_passing(report_rows) -> None:
-    """Raise when any collected report row has failures."""
-    failing = [r for r in report_rows if r["n_failures"]]
-    if failing:
-        names = ", ".join(f"{r['relation']}.{r['column']}:{r['check']}={r['n_failures']}" for r in failing)
-        raise DataQualityError(f"{len(failing)} data checks failed: {names}")
-
-
-class DataQualityError(RuntimeError):
-    """A declared data check found rows."""

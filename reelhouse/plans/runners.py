@@ -19,6 +19,7 @@ from reelhouse.session import run_folder, shared_dir, stream_folder
 from reelhouse.sources import catalog_files as csv_files
 from reelhouse.streaming import changes as streaming_changes
 from reelhouse.streaming import files as streaming_files
+from reelhouse.sources.run_log import record_report, record_run
 from reelhouse.sources.sinks import publish_table, replace_load_frame
 from reelhouse.sources.tables import read_landed
 
@@ -31,15 +32,10 @@ def title_rows(spark: SparkSession, folder: str) -> DataFrame:
 def star_from_folder(spark: SparkSession, folder: str, materialize: bool = False) -> CatalogStar:
     """The star over the landed titles of ``folder``.
 
-    ``materialize`` checkpoints the staged titles to the shared checkpoint
-    folder first; jobs that read many relations then start from the staged
-    rows instead of re-running the de-duplication in every branch.
+    ``materialize`` stores the staged titles and their lists first, for jobs that read many relations.
     """
-    raw = title_rows(spark, folder)
-    if materialize:
-        from reelhouse.plans.catalog import stage_titles
-        return CatalogStar(raw, staged=stage_titles(raw).checkpoint())
-    return CatalogStar(raw)
+    star = CatalogStar(title_rows(spark, folder))
+    return star.with_stored_lists() if materialize else star
 
 
 def _stored(df: DataFrame, name: str, *order) -> DataFrame:
@@ -274,7 +270,7 @@ def run_check_bridge_pairs_unique(spark, folder):
 
 def run_quality_report(spark, folder):
     """Failure counts of all 37 declared warehouse checks."""
-    return quality.quality_report(star_from_folder(spark, folder, materialize=True))
+    return record_report(quality.quality_report(star_from_folder(spark, folder, materialize=True)), "quality_report", "n_failures")
 
 
 # ---- ingestion contract ---------------------------------------------------
@@ -309,7 +305,7 @@ def run_contract_range(spark, folder):
 
 def run_contract_report(spark, folder):
     """Failure counts of every title contract rule; any failure rejects the input."""
-    return contract_ops.failure_report(title_rows(spark, folder), TITLE_CONTRACT)
+    return record_report(contract_ops.failure_report(title_rows(spark, folder), TITLE_CONTRACT), "contract_report", "n_failures")
 
 
 def run_replace_load(spark, folder):
@@ -380,12 +376,12 @@ def run_ingest_catalog_files(spark, folder):
 
 def run_refresh_catalog(spark, folder):
     """Daily refresh: newest acceptable delivery, full rebuild, all checks."""
-    return warehouse.refresh_catalog(spark, catalog_files(spark, folder))
+    return record_report(warehouse.refresh_catalog(spark, catalog_files(spark, folder)), "refresh_catalog", "n_failed_checks")
 
 
 def run_build_warehouse(spark, folder):
     """Build and store every relation and analysis from the landed rows, then run all checks."""
-    return warehouse.build_warehouse(spark, title_rows(spark, folder))
+    return record_report(warehouse.build_warehouse(spark, title_rows(spark, folder)), "build_warehouse", "n_failed_checks")
 
 
 def run_build_warehouse_gated(spark, folder):
@@ -476,8 +472,9 @@ def run_streaming_file_ingest(spark, folder):
 
 def run_genre_tagging_model(spark, folder):
     """Genre suggestions for held-out titles from a model trained on synopses."""
-    predictions, _accuracy = models.genre_tagging(
+    predictions, accuracy = models.genre_tagging(
         star_from_folder(spark, folder), f"{run_folder(spark, 'models')}/genre_tagging")
+    record_run(spark, "genre_tagging_model", accuracy >= models.LEAST_GENRE_ACCURACY, accuracy)
     return predictions
 
 

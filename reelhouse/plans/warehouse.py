@@ -11,6 +11,8 @@ than from a long lineage.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,6 +50,11 @@ class StoredStar:
     def __init__(self, spark: SparkSession, database: str, raw: DataFrame | None = None):
         self._spark, self._database, self._raw = spark, database, raw
 
+    @cached_property
+    def staged_star(self) -> CatalogStar:
+        """The star derived from the stored titles, each of their lists computed once."""
+        return CatalogStar(None, staged=self.relation("stg_titles")).with_stored_lists()
+
     def relation(self, name: str) -> DataFrame:
         if name == "raw_titles" and self._raw is not None:
             return self._raw
@@ -75,7 +82,7 @@ def _build(name: str, raw: DataFrame, stored: StoredStar) -> DataFrame:
     if name == "stg_titles":
         return CatalogStar(raw).stg_titles
     if name in STAR_RELATIONS:
-        return getattr(CatalogStar(None, staged=stored.relation("stg_titles")), name)
+        return getattr(stored.staged_star, name)
     return analyses.ANALYSES[name](stored)
 
 
