@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.operators.components import connected_components
@@ -121,19 +121,19 @@ def link_documents(documents: DataFrame, hundredths: int = 75) -> DataFrame:
                .agg(F.min("doc_id").alias("id")))
     classes = cut_lineage(classes)
 
-    reserve = F.col("signed").bitwiseAND(0xFF)
-    shared = cut_lineage(_shared_keys(_class_keys(documents, hundredths / 100)))
+    shared = _shared_keys(_class_keys(documents, hundredths / 100)).select(
+        "key", F.col("signed").bitwiseAND(~0xFF).alias("stem"), F.col("signed").bitwiseAND(0xFF).alias("reserve"))
+    # A class has no more keys than its text has words.
+    of_class = Window.partitionBy("stem")
     # Most texts that only have a passage in common share fewer keys than any similar pair.
-    enough = shared.groupBy("signed").agg(F.count("*").alias("keys")).where(F.col("keys") > reserve).select("signed")
-    shared = cut_lineage(shared.join(enough, "signed"))
+    shared = cut_lineage(shared.withColumn("keys", F.count("*").over(of_class)).where("keys > reserve").drop("keys"))
     widths = shared.groupBy("key").agg(F.count("*").alias("width")).where("width > 1")
-    members = shared.join(widths, "key")
-    wide = (members.groupBy("signed").agg(F.count_if(F.col("width") > WIDE_KEY).alias("wide"), F.sum("width").alias("weight"),
-                                          F.count("*").alias("keys")).where(F.col("keys") > reserve))
     numbered = classes.select(F.col("class").bitwiseAND(~0xFF).alias("stem"), "id")
-    members = cut_lineage(members.join(wide, "signed").where((F.col("width") <= WIDE_KEY) | (F.col("wide") > reserve))
-                          .withColumn("stem", F.col("signed").bitwiseAND(~0xFF)).join(numbered, "stem")
-                          .select("key", "id", "weight"))
+    members = cut_lineage(shared.join(widths, "key")
+                          .withColumns({"wide": F.count_if(F.col("width") > WIDE_KEY).over(of_class),
+                                        "weight": F.sum("width").over(of_class), "keys": F.count("*").over(of_class)})
+                          .where(f"keys > reserve and (width <= {WIDE_KEY} or wide > reserve)")
+                          .join(numbered, "stem").select("key", "id", "weight"))
 
     # The heaviest class of a key is its pivot, and the heaviest pivot that this one meets leads the key's family. Edited
     # copies of one text thus form one family. Classes that share a key always share a family.
