@@ -2,12 +2,21 @@
 
 from __future__ import annotations
 
+import gc
+
 from pyspark.sql import DataFrame
 
 from reelhouse.session import shared_dir
 
 
 def cut_lineage(table: DataFrame) -> DataFrame:
-    """Write the rows to the checkpoint folder and go on from there, so that a lost executor costs no recomputation."""
+    """Write the rows to the checkpoint folder and go on from there, so that a lost executor costs no recomputation.
+
+    Spark deletes shuffle files once the driver's garbage collection finds that no plan needs them, which
+    is rare on a quiet driver. Collecting here frees the executors' disks after each step.
+    """
     shared_dir(table.sparkSession)
-    return table.checkpoint()
+    stored = table.checkpoint()
+    gc.collect()
+    table.sparkSession.sparkContext._jvm.System.gc()
+    return stored
