@@ -1,7 +1,7 @@
 """Landed catalogue CSV files: landing bodies as files and parsing them into records.
 
 Parsing follows the usual CSV rules: the first record is the header, a
-leading byte-order mark is dropped, records end at LF, CRLF or CR outside
+leading byte-order mark is dropped, records end at LF or CRLF outside
 quotes, fields split at commas, and a field in double quotes may hold commas,
 line breaks and doubled quotes.  An empty field or a missing-value token,
 quoted or not, is null.
