@@ -2,8 +2,9 @@
 
 Every tree halves the space again and again along random directions. Vectors near a cut go
 to both sides, so near pairs rarely part, and several trees make a miss rarer still. Vectors
-are compared only within leaves. A pair that meets in several leaves counts in the first of
-them, so leaves give sums and local components, never lists of pairs.
+are compared only within leaves, and large leaves block against block in separate tasks. A pair
+that meets in several leaves counts in the first of them, so each comparison gives sums and local
+components, never lists of pairs.
 """
 
 from __future__ import annotations
@@ -21,6 +22,12 @@ from reelhouse.operators.components import connected_components
 from reelhouse.llm.storage import cut_lineage
 
 
+# Rows of a leaf that one task compares with as many others.
+BLOCK_ROWS = 2000
+# Sampled vectors for each leaf, from which the cuts are fitted.
+LEAF_SAMPLE = 8
+
+
 @dataclass
 class Tree:
     """Inner node i has a direction and a cut and leads to 2i+1 (at or below the cut) and 2i+2; leaves follow."""
@@ -30,8 +37,12 @@ class Tree:
     depth: int
 
 
-def grow_forest(sample: np.ndarray, trees: int, depth: int, seed: int) -> list[Tree]:
-    """Trees whose cuts are the medians of the sample's projections."""
+def grow_forest(sample: np.ndarray, trees: int, depth: int, overlap: float, seed: int) -> list[Tree]:
+    """Trees whose cuts are the medians of the sample's projections.
+
+    A cut through a dense cluster would send most vectors both ways and part nothing. Such a node has an
+    infinite cut instead, which all vectors are below.
+    """
     rng, forest = np.random.default_rng(seed), []
     for _ in range(trees):
         nodes = 2 ** depth - 1
@@ -42,6 +53,8 @@ def grow_forest(sample: np.ndarray, trees: int, depth: int, seed: int) -> list[T
             rows = groups.pop(node)
             along = sample[rows] @ directions[node]
             cuts[node] = np.median(along) if len(rows) else 0.0
+            if 2 * np.count_nonzero(np.abs(along - cuts[node]) <= overlap) > len(rows):
+                cuts[node] = np.inf
             groups[2 * node + 1], groups[2 * node + 2] = rows[along <= cuts[node]], rows[along > cuts[node]]
         forest.append(Tree(directions, cuts, depth))
     return forest
@@ -64,29 +77,31 @@ def leaves_of(vectors: np.ndarray, forest: list[Tree], overlap: float) -> list[n
     return np.split(leaves[order], np.cumsum(np.bincount(rows, minlength=len(vectors)))[:-1])
 
 
-def link_leaf(ids: np.ndarray, copies: np.ndarray, vectors: np.ndarray, leaves: list[np.ndarray], leaf: int,
-              threshold: float, block: int = 1024) -> tuple[np.ndarray, np.ndarray]:
-    """For each vector of a leaf its links counted here, and the smallest id that these links reach."""
-    links, blocks = np.zeros(len(ids), dtype=np.int64), []
+def link_blocks(ids: np.ndarray, copies: np.ndarray, vectors: np.ndarray, leaves: list[np.ndarray], leaf: int,
+                left: np.ndarray, right: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """For each vector its links counted here, and the smallest id that these links reach.
+
+    The rows ``left`` of a leaf are compared with the rows ``right``, which are either the same or all others.
+    """
+    links = np.zeros(len(ids), dtype=np.int64)
     earlier = np.unique(np.concatenate([x[x < leaf] for x in leaves]))
     met = np.zeros((len(ids), len(earlier)), dtype=np.float32)
     for i, own in enumerate(leaves):
         met[i, np.searchsorted(earlier, own[own < leaf])] = 1
-    for start in range(0, len(ids), block):
-        rows = slice(start, start + block)
-        for at in range(0, len(ids), block):
-            others = slice(at, at + block)
-            near = (vectors[rows] @ vectors[others].T >= threshold) & (met[rows] @ met[others].T == 0)
-            if start == at:
-                np.fill_diagonal(near, False)
-            links[rows] += near @ copies[others]
-            i, j = np.nonzero(near)
-            blocks.append((i + start, j + at))
-    left, right = (np.concatenate(x) for x in zip(*blocks))
+    near = (vectors[left] @ vectors[right].T >= threshold) & (met[left] @ met[right].T == 0)
+    within = np.array_equal(left, right)
+    if within:
+        np.fill_diagonal(near, False)
+    links[left] += near @ copies[right]
+    if not within:
+        links[right] += near.T @ copies[left]
+    one, other = np.nonzero(near)
+    one, other = left[one], right[other]
     reached = ids.copy()
     while True:
         lower = reached.copy()
-        np.minimum.at(lower, left, reached[right])
+        np.minimum.at(lower, one, reached[other])
+        np.minimum.at(lower, other, reached[one])
         if (lower == reached).all():
             return links, reached
         reached = lower
@@ -98,8 +113,8 @@ def link_embeddings(table: DataFrame, threshold: float = 0.95, trees: int = 5, l
 
     Vectors with a cosine of ``threshold`` or more are linked. Null, empty, zero and non-finite
     vectors and vectors of another length than most link with nothing. Exact copies go
-    through the forest once. The cuts are fitted on up to ``sample_rows`` distinct vectors; all rows are
-    indexed. Repeated ids count as separate vectors.
+    through the forest once. The cuts are fitted on ``sample_rows`` distinct vectors, more if the table needs
+    more leaves than these can part; all rows are indexed. Repeated ids count as separate vectors.
     """
     @pandas_udf("array<double>")
     def unit(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -134,22 +149,40 @@ def _link_distinct(distinct: DataFrame, total: int, threshold: float, trees: int
                    sample_rows: int, seed: int) -> DataFrame:
     """Links and component of every distinct vector, by ``copy``."""
     spark = distinct.sparkSession
-    part = distinct if total <= sample_rows else distinct.sample(min(1.0, sample_rows / total), seed)
-    sample = np.array([r[0] for r in part.select("vector").limit(sample_rows).collect()]).reshape(-1, len(distinct.first()["vector"]))
     depth = max(0, int(np.ceil(np.log2(max(1, total) / leaf_rows))))
-    shared = spark.sparkContext.broadcast(grow_forest(sample, trees, min(depth, int(np.log2(len(sample) / 8 + 1))), seed))
+    sample_rows = max(sample_rows, LEAF_SAMPLE * 2 ** depth)
+    part = distinct if total <= sample_rows else distinct.sample(min(1.0, sample_rows / total), seed)
+
+    @pandas_udf("binary")
+    def packed(vectors: pd.Series) -> pd.Series:
+        return vectors.map(lambda v: v.astype(np.float32).tobytes())
+
+    sample = np.stack([np.frombuffer(r[0], dtype=np.float32) for r in part.select(packed("vector")).limit(sample_rows).collect()])
+    depth = min(depth, int(np.log2(len(sample) / LEAF_SAMPLE + 1)))
+    shared = spark.sparkContext.broadcast(grow_forest(sample, trees, depth, overlap, seed))
 
     @pandas_udf("array<long>")
     def leaves(vectors: pd.Series) -> pd.Series:
         return pd.Series(leaves_of(np.stack(vectors.to_numpy()), shared.value, overlap), dtype=object)
 
     def compare(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        links, smallest = link_leaf(group["id"].to_numpy(), group["copies"].to_numpy(), np.stack(group["vector"]),
-                                    group["leaves"].tolist(), key[0], threshold)
+        leaf, first, second = key
+        left, right = (np.flatnonzero(group["block"] == block) for block in (first, second))
+        if not len(left) or not len(right):
+            return pd.DataFrame({"a": [], "b": [], "links": []}, dtype="int64")
+        links, smallest = link_blocks(group["id"].to_numpy(), group["copies"].to_numpy(), np.stack(group["vector"]),
+                                      group["leaves"].tolist(), leaf, left, right, threshold)
         return pd.DataFrame({"a": group["id"], "b": smallest, "links": links})
 
     indexed = cut_lineage(distinct.withColumn("leaves", leaves("vector")))
-    pairs = cut_lineage(indexed.withColumn("leaf", F.explode("leaves")).groupBy("leaf")
+    sizes = (indexed.select(F.explode("leaves").alias("leaf")).groupBy("leaf")
+             .agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks")))
+    placed = (indexed.withColumn("leaf", F.explode("leaves")).join(F.broadcast(sizes), "leaf")
+              .withColumn("block", F.pmod(F.xxhash64("copy"), "blocks"))
+              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+              .select("leaf", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"),
+                      "block", "id", "copies", "vector", "leaves"))
+    pairs = cut_lineage(placed.groupBy("leaf", "first", "second")
                         .applyInPandas(compare, "a long, b long, links long").where("links > 0"))
     linked = pairs.groupBy(F.col("a").alias("id")).agg(F.sum("links").alias("links"))
     components = connected_components(pairs.select("a", "b")).withColumnRenamed("node", "id")

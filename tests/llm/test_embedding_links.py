@@ -4,7 +4,8 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from reelhouse.operators.components import connected_components
-from reelhouse.llm.embedding_links import link_embeddings
+from reelhouse.llm import embedding_links
+from reelhouse.llm.embedding_links import grow_forest, leaves_of, link_embeddings
 
 
 def test_links_equal_all_pairs(spark):
@@ -33,6 +34,31 @@ def test_links_equal_all_pairs(spark):
     assert all((found[i].n_links, found[i].component_id, found[i].kept) == (0, i, True) for i in range(940, 945))
 
 
+def test_dense_cluster_is_compared_in_blocks(spark, monkeypatch):
+    """Close but unequal vectors all link with each other, and no task holds more than two blocks of them."""
+    monkeypatch.setattr(embedding_links, "BLOCK_ROWS", 100)
+    whole = embedding_links.link_blocks
+
+    def bounded(ids, *rest):
+        assert len(ids) < 300
+        return whole(ids, *rest)
+
+    monkeypatch.setattr(embedding_links, "link_blocks", bounded)
+    rng = np.random.default_rng(4)
+    cluster = rng.standard_normal(16) + 0.001 * rng.standard_normal((900, 16))
+    others = rng.standard_normal((100, 16)) * np.array([-1.0] + [1.0] * 15)
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate([*cluster, *others])], "vec_id long, embedding array<double>")
+    found = {r.vec_id: (r.n_links, r.component_id) for r in link_embeddings(rows, leaf_rows=60).collect()}
+    assert all(found[i] == (899, 0) for i in range(900))
+
+
+def test_cuts_leave_a_dense_cluster_in_one_leaf_of_each_tree():
+    rng = np.random.default_rng(5)
+    cluster = rng.standard_normal(16) / 4 + 0.0001 * rng.standard_normal((500, 16))
+    leaves = leaves_of(cluster, grow_forest(cluster, 3, 5, 0.03, 1), 0.03)
+    assert {len(own) for own in leaves} == {3}
+
+
 def test_empty_table(spark):
     assert link_embeddings(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
 
