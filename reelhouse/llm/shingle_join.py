@@ -2,7 +2,7 @@
 
 Equal sets are one class. Classes whose signatures share a key are candidates (see
 ``shingle_sets``). Within a key, classes are compared with one pivot, and only those that differ
-from it with each other, in blocks. Pairs are never listed, and links join into components.
+from it with the others, block against block. Pairs are never listed, and links join into components.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.operators.components import connected_components
-from reelhouse.llm.shingle_sets import WordHashes, jaccard_links, shingle_set, signatures
+from reelhouse.llm.shingle_sets import SetIndex, WordHashes, jaccard_links, shingle_set, signatures
 from reelhouse.llm.storage import cut_lineage
 
 # A key of more classes than this is wide. Classes with no more wide keys than their reserve do without them.
@@ -90,23 +90,51 @@ def _shared_keys(keys: DataFrame) -> DataFrame:
     return keys.repartition("key").sortWithinPartitions("key", "signed").mapInPandas(shared, keys.schema)
 
 
-def _compare(families: DataFrame, sets: DataFrame, hundredths: int) -> DataFrame:
-    """Links between the queries and the members of each family block.
+def _compare(groups: DataFrame, sets: DataFrame, hundredths: int) -> DataFrame:
+    """Links between the queries and the members of each group, without those that others of the group imply.
 
-    ``families`` has ``family``, ``block``, ``id`` and ``query``; ``sets`` has ``id`` and ``hashes``.
+    ``groups`` has ``family``, ``group``, ``id``, ``query`` and ``member``; ``sets`` has ``id`` and ``hashes``.
     """
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        members, queries = group[~group["query"]], group[group["query"]]
-        found = [pd.DataFrame({"a": pd.Series(dtype="int64"), "b": pd.Series(dtype="int64")})]
-        if len(members):
-            sets_of_members = [np.frombuffer(h, dtype=np.uint64) for h in members["hashes"]]
-            ids = members["id"].to_numpy()
-            for own, hashes in zip(queries["id"], queries["hashes"]):
-                linked = ids[jaccard_links(np.frombuffer(hashes, dtype=np.uint64), sets_of_members, hundredths)]
-                found.append(pd.DataFrame({"a": linked, "b": own}))
-        return pd.concat(found)
-
-    return families.join(sets, "id").groupBy("family", "block").applyInPandas(compare, "a long, b long").where("a != b")
+        found = [np.zeros((0, 2), dtype=np.int64)]
+        is_member, ids = group["member"].to_numpy(), group["id"].to_numpy()
+        queries, members = np.flatnonzero(group["query"]), np.flatnonzero(is_member)
+        if len(queries) and len(members):
+            hashes = [np.frombuffer(h, dtype=np.uint64) for h in group["hashes"]]
+            sets_of_members = [hashes[m] for m in members]
+            linked_to = (SetIndex(sets_of_members).links if len(queries) > 1 else
+                         lambda query, limit: jaccard_links(query, sets_of_members, limit))
+            joined = np.arange(len(ids))  # rows with the same number are linked already
+            for query in queries:
+                linked = members[linked_to(hashes[query], hundredths)]
+                linked = linked[joined[linked] != joined[query]]
+                if len(linked):
+                    numbers, first = np.unique(joined[linked], return_index=True)
+                    found.append(np.stack([ids[linked[first]], np.full(len(first), ids[query])], axis=1))
+                    joined[np.isin(joined, numbers)] = joined[query]
+        return pd.DataFrame(np.concatenate(found), columns=["a", "b"])
+
+    return groups.join(sets, "id").groupBy("family", "group").applyInPandas(compare, "a long, b long").where("a != b")
+
+
+def _block_pairs(families: DataFrame) -> DataFrame:
+    """Groups for ``_compare`` in which every class marked ``unlike`` meets all classes of its family once.
+
+    ``families`` has ``family``, ``id`` and ``unlike``. Small families are one group. In larger ones the unlike classes
+    fill the first blocks and the others the following ones, and a group is a pair of blocks, the first of unlike classes.
+    """
+    blocks = families.groupBy("family").agg(F.count("*").alias("n"), F.count_if("unlike").alias("n_unlike")).where("n_unlike > 0").select(
+        "family", F.ceil(F.col("n_unlike") / BLOCK_CLASSES).alias("queried"),
+        F.when(F.col("n") > BLOCK_CLASSES, F.ceil((F.col("n") - F.col("n_unlike")) / BLOCK_CLASSES)).otherwise(0).alias("others"))
+    number = F.xxhash64("id")
+    block = (F.when(F.col("unlike") | (F.col("others") == 0), F.pmod(number, "queried"))
+             .otherwise(F.col("queried") + F.pmod(number, F.greatest("others", F.lit(1)))))
+    partners = F.when(F.col("unlike"), F.col("queried") + F.col("others")).otherwise(F.col("queried"))
+    first, second = F.least("block", "partner"), F.greatest("block", "partner")
+    return (families.join(blocks, "family").withColumn("block", block)
+            .withColumn("partner", F.explode(F.sequence(F.lit(0).cast("long"), partners - 1)))
+            .select("family", (first * (F.col("queried") + F.col("others")) + second).alias("group"), "id",
+                    (F.col("unlike") & (F.col("block") == first)).alias("query"), (F.col("block") == second).alias("member")))
 
 
 def link_documents(documents: DataFrame, hundredths: int = 75) -> DataFrame:
@@ -146,19 +174,18 @@ def link_documents(documents: DataFrame, hundredths: int = 75) -> DataFrame:
     sets = cut_lineage(_sets_of(documents, needed.join(classes, "id")))
 
     sizes = families.groupBy("family").agg(F.ceil(F.count("*") / BLOCK_CLASSES).alias("blocks"))
-    placed = cut_lineage(families.join(sizes, "family").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks"))))
-    of_members = placed.select("family", "block", "id", F.lit(False).alias("query"))
-    every_block = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block")
-    of_pivots = sizes.select("family", every_block, F.col("family").alias("id"), F.lit(True).alias("query"))
+    of_members = families.join(sizes, "family").select(
+        "family", F.pmod(F.xxhash64("id"), F.col("blocks")).alias("group"), "id", F.lit(False).alias("query"), F.lit(True).alias("member"))
+    every_block = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("group")
+    of_pivots = sizes.select("family", every_block, F.col("family").alias("id"), F.lit(True).alias("query"), F.lit(False).alias("member"))
     links = cut_lineage(_compare(of_members.union(of_pivots), sets, hundredths))
 
     # Classes unlike their pivot may still be like other members of its family.
     crowded = families.groupBy("family").agg(F.count("*").alias("n")).where("n > 1").select("family")
-    unlike = (placed.join(crowded, "family", "left_semi")
-              .join(links.select(F.col("a").alias("id"), F.col("b").alias("family")), ["family", "id"], "left_anti"))
-    rest = (of_members.join(unlike.select("family").distinct(), "family", "left_semi")
-            .union(unlike.select("family", every_block, "id", F.lit(True).alias("query"))))
-    components = connected_components(links.union(_compare(rest, sets, hundredths)))
+    like = links.select(F.col("a").alias("id"), F.col("b").alias("family"), F.lit(True).alias("like"))
+    marked = cut_lineage(families.join(crowded, "family", "left_semi").join(like, ["family", "id"], "left")
+                         .select("family", "id", F.col("like").isNull().alias("unlike")))
+    components = connected_components(links.union(_compare(_block_pairs(marked), sets, hundredths)))
 
     reached = classes.join(components.withColumnRenamed("node", "id"), "id", "left").select(
         "class", F.coalesce("component_id", "id").alias("component_id"))

@@ -114,3 +114,21 @@ def jaccard_links(query: np.ndarray, members: list[np.ndarray], hundredths: int)
     at = np.minimum(np.searchsorted(query, flat), len(query) - 1)
     shared = np.add.reduceat((query[at] == flat).astype(np.int64), np.cumsum(lengths) - lengths)
     return 100 * shared >= hundredths * (len(query) + lengths - shared)
+
+
+class SetIndex:
+    """Sets by their elements, for many queries: each looks up its own elements instead of passing over all sets."""
+
+    def __init__(self, members: list[np.ndarray]) -> None:
+        self._lengths = np.array([len(m) for m in members])
+        flat = np.concatenate(members)
+        order = np.argsort(flat, kind="stable")
+        self._elements, self._owners = flat[order], np.repeat(np.arange(len(members)), self._lengths)[order]
+
+    def links(self, query: np.ndarray, hundredths: int) -> np.ndarray:
+        """The same as ``jaccard_links`` with these sets."""
+        starts = np.searchsorted(self._elements, query)
+        counts = np.searchsorted(self._elements, query, side="right") - starts
+        places = np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        shared = np.bincount(self._owners[places], minlength=len(self._lengths))
+        return 100 * shared >= hundredths * (len(query) + self._lengths - shared)

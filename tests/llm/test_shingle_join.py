@@ -7,7 +7,7 @@ import pytest
 
 from reelhouse.llm import shingle_join
 from reelhouse.llm.shingle_join import link_documents
-from reelhouse.llm.shingle_sets import WordHashes, jaccard_links, shingle_set, signatures
+from reelhouse.llm.shingle_sets import SetIndex, WordHashes, jaccard_links, shingle_set, signatures
 
 
 def expected_components(texts: dict[int, str | None]) -> dict[int, tuple[int, int]]:
@@ -61,6 +61,27 @@ def test_components_equal_all_pairs(spark, monkeypatch, wide, block):
     assert found == expected_components(texts)
 
 
+def test_large_family_of_unlike_classes_meets_in_bounded_groups(spark, monkeypatch):
+    monkeypatch.setattr(shingle_join, "BLOCK_CLASSES", 50)
+    marked = spark.createDataFrame([(1, i, i % 4 > 0) for i in range(800)] + [(2, i, i == 0) for i in range(9)] + [(3, 1, False)],
+                                   "family long, id long, unlike boolean")
+    groups, met = {}, set()
+    for row in shingle_join._block_pairs(marked).collect():
+        groups.setdefault((row.family, row.group), []).append(row)
+    for (family, _), rows in groups.items():
+        assert len(rows) < 4 * 50
+        met |= {(family, *sorted((q.id, m.id))) for q in rows if q.query for m in rows if m.member}
+    assert {(1, a, b) for a in range(800) for b in range(a, 800) if a % 4 or b % 4} - met == set()
+    assert {(2, 0, b) for b in range(9)} <= met and not any(family == 3 for family, _ in groups)
+
+
+def test_index_finds_the_same_links():
+    rng = np.random.default_rng(3)
+    sets = [np.unique(rng.integers(0, 40, rng.integers(1, 60), dtype=np.uint64)) for _ in range(80)]
+    index = SetIndex(sets)
+    assert all((index.links(s, 75) == jaccard_links(s, sets, 75)).all() for s in sets)
+
+
 def test_similar_sets_share_more_keys_than_the_reserve():
     rng = np.random.default_rng(7)
     for _ in range(6000):
