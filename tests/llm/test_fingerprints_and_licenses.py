@@ -2,11 +2,12 @@
 
 import hashlib
 import random
+import textwrap
 
 import pytest
 
 from reelhouse.llm.lexicon_fingerprints import Lexicon, edited, fingerprint_documents, likeness
-from reelhouse.llm.license_scan import LicenseMatcher, scan_licenses
+from reelhouse.llm.license_scan import TEXTS, LicenseMatcher, scan_licenses
 
 
 def test_fingerprints_follow_edits_but_not_neighbours(spark):
@@ -51,6 +52,9 @@ def test_likeness_bounds():
     ("Licensed under CC BY-NC-SA 4.0.", ("CC-BY-NC-SA", "4.0")),
     ("Her driving license expired in the general store.", None),
     ("A license to thrill", None),
+    ("Released by Acme under the MIT License.", ("MIT", None)),
+    ("This file is available under GPLv3.", ("GPL", "3")),
+    ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", ("CC-BY-SA", "4.0")),
 ])
 def test_licence_of_a_sentence(sentence, expected):
     found = LicenseMatcher().match(sentence)
@@ -63,3 +67,16 @@ def test_scan(spark):
     found = sorted((r.doc_id, r.license, r.statement) for r in scan_licenses(rows).collect())
     assert found == [(1, "MIT", "Released under the MIT License.")] + [(3, "CC-BY-NC", "Licensed under CC BY-NC 4.0.")] * 2
     assert scan_licenses(rows.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("name, version", [("AGPL", "3"), ("Apache-2.0", "2.0"), ("BSD", None), ("CC0", None), ("GPL", "3"),
+                                           ("ISC", None), ("LGPL", "3"), ("MIT", None), ("MPL-2.0", "2.0")])
+def test_wrapped_licence_text_is_one_statement(name, version):
+    matcher, text = LicenseMatcher(), textwrap.fill(TEXTS[name], 72)
+    found = [(s, m[0], m[2]) for s in matcher.statements(f"Copyright 2020 Acme\n\n{text}\n\nint main() {{}}") for m in matcher.matches(s)]
+    assert found == [(text, name, version)]
+
+
+def test_statement_of_two_licences():
+    found = LicenseMatcher().matches("You may use it under the MIT license or the Apache License 2.0.")
+    assert [(name, version) for name, _, version in found] == [("MIT", None), ("Apache-2.0", "2.0")]
