@@ -1,9 +1,9 @@
-"""Main text of web pages by wrappers inferred for each host.
+"""Main text of web pages by wrappers inferred for each template of a host.
 
 A page is a stream of tags and texts. Repeats in it fold into repeated groups, and the streams of a
-host are aligned one after another: tags that some pages lack become optional groups, and texts that
+template are aligned one after another: tags that some pages lack become optional groups, and texts that
 differ become slots. The result is a regular expression without unions, the wrapper. Its text
-slots tell which places of the host's pages hold the article.
+slots tell which places of these pages hold the article.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 import html
 import json
 import re
+from collections import Counter
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 
@@ -88,7 +89,11 @@ def fold_repeats(items: list) -> list:
 
 def page_pattern(page: str | None) -> list:
     """The page as a wrapper of its own: texts as ``["#", place, text]`` and repeated groups as ``["+", items]``."""
-    blocks = list(page_blocks(page))
+    return blocks_pattern(list(page_blocks(page)))
+
+
+def blocks_pattern(blocks: list[tuple[str, str]]) -> list:
+    """``page_pattern`` of a page that is cut into blocks already."""
     places = [place for place, _ in blocks]
     several = {p for p, q in zip(places, places[1:]) if p == q}
     return fold_repeats([["#", place, None if place in several else text] for place, text in blocks])
@@ -127,22 +132,48 @@ def slots(wrapper: list) -> Iterator[tuple[str, bool]]:
             yield from slots(item[1])
 
 
-def _is_aside(place: str) -> bool:
-    steps = [step.split(".") for step in place.split("/")]
-    return any(name in ASIDE or not ASIDE_WORDS.isdisjoint(words) for name, *words in steps)
+def _is_aside(place: str, holders: set[str]) -> bool:
+    """Whether a container of the place is marked as an aside. Class words of the body and of ``holders`` do not count."""
+    steps = place.split("/")
+    for depth, step in enumerate(steps, 1):
+        name, *words = step.split(".")
+        if name in ASIDE or (name != "body" and not ASIDE_WORDS.isdisjoint(words) and "/".join(steps[:depth]) not in holders):
+            return True
+    return False
+
+
+def _in_header(place: str) -> bool:
+    return re.search(r"(^|/)header\b", place) is not None
+
+
+def page_template(blocks: list[tuple[str, str]], known_host: bool) -> str:
+    """Pages of a host with the same template are aligned with each other.
+
+    Pages with an ``article`` or ``main`` element that holds text are told from those without. Pages of unknown hosts
+    have the same template only if their outer containers are the same.
+    """
+    places = {place for place, _ in blocks}
+    kind = next((e for e in ("article", "main") if any(re.search(rf"(^|/){e}\b", p) and not _is_aside(p, set()) for p in places)), "")
+    return kind if known_host else " ".join([kind, *sorted({"/".join(p.split("/")[:2]) for p in places})])
 
 
 def article_places(wrapper: list, pages: int) -> set[str]:
     """The places that hold the article.
 
     These are the texts inside ``article`` or ``main`` elements if there are any. Otherwise they are all outside page headers
-    that vary from page to page; with a single page nothing is known to vary, and all of them count.
+    that vary from page to page; with a single page nothing is known to vary, and all of them count. If all texts are in
+    marked containers, those around most of the page are its layout, such as a ``div`` of class ``with-sidebar``.
     """
-    found = [(place, varies) for place, varies in slots(wrapper) if not _is_aside(place)]
+    every = list(slots(wrapper))
+    found = [(place, varies) for place, varies in every if not _is_aside(place, set())]
+    if all(_in_header(place) for place, _ in found):
+        held = Counter("/".join(p.split("/")[:depth]) for p, _ in every for depth in range(1, p.count("/") + 2))
+        holders = {container for container, texts in held.items() if 2 * texts > len(every)}
+        found = [(place, varies) for place, varies in every if not _is_aside(place, holders)]
     for element in ("article", "main"):
         if inside := {p for p, _ in found if re.search(rf"(^|/){element}\b", p)}:
             return inside
-    found = [(p, varies) for p, varies in found if not re.search(r"(^|/)header\b", p)]
+    found = [(p, varies) for p, varies in found if not _in_header(p)]
     return {p for p, varies in found if varies or pages == 1} or {p for p, _ in found}
 
 
@@ -155,27 +186,28 @@ def _merge(rows: Iterator[tuple[str, int, str]]) -> tuple[list, int]:
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """``host`` and ``places``, a JSON list, from all pages; every task sends one wrapper for each of its hosts."""
+    """``host``, ``template`` and ``places``, a JSON list, from all pages; every task sends one wrapper for each template."""
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        wrappers: dict[str, list] = {}
-        counts: dict[str, int] = {}
+        wrappers: dict[tuple[str, str], list] = {}
+        counts: dict[tuple[str, str], int] = {}
         for batch in batches:
             for host, page in zip(batch["host"], batch["html"]):
-                own = page_pattern(page)
-                known = wrappers.get(host)
-                wrappers[host] = own if known is None else known if known == own else align(known, own)
-                counts[host] = counts.get(host, 0) + 1
+                blocks = list(page_blocks(page))
+                own, key = blocks_pattern(blocks), (host, page_template(blocks, bool(host)))
+                known = wrappers.get(key)
+                wrappers[key] = own if known is None else known if known == own else align(known, own)
+                counts[key] = counts.get(key, 0) + 1
         if wrappers:
-            yield pd.DataFrame({"host": list(wrappers), "wrapper": [json.dumps(w) for w in wrappers.values()],
+            yield pd.DataFrame({"host": [h for h, _ in wrappers], "template": [t for _, t in wrappers], "wrapper": [json.dumps(w) for w in wrappers.values()],
                                 "pages": list(counts.values())})
 
     def whole(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("wrapper")
         wrapper, count = _merge(zip(group["wrapper"], group["pages"], group["host"]))
-        return pd.DataFrame({"host": [key[0]], "places": [json.dumps(sorted(article_places(wrapper, count)))]})
+        return pd.DataFrame({"host": [key[0]], "template": [key[1]], "places": [json.dumps(sorted(article_places(wrapper, count)))]})
 
-    return (pages.select("host", "html").mapInPandas(partial, "host string, wrapper string, pages long")
-            .groupBy("host").applyInPandas(whole, "host string, places string"))
+    return (pages.select("host", "html").mapInPandas(partial, "host string, template string, wrapper string, pages long")
+            .groupBy("host", "template").applyInPandas(whole, "host string, template string, places string"))
 
 
 def extract_articles(pages: DataFrame, broadcast_hosts: int = 10_000) -> DataFrame:
@@ -183,22 +215,33 @@ def extract_articles(pages: DataFrame, broadcast_hosts: int = 10_000) -> DataFra
 
     Character references are decoded and white space within a block is one space. Null and
     empty pages and pages without an article have an empty text. Pages without a URL form a host of their own.
+    A page with no text in the places of its template is judged by itself.
     Repeated rows stay; other columns are ignored.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][\w+.-]*://([^/?#]*)", 1)), F.lit(""))
     pages = pages.select("page_id", "url", "html", host.alias("host"))
     wrappers = cut_lineage(infer_wrappers(pages))
 
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            blocks = [list(page_blocks(page)) for page in batch["html"]]
+            yield batch[["page_id", "url", "host"]].assign(
+                template=[page_template(b, bool(host)) for b, host in zip(blocks, batch["host"])], blocks=[json.dumps(b) for b in blocks])
+
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known: dict[str, set[str]] = {}
         for batch in batches:
             texts = []
-            for page, places in zip(batch["html"], batch["places"]):
+            for blocks, places in zip(map(json.loads, batch["blocks"]), batch["places"]):
                 if places not in known:
                     known[places] = set(json.loads(places))
-                texts.append("\n".join(text for place, text in page_blocks(page) if place in known[places]))
+                wanted = known[places]
+                if blocks and not any(place in wanted for place, _ in blocks):
+                    wanted = article_places(blocks_pattern(blocks), 1)
+                texts.append("\n".join(text for place, text in blocks if place in wanted))
             yield batch[["page_id", "url"]].assign(text=texts)
 
     few = wrappers.count() <= broadcast_hosts
-    return (pages.join(F.broadcast(wrappers) if few else wrappers, "host").select("page_id", "url", "html", "places")
+    return (pages.mapInPandas(cut, "page_id long, url string, host string, template string, blocks string")
+            .join(F.broadcast(wrappers) if few else wrappers, ["host", "template"]).select("page_id", "url", "blocks", "places")
             .mapInPandas(extract, "page_id long, url string, text string"))

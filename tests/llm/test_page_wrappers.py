@@ -34,6 +34,17 @@ def test_pages_without_an_article_element_keep_what_varies(spark):
     assert {r.page_id: r.text for r in extract_articles(rows).collect()} == {i: f"Story {i}\ngoes on {i}" for i in range(6)}
 
 
+def test_templates_of_one_host_and_marked_layouts(spark):
+    pages = [(i, f"http://a.example/{i}", f"<body class='has-sidebar'><article><p>Story {i}</p></article></body>") for i in range(4)]
+    pages += [(i, f"http://a.example/{i}", f"<nav>Menu</nav><div class=story><p>Old story {i}</p></div>") for i in range(4, 8)]
+    pages += [(i, f"http://b.example/{i}", f"<body><div class='layout with-sidebar'><div class=text><p>Story {i}</p></div><div class=post>"
+               f"<p>more {i}</p></div><div class=sidebar>Links {i}</div></div><footer>us</footer></body>") for i in range(8, 11)]
+    pages += [(11, None, "<main><p>One page</p></main>"), (12, None, "<div class=x><p>Another</p></div>")]
+    found = {r.page_id: r.text for r in extract_articles(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert found == ({i: f"Story {i}" for i in range(4)} | {i: f"Old story {i}" for i in range(4, 8)}
+                     | {i: f"Story {i}\nmore {i}" for i in range(8, 11)} | {11: "One page", 12: "Another"})
+
+
 def test_repeats_fold_and_differences_become_optional_or_slots():
     a, b = ["#", "a", "x"], ["#", "b", "y"]
     assert fold_repeats([a, b, a, b, a]) == [["+", [a, b]], a]
