@@ -11,13 +11,16 @@ from reelhouse.llm.embedding_links import link_embeddings
 from reelhouse.llm.language_field import fit_language_field, language_predictor, sample_examples
 from reelhouse.llm.lexicon_fingerprints import fingerprint_documents
 from reelhouse.llm.license_scan import scan_licenses
+from reelhouse.llm.line_quality import judge_documents
 from reelhouse.llm.page_wrappers import extract_articles
+from reelhouse.llm.phrase_mining import mine_collocations
 from reelhouse.llm.shingle_join import link_documents
 from reelhouse.llm.source_mix import mix_sources, text_quality, word_count
 from reelhouse.llm.storage import cut_lineage
 from reelhouse.llm.token_codec import codec_digests
 from reelhouse.llm.token_counts import token_counter
 from reelhouse.llm.toxicity_network import fit_toxicity, sample_labelled, toxicity_scorer
+from reelhouse.llm.vector_codes import compress_vectors
 
 CONTEXT_TOKENS = 512
 # Rows that the classifiers are fitted on at most: texts for languages, toxic texts for toxicity (six times as many others).
@@ -108,3 +111,18 @@ def fingerprint_stored_documents(spark: SparkSession, folder: str) -> DataFrame:
 def find_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Every licence statement in the documents."""
     return scan_licenses(documents(spark, folder))
+
+
+def compress_stored_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """A code of 16 bytes for every embedding, with the error of the vector and of its label."""
+    return compress_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
+
+
+def find_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The firmest phrases of two to four words in each language."""
+    return mine_collocations(documents(spark, folder))
+
+
+def judge_stored_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Measures of every document's text and whether it is kept."""
+    return judge_documents(documents(spark, folder))

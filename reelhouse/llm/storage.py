@@ -6,7 +6,7 @@ import gc
 
 from pyspark.sql import DataFrame
 
-from reelhouse.session import shared_dir
+from reelhouse.session import run_folder, shared_dir
 
 
 def cut_lineage(table: DataFrame) -> DataFrame:
@@ -20,3 +20,10 @@ def cut_lineage(table: DataFrame) -> DataFrame:
     gc.collect()
     table.sparkSession.sparkContext._jvm.System.gc()
     return stored
+
+
+def write_rows(table: DataFrame) -> DataFrame:
+    """The rows written as a Parquet table in the shared folder and read back, for results that later steps read in part."""
+    folder = run_folder(table.sparkSession, "corpus_steps")
+    table.write.parquet(folder)
+    return table.sparkSession.read.parquet(folder)
