@@ -43,14 +43,13 @@ def repeated_words(words: Column) -> Column:
         steps = _let(starts, lambda s: F.transform(s, lambda at, i: F.least(F.lit(WINDOW_WORDS), F.get(s, i + 1) - at)))
         return F.aggregate(steps, F.lit(0), lambda total, step: total + step)
 
-    counted = _let(windows(F.transform(words, lambda w: F.xxhash64(w))),
+    counted = _let(_let(F.transform(words, lambda w: F.xxhash64(w)), windows),
                    lambda found: F.when(F.size(F.array_distinct(found)) < F.size(found), covered(found)).otherwise(0))
     return F.when(F.size(words) > WINDOW_WORDS, counted).otherwise(0).cast("long")
 
 
 def text_measures(documents: DataFrame) -> DataFrame:
     """The rows of ``doc_id``, ``host`` and ``text`` with their measures, and each text's lines as hashes and lengths."""
-    kept = F.length(F.translate("text", SPACES, ""))
     found = (documents.select("doc_id", "host", F.coalesce("text", F.lit("")).alias("text"))
              .withColumn("words", F.regexp_extract_all("text", F.lit(WORD), F.lit(0)))
              .withColumn("lines", F.filter(F.split("text", "\n"), lambda line: F.length(F.translate(line, SPACES, "")) > 0)))
@@ -59,7 +58,7 @@ def text_measures(documents: DataFrame) -> DataFrame:
     normal = F.filter(F.split(plain, "\n"), lambda line: F.length(line) > 0)
     return found.select(
         "doc_id", "host", F.xxhash64("text").alias("text_hash"),
-        F.size("words").cast("long").alias("n_words"), kept.cast("long").alias("word_chars"),
+        F.size("words").cast("long").alias("n_words"), F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         (F.length("text") - F.length(F.translate("text", SYMBOLS, ""))).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         repeated_words(F.col("words")).alias("n_repeat_words"),

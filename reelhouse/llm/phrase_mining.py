@@ -170,54 +170,63 @@ def _blocks(batch: pd.DataFrame) -> Iterator[tuple[str, list[str]]]:
             yield language, block
 
 
-def _counter(before: PhraseFilter | None, now: PhraseFilter | None, words_too: bool) -> Callable:
-    """Counts phrases within ``now`` and its border, without those within ``before`` and its border."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tally, totals = _Tally(), {}
+class _Names:
+    """Gives the words of the phrases in a filter, each once."""
+
+    def __init__(self, wanted: PhraseFilter) -> None:
+        self._wanted, self._known, self._languages = wanted, np.zeros(0, dtype=np.uint64), set()
+
+    def new(self, words: Words, keys: list[tuple[np.ndarray, np.ndarray]], language: str) -> tuple[np.ndarray, list[str]]:
+        found, phrases = [], []
+        for length, (own, whole) in enumerate(keys, start=1):
+            at = np.flatnonzero(whole & self._wanted.has(own))
+            new, first = np.unique(own[at], return_index=True)
+            fresh = ~np.isin(new, self._known, assume_unique=True)
+            found.append(new[fresh])
+            phrases += [words.phrase(i, length) for i in at[first[fresh]].tolist()]
+        if language not in self._languages:
+            self._languages.add(language)
+            found.append(np.array([all_words_key(language)], dtype=np.uint64))
+            phrases.append("")
+        new = np.concatenate(found)
+        self._known = np.concatenate([self._known, new]) if len(self._known) < HELD_PHRASES else new
+        return new, phrases
+
+
+def _survey(before: PhraseFilter | None, now: PhraseFilter | None, unnamed: PhraseFilter | None = None) -> Callable:
+    """One pass: counts of the phrases in ``now`` and its border, without those of ``before``, and names for ``unnamed``.
+
+    Single words, and all words together, are on every border and so are counted only in a pass without ``before``.
+    """
+    def rows(keys: np.ndarray, counts: np.ndarray) -> pd.DataFrame:
+        counted = pd.DataFrame({"key": keys.view(np.int64), "n": counts})
+        return counted if unnamed is None else counted.assign(language=None, phrase=None)
+
+    def survey(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        tally, totals, names = _Tally(), {}, _Names(unnamed) if unnamed else None
         for batch in batches:
             for language, texts in _blocks(batch):
                 words = words_of(texts)
-                totals[language] = totals.get(language, 0) + len(words.hashes)
                 keys = phrase_keys(words, language)
                 wanted = list(_border(keys, now))
                 if before is not None:
                     wanted = [w & ~earlier for w, earlier in zip(wanted, _border(keys, before))]
-                tally.add(np.concatenate([own[w] for (own, _), w in list(zip(keys, wanted))[0 if words_too else 1:]]))
+                tally.add(np.concatenate([own[w] for (own, _), w in zip(keys, wanted)]))
+                totals[language] = totals.get(language, 0) + len(words.hashes)
+                if names:
+                    new, phrases = names.new(words, keys, language)
+                    if len(new):
+                        yield pd.DataFrame({"key": new.view(np.int64), "n": 0, "language": language, "phrase": phrases})
             if len(tally.keys) > HELD_PHRASES:
                 tally.merge()
-                yield pd.DataFrame({"key": tally.keys.view(np.int64), "n": tally.counts})
+                yield rows(tally.keys, tally.counts)
                 tally = _Tally()
         tally.merge()
-        yield pd.DataFrame({"key": tally.keys.view(np.int64), "n": tally.counts})
-        if words_too:
-            named = [all_words_key(language) for language in totals]
-            yield pd.DataFrame({"key": np.array(named, dtype=np.uint64).view(np.int64), "n": np.array(list(totals.values()), dtype=np.int64)})
-    return count
-
-
-def _namer(wanted: PhraseFilter) -> Callable:
-    """Gives the words of all phrases in the filter, each once a task."""
-    def name(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known, languages = np.zeros(0, dtype=np.uint64), set()
-        for batch in batches:
-            for language, texts in _blocks(batch):
-                words = words_of(texts)
-                found = {"key": [], "language": [], "phrase": []}
-                for length, (keys, whole) in enumerate(phrase_keys(words, language), start=1):
-                    at = np.flatnonzero(whole & wanted.has(keys))
-                    new, first = np.unique(keys[at], return_index=True)
-                    place = np.minimum(np.searchsorted(known, new), max(0, len(known) - 1))
-                    fresh = known[place] != new if len(known) else np.ones(len(new), dtype=bool)
-                    found["key"].append(new[fresh])
-                    found["phrase"] += [words.phrase(i, length) for i in at[first[fresh]].tolist()]
-                keys = np.concatenate(found["key"])
-                if language not in languages:
-                    languages.add(language)
-                    keys = np.append(keys, np.uint64(all_words_key(language)))
-                    found["phrase"].append("")
-                known = np.union1d(known, keys) if len(known) < HELD_PHRASES else np.unique(keys)
-                yield pd.DataFrame({"key": keys.view(np.int64), "language": language, "phrase": found["phrase"]})
-    return name
+        yield rows(tally.keys, tally.counts)
+        if before is None:
+            yield rows(np.array([all_words_key(language) for language in totals], dtype=np.uint64),
+                       np.array(list(totals.values()), dtype=np.int64))
+    return survey
 
 
 def frequent_phrases(documents: DataFrame, at_least: int = 30, sampled: float = 1 / 16, seed: int = 17) -> DataFrame:
@@ -226,26 +235,26 @@ def frequent_phrases(documents: DataFrame, at_least: int = 30, sampled: float =
     ``documents`` has ``language`` and ``text``, neither of them null. The empty phrase stands for all words.
     ``sampled`` is the share of the documents that propose phrases; it decides how many passes there are, not what they find.
     """
-    counted, named = "key long, n long", "key long, language string, phrase string"
+    counts, named = "key long, n long", "key long, n long, language string, phrase string"
     drawn = F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(1 << 20)) < int(sampled * (1 << 20))
-    sample = documents.where(drawn).mapInPandas(_counter(None, None, True), counted).groupBy("key").agg(F.sum("n").alias("n"))
+    sample = documents.where(drawn).mapInPandas(_survey(None, None), counts).groupBy("key").agg(F.sum("n").alias("n"))
     proposed = filter_of(sample.where(F.col("n") >= max(2, int(at_least * sampled))))
-    before, frequent, names = None, [], []
-    while True:
-        found = write_rows(documents.mapInPandas(_counter(before, proposed, before is None), counted)
-                           .groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= at_least))
-        if found.isEmpty():
-            break
+
+    found = write_rows(documents.mapInPandas(_survey(None, proposed), counts)
+                       .groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= at_least))
+    frequent, names = [found], []
+    while not found.isEmpty():
         fresh = filter_of(found)
-        frequent.append(found)
-        names.append(write_rows(documents.mapInPandas(_namer(fresh), named).join(found.select("key"), "key", "left_semi")
-                                .dropDuplicates(["key"])))
         before, proposed = proposed, proposed | fresh
-        if (before.bits == proposed.bits).all():
-            break
-    if not frequent:
+        passed = write_rows(documents.mapInPandas(_survey(before, proposed, fresh), named)
+                            .groupBy("key").agg(F.sum("n").alias("n"), F.max("language").alias("language"), F.max("phrase").alias("phrase"))
+                            .where((F.col("n") >= at_least) | F.col("phrase").isNotNull()))
+        found = passed.where(F.col("n") >= at_least).select("key", "n")
+        frequent.append(found)
+        names.append(passed.where("phrase is not null").select("key", "language", "phrase"))
+    if not names:
         return documents.sparkSession.createDataFrame([], "language string, phrase string, n long")
-    return _union(frequent).join(_union(names), "key").select("language", "phrase", "n")
+    return _union(frequent).join(_union(names).dropDuplicates(["key"]), "key").select("language", "phrase", "n")
 
 
 def _union(tables: list[DataFrame]) -> DataFrame:
