@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.functions.text import split_list
 
 
-def explode_list(df: DataFrame, key: str, column: str, alias: str | None = None,
+def explode_list(df: DataFrame, key: str | Sequence[str], column: str, alias: str | None = None,
                  drop_blank: bool = True, distinct: bool = True, sep: str = ",") -> DataFrame:
-    """One row per element of a packed list column: ``(key, alias)``.
+    """One row per element of a packed list column: ``(key, alias)``, where ``key`` may be several columns.
 
     Elements are split at every literal ``sep`` and trimmed of Unicode space
     separators.  ``drop_blank`` removes empty elements; ``distinct`` returns
@@ -26,6 +28,6 @@ def explode_list(df: DataFrame, key: str, column: str, alias: str | None = None,
         pieces = F.array_distinct(pieces)
     out = (
         df.where(F.col(column).isNotNull())
-        .select(F.col(key), F.explode(pieces).alias(alias))
+        .select(*([key] if isinstance(key, str) else key), F.explode(pieces).alias(alias))
     )
     return out.distinct() if distinct else out

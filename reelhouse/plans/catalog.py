@@ -7,10 +7,14 @@ Relations, from landed rows to the star schema::
     staged --> title_directors --> dim_director, bridge_title_director
     staged + directors --> known_countries, director_country, backfill_countries
                        --> title_countries --> dim_country, bridge_title_country
+
+``by`` names columns whose values are catalogues of their own, such as deliveries. All of them are then
+built in one go, and every relation has these columns first.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -61,17 +65,17 @@ def repaired_duration() -> F.Column:
     return F.coalesce(F.col("duration"), F.col("rating"))
 
 
-def dedup_titles(raw: DataFrame) -> DataFrame:
+def dedup_titles(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One landed row per (title ignoring case, type): the smallest ``show_id`` as text."""
-    return keep_first_per_group(raw, [upper_one_to_one("title"), F.col("type")], "show_id")
+    return keep_first_per_group(raw, [*map(F.col, by), upper_one_to_one("title"), F.col("type")], "show_id")
 
 
-def stage_titles(raw: DataFrame) -> DataFrame:
+def stage_titles(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Clean and de-duplicate landed titles into typed staged rows."""
-    kept = dedup_titles(raw.select(*TITLE_COLUMNS))
+    kept = dedup_titles(raw.select(*by, *TITLE_COLUMNS), by)
     duration = repaired_duration()
     return kept.select(
-        "show_id", "type", "title", "director", "country",
+        *by, "show_id", "type", "title", "director", "country",
         F.col("cast").alias("cast_members"),
         parse_month_day_year("date_added").alias("date_added"),
         read_whole_number(F.col("release_year").cast("string")).alias("release_year"),
@@ -81,23 +85,24 @@ def stage_titles(raw: DataFrame) -> DataFrame:
     )
 
 
-def title_genres(staged: DataFrame) -> DataFrame:
-    return explode_list(staged, "show_id", "listed_in", "genre")
+def title_genres(staged: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    return explode_list(staged, [*by, "show_id"], "listed_in", "genre")
 
 
-def title_directors(staged: DataFrame) -> DataFrame:
-    return explode_list(staged, "show_id", "director", "director")
+def title_directors(staged: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    return explode_list(staged, [*by, "show_id"], "director", "director")
 
 
-def known_countries(staged: DataFrame) -> DataFrame:
+def known_countries(staged: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Country list of titles that have one; blanks and repeats kept at this step."""
     return (
         staged.where(F.col("country").isNotNull())
-        .select("show_id", F.explode(split_list(F.col("country"))).alias("country"))
+        .select(*by, "show_id", F.explode(split_list(F.col("country"))).alias("country"))
     )
 
 
-def director_country(directors: DataFrame, known: DataFrame, ignore_blank_donors: bool = False) -> DataFrame:
+def director_country(directors: DataFrame, known: DataFrame, ignore_blank_donors: bool = False,
+                     by: Sequence[str] = ()) -> DataFrame:
     """Each director's smallest known country in code-point order.
 
     By default a blank list entry counts and sorts first, so a director with a
@@ -109,15 +114,15 @@ def director_country(directors: DataFrame, known: DataFrame, ignore_blank_donors
     if ignore_blank_donors:
         known = known.where(F.col("country") != "")
     return (
-        directors.join(known, "show_id")
-        .groupBy("director").agg(F.min("country").alias("country"))
+        directors.join(known, [*by, "show_id"])
+        .groupBy(*by, "director").agg(F.min("country").alias("country"))
     )
 
 
-def backfill_countries(staged: DataFrame, directors: DataFrame, donors: DataFrame) -> DataFrame:
+def backfill_countries(staged: DataFrame, directors: DataFrame, donors: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Titles with a null country borrow each of their directors' countries (one hop)."""
     missing = staged.where(F.col("country").isNull())
-    return impute_through_relation(missing, directors, donors, "show_id", "director", "country")
+    return impute_through_relation(missing, directors, donors, "show_id", "director", "country", by)
 
 
 def title_countries(known: DataFrame, backfilled: DataFrame) -> DataFrame:
@@ -125,8 +130,8 @@ def title_countries(known: DataFrame, backfilled: DataFrame) -> DataFrame:
     return known.unionByName(backfilled).where(F.col("country") != "").distinct()
 
 
-def dim_title(staged: DataFrame) -> DataFrame:
-    return staged.select(surrogate_key("show_id").alias("title_key"), *DIM_TITLE_COLUMNS[1:])
+def dim_title(staged: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    return staged.select(*by, surrogate_key("show_id").alias("title_key"), *DIM_TITLE_COLUMNS[1:])
 
 
 class CatalogStar:
@@ -136,8 +141,8 @@ class CatalogStar:
     what it reads.
     """
 
-    def __init__(self, raw: DataFrame | None, staged: DataFrame | None = None):
-        self.raw = raw
+    def __init__(self, raw: DataFrame | None, staged: DataFrame | None = None, by: Sequence[str] = ()):
+        self.raw, self.by = raw, tuple(by)
         if staged is not None:
             self.__dict__["stg_titles"] = staged
 
@@ -149,27 +154,27 @@ class CatalogStar:
 
     @cached_property
     def stg_titles(self) -> DataFrame:
-        return stage_titles(self.raw)
+        return stage_titles(self.raw, self.by)
 
     @cached_property
     def title_genres(self) -> DataFrame:
-        return title_genres(self.stg_titles)
+        return title_genres(self.stg_titles, self.by)
 
     @cached_property
     def title_directors(self) -> DataFrame:
-        return title_directors(self.stg_titles)
+        return title_directors(self.stg_titles, self.by)
 
     @cached_property
     def known_countries(self) -> DataFrame:
-        return known_countries(self.stg_titles)
+        return known_countries(self.stg_titles, self.by)
 
     @cached_property
     def director_country(self) -> DataFrame:
-        return director_country(self.title_directors, self.known_countries)
+        return director_country(self.title_directors, self.known_countries, by=self.by)
 
     @cached_property
     def backfill_countries(self) -> DataFrame:
-        return backfill_countries(self.stg_titles, self.title_directors, self.director_country)
+        return backfill_countries(self.stg_titles, self.title_directors, self.director_country, self.by)
 
     @cached_property
     def title_countries(self) -> DataFrame:
@@ -177,31 +182,31 @@ class CatalogStar:
 
     @cached_property
     def dim_title(self) -> DataFrame:
-        return dim_title(self.stg_titles)
+        return dim_title(self.stg_titles, self.by)
 
     @cached_property
     def dim_genre(self) -> DataFrame:
-        return build_dimension(self.title_genres, "genre")
+        return build_dimension(self.title_genres, "genre", by=self.by)
 
     @cached_property
     def dim_director(self) -> DataFrame:
-        return build_dimension(self.title_directors, "director")
+        return build_dimension(self.title_directors, "director", by=self.by)
 
     @cached_property
     def dim_country(self) -> DataFrame:
-        return build_dimension(self.title_countries, "country")
+        return build_dimension(self.title_countries, "country", by=self.by)
 
     @cached_property
     def bridge_title_genre(self) -> DataFrame:
-        return build_bridge(self.title_genres, "show_id", "genre")
+        return build_bridge(self.title_genres, "show_id", "genre", by=self.by)
 
     @cached_property
     def bridge_title_director(self) -> DataFrame:
-        return build_bridge(self.title_directors, "show_id", "director")
+        return build_bridge(self.title_directors, "show_id", "director", by=self.by)
 
     @cached_property
     def bridge_title_country(self) -> DataFrame:
-        return build_bridge(self.title_countries, "show_id", "country")
+        return build_bridge(self.title_countries, "show_id", "country", by=self.by)
 
     def relation(self, name: str) -> DataFrame:
         return self.raw if name == "raw_titles" else getattr(self, name)

@@ -177,3 +177,43 @@ def snapshot_diff(old: DataFrame, new: DataFrame) -> DataFrame:
               .when(F.col("new_rows") == 0, "removed")
               .otherwise("changed"))
     return per_title.where("_differs").select("show_id", status.alias("status"), "old_rows", "new_rows")
+
+
+def _previous_change(deduped: DataFrame, bucket_seconds: int) -> DataFrame:
+    """Each change with ``previous``, the one before it of the same title: its ``changed_at``, ``change_id`` and ``op``.
+
+    As in :func:`next_change`, no window runs over all changes of a title.
+    """
+    own = F.struct("changed_at", "change_id", "op")
+    rows = deduped.withColumn("_bucket", F.floor(F.unix_seconds("changed_at") / bucket_seconds))
+    within = Window.partitionBy("show_id", "_bucket").orderBy("changed_at", "change_id")
+    rows = rows.withColumn("_within", F.lag(own).over(within))
+    across = Window.partitionBy("show_id").orderBy("_bucket")
+    before = (rows.groupBy("show_id", "_bucket").agg(F.max(own).alias("_last"))
+              .select("show_id", "_bucket", F.lag("_last").over(across).alias("_before")))
+    return (rows.join(before, ["show_id", "_bucket"]).withColumn("previous", F.coalesce("_within", "_before"))
+            .drop("_bucket", "_within", "_before"))
+
+
+def title_field_changes(current: DataFrame, changes: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+    """What each new version of a title changed: a row per upsert and column whose value differs from the version before.
+
+    The version before is the title's previous change, or for its first change the row of ``current`` with its id. There is
+    none after a delete, for an unknown id, or if ``current`` has different rows with that id. Values are compared as text.
+    """
+    fields = [c for c in TITLE_COLUMNS if c != "show_id"]
+    version = F.struct(*fields)
+    deduped = dedup_changes(changes)
+    upserts = (_previous_change(deduped.select("change_id", "show_id", "changed_at", "op"), bucket_seconds)
+               .where("op = 'upsert'").select("change_id", "previous"))
+    versions = deduped.where("op = 'upsert'").select("change_id", "show_id", "changed_at", version.alias("new"))
+    later = (upserts.where("previous.op = 'upsert'").select("change_id", F.col("previous.change_id").alias("old_id"))
+             .join(versions.select(F.col("change_id").alias("old_id"), F.col("new").alias("old")), "old_id").drop("old_id"))
+    first = versions.join(upserts.where("previous is null"), "change_id", "left_semi").select("change_id", "show_id")
+    landed = (current.select("show_id", version.alias("row")).join(first, "show_id", "left_semi").groupBy("show_id")
+              .agg(F.min("row").alias("old"), F.max("row").alias("_other")).where("old <=> _other").drop("_other"))
+    old = later.unionByName(first.join(landed, "show_id").select("change_id", "old"))
+    changed = F.filter(F.array(*[F.struct(F.lit(c).alias("column"), F.col(f"old.{c}").alias("old_value"), F.col(f"new.{c}").alias("new_value"))
+                                 for c in fields]), lambda f: ~f["old_value"].eqNullSafe(f["new_value"]))
+    return (versions.join(old, "change_id").select("change_id", "show_id", "changed_at", F.explode(changed).alias("f"))
+            .select("change_id", "show_id", "changed_at", "f.*"))

@@ -140,6 +140,9 @@ def quality_report(star, as_of=None, relations: set[str] | None = None) -> DataF
     aggregate holds all its row rules, one unpivoted grouping finds repeated
     values of all its unique columns, and bridges are checked against each
     parent dimension with a single anti join.
+
+    A star of several catalogues (its ``by`` columns) gives counts for each of them, with these columns first. A
+    catalogue without rows in a relation has no counts for it.
     """
     wanted = [chk for chk in DECLARED_CHECKS if relations is None or chk[0] in relations]
     rels = list(dict.fromkeys(r for r, _, _ in wanted))
@@ -159,8 +162,12 @@ def _entry(rel: str, col: str, check: str, value: F.Column) -> F.Column:
                     value.cast("bigint").alias("n_failures"))
 
 
+def _counts(rows: DataFrame, by: tuple, entries: list[F.Column]) -> DataFrame:
+    return rows.groupBy(*by).agg(F.array(*entries).alias("e")).select(*by, F.explode("e").alias("r")).select(*by, "r.*")
+
+
 def _relation_checks(star, rel: str, checks_here: set, as_of) -> list[DataFrame]:
-    df = star.relation(rel)
+    df, by = star.relation(rel), star.by
     entries = []
     for r, c in NOT_NULL:
         if r == rel and (c, "not_null") in checks_here:
@@ -178,24 +185,25 @@ def _relation_checks(star, rel: str, checks_here: set, as_of) -> list[DataFrame]
             entries.append(_entry(rel, c, "not_in_future", F.count_if(F.col(c).isNotNull() & (F.col(c) > limit))))
     frames = []
     if entries:
-        frames.append(df.agg(F.array(*entries).alias("e")).select(F.explode("e").alias("r")).select("r.*"))
+        frames.append(_counts(df, by, entries))
     unique_cols = [c for r, c in UNIQUE if r == rel and (c, "unique") in checks_here]
     if unique_cols:
         pairs = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value"))
                           for c in unique_cols])
         counted = (
-            df.select(F.explode(pairs).alias("p")).select("p.column", "p.value")
+            df.select(*by, F.explode(pairs).alias("p")).select(*by, "p.column", "p.value")
             .where(F.col("value").isNotNull())
-            .groupBy("column", "value").agg(F.count(F.lit(1)).alias("_n"))
+            .groupBy(*by, "column", "value").agg(F.count(F.lit(1)).alias("_n"))
         )
         per_column = [_entry(rel, c, "unique", F.count_if((F.col("column") == c) & (F.col("_n") > 1)))
                       for c in unique_cols]
-        frames.append(counted.agg(F.array(*per_column).alias("e")).select(F.explode("e").alias("r")).select("r.*"))
+        frames.append(_counts(counted, by, per_column))
     return frames
 
 
 def _relationship_checks(star, tested: set) -> list[DataFrame]:
     """One anti join per parent dimension over the keys of every bridge that refers to it."""
+    by = star.by
     by_parent: dict[tuple[str, str], list[tuple[str, str]]] = {}
     for child, col, parent, field in RELATIONSHIPS:
         if (child, col) in tested:
@@ -204,14 +212,14 @@ def _relationship_checks(star, tested: set) -> list[DataFrame]:
     for (parent, field), children in by_parent.items():
         keys = _union([
             star.relation(child).where(F.col(col).isNotNull())
-            .select(F.lit(child).alias("relation"), F.lit(col).alias("column"), F.col(col).alias("_key"))
+            .select(*by, F.lit(child).alias("relation"), F.lit(col).alias("column"), F.col(col).alias("_key"))
             for child, col in children])
-        parent_keys = star.relation(parent).select(F.col(field).alias("_key")).where(F.col("_key").isNotNull())
-        orphans = keys.join(parent_keys.distinct(), "_key", "left_anti")
+        parent_keys = star.relation(parent).select(*by, F.col(field).alias("_key")).where(F.col("_key").isNotNull())
+        orphans = keys.join(parent_keys.distinct(), [*by, "_key"], "left_anti")
         per_child = [_entry(child, col, "relationships",
                             F.count_if((F.col("relation") == child) & (F.col("column") == col)))
                      for child, col in children]
-        frames.append(orphans.agg(F.array(*per_child).alias("e")).select(F.explode("e").alias("r")).select("r.*"))
+        frames.append(_counts(orphans, by, per_child))
     return frames
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions import minutes_from_duration, parse_month_day_year, read_whole_number, seasons_from_duration
 from reelhouse.operators import contract as contract_ops
-from reelhouse.plans import analyses, changes, imputation, incremental, ingest, models, profile, quality, warehouse
+from reelhouse.plans import analyses, changes, deliveries, imputation, incremental, ingest, models, people, profile, quality, warehouse
 from reelhouse.plans.catalog import TITLE_COLUMNS as TITLE_COLUMNS_, TITLE_CONTRACT, CatalogStar, dedup_titles, repaired_duration
 from reelhouse.session import run_folder, shared_dir, stream_folder
 from reelhouse.sources import catalog_files as csv_files
@@ -352,6 +352,40 @@ def run_catalog_snapshot_diff(spark, folder):
     return changes.snapshot_diff(old, changes.apply_changes(old, title_changes(spark, folder)))
 
 
+def run_title_field_changes(spark, folder):
+    """Which fields each new version of a title changed, with the old and the new value."""
+    return changes.title_field_changes(title_rows(spark, folder), title_changes(spark, folder))
+
+
+def followup_files(spark: SparkSession, folder: str) -> DataFrame:
+    shared_dir(spark)
+    return read_landed(spark, folder, "followup_files")
+
+
+def run_consolidate_catalog(spark, folder):
+    """Snapshot, change feed and later deliveries as one current catalogue; stored as consolidated_titles."""
+    return _stored(deliveries.consolidate_catalog(title_rows(spark, folder), title_changes(spark, folder), followup_files(spark, folder)),
+                   "consolidated_titles")
+
+
+def run_delete_readd_audit(spark, folder):
+    """Titles deleted by the change feed that a later delivery lands again."""
+    return deliveries.delete_readd_audit(title_changes(spark, folder), followup_files(spark, folder))
+
+
+# ---- people ----------------------------------------------------------------
+
+def run_related_titles(spark, folder):
+    """For every title the ten others that share the most people with it, rare people counting more."""
+    return people.related_titles(star_from_folder(spark, folder).stg_titles)
+
+
+def run_director_cast_partnerships(spark, folder):
+    """Directors and cast members of regional titles who worked together more than once."""
+    shared_dir(spark)
+    return people.director_cast_partnerships(CatalogStar(read_landed(spark, folder, "regional_rows")).stg_titles)
+
+
 # ---- landed files, loading and whole-warehouse jobs -----------------------
 
 def catalog_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -47,6 +47,8 @@ DEPENDENCIES = {
 class StoredStar:
     """The star relations as stored tables of one database."""
 
+    by = ()
+
     def __init__(self, spark: SparkSession, database: str, raw: DataFrame | None = None):
         self._spark, self._database, self._raw = spark, database, raw
 
