@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions import minutes_from_duration, parse_month_day_year, read_whole_number, seasons_from_duration
 from reelhouse.operators import contract as contract_ops
-from reelhouse.plans import analyses, changes, deliveries, imputation, incremental, ingest, models, people, profile, quality, warehouse
+from reelhouse.plans import analyses, changes, deliveries, imputation, incremental, ingest, models, people, profile, quality, verified, warehouse
 from reelhouse.plans.catalog import TITLE_COLUMNS as TITLE_COLUMNS_, TITLE_CONTRACT, CatalogStar, dedup_titles, repaired_duration
 from reelhouse.session import run_folder, shared_dir, stream_folder
 from reelhouse.sources import catalog_files as csv_files
@@ -423,6 +423,11 @@ def run_build_warehouse_gated(spark, folder):
     return warehouse.build_warehouse_gated(spark, title_rows(spark, folder))
 
 
+def run_publish_verified_warehouse(spark, folder):
+    """Test every delivery's warehouse; readers of the database verified see the last one that passed all checks."""
+    return verified.publish_verified_warehouse(spark, catalog_files(spark, folder))
+
+
 def run_contract_quarantine(spark, folder):
     """Landed rows labelled with the contract rules they fail; valid rows loaded, others quarantined."""
     labelled = contract_ops.label_failures(title_rows(spark, folder), TITLE_CONTRACT).checkpoint()
