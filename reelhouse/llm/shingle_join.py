@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.operators.components import connected_components
-from reelhouse.llm.shingle_sets import SetIndex, WordHashes, jaccard_links, shingle_set, signatures
-from reelhouse.llm.storage import cut_lineage
+from reelhouse.llm.shingle_sets import SetIndex, WordHashes, jaccard_links, mixed, shingle_set, signatures
+from reelhouse.llm.storage import cut_lineage, write_rows
 
 # A key of more classes than this is wide. Classes with no more wide keys than their reserve do without them.
 WIDE_KEY = 30
@@ -29,33 +29,25 @@ def _class_of(hashes: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(hashes.tobytes()) - (1 << 63)
 
 
-def shingle_classes(documents: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``class``, which is equal for equal sets and null for empty ones."""
-    def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words = WordHashes()
-        for batch in batches:
-            sizes, classes = [], []
-            for text in batch["text"]:
-                found = shingle_set(text, words)
-                sizes.append(len(found))
-                classes.append(_class_of(found) if len(found) else None)
-            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "n_shingles": sizes,
-                                "class": pd.array(classes, dtype="Int64")})
-
-    return documents.select("doc_id", "text").mapInPandas(describe, "doc_id long, n_shingles long, class long")
+def _sign(documents: DataFrame, similarity: float) -> DataFrame:
+    """Two kinds of rows from one pass over the texts, told apart by ``n``.
 
-
-def _class_keys(documents: DataFrame, similarity: float) -> DataFrame:
-    """Signature keys of every class with its reserve. Copies within a task give their keys once."""
+    With ``n`` = -1 a row is a signature ``key`` of a class, whose number and reserve are in ``signed``; copies within a task give
+    their keys once. Others describe a document: its class in ``signed``, its ``doc_id`` and its number of shingles ``n``, or
+    -2 - ``n`` if its ``doc_id`` is null. Their ``key`` only spreads them.
+    """
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words, seen = WordHashes(), set()
         for batch in batches:
             for start in range(0, len(batch), 1000):
-                keys, classes = [], []
-                for text in batch["text"].iloc[start:start + 1000]:
+                rows = batch.iloc[start:start + 1000]
+                keys, classes, sizes, own_classes = [], [], [], []
+                for text in rows["text"]:
                     found = shingle_set(text, words)
-                    own = _class_of(found) if len(found) else None
-                    if own is None or own in seen:
+                    own = _class_of(found) if len(found) else 0
+                    sizes.append(len(found))
+                    own_classes.append(own)
+                    if not len(found) or own in seen:
                         continue
                     if len(seen) > 1_000_000:
                         seen.clear()
@@ -65,29 +57,38 @@ def _class_keys(documents: DataFrame, similarity: float) -> DataFrame:
                     # The lowest byte of a class's number makes room for its reserve.
                     classes.append(np.full(len(signed), (own & ~0xFF) | min(reserve, 255), dtype=np.int64))
                 if keys:
-                    yield pd.DataFrame({"key": np.concatenate(keys).view(np.int64), "signed": np.concatenate(classes)})
+                    yield pd.DataFrame({"key": np.concatenate(keys).view(np.int64), "signed": np.concatenate(classes), "doc_id": 0, "n": -1})
+                sizes = np.array(sizes, dtype=np.int64)
+                ids = rows["doc_id"].to_numpy()
+                yield pd.DataFrame({"key": mixed(ids.view(np.uint64)).view(np.int64), "signed": np.array(own_classes, dtype=np.int64), "doc_id": ids,
+                                    "n": np.where(rows["unnamed"].to_numpy(), -2 - sizes, sizes)})
 
-    return documents.select("text").mapInPandas(sign, "key long, signed long")
+    named = documents.select(F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("doc_id"), F.col("doc_id").isNull().alias("unnamed"), "text")
+    return named.mapInPandas(sign, "key long, signed long, doc_id long, n long")
 
 
-def _shared_keys(keys: DataFrame) -> DataFrame:
-    """The rows whose key more than one class has."""
+def _shared_keys(rows: DataFrame) -> DataFrame:
+    """The rows of ``_sign`` without the keys that only one class has."""
     def shared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last = None  # the latest row, and whether it went out already
+        last = None  # the latest key, and whether it went out already
         for batch in batches:
-            key, signed = batch["key"].to_numpy(), batch["signed"].to_numpy()
+            is_key = batch["n"].to_numpy() == -1
+            yield batch[~is_key]
+            key, signed = batch["key"].to_numpy()[is_key], batch["signed"].to_numpy()[is_key]
+            if not len(key):
+                continue
             if last is not None:
                 key, signed = np.append(last[0], key), np.append(last[1], signed)
             new = np.append(True, (key[1:] != key[:-1]) | (signed[1:] != signed[:-1]))
-            key, signed, place = key[new], signed[new], None
+            key, signed = key[new], signed[new]
             same = key[1:] == key[:-1]
             wanted = np.append(False, same) | np.append(same, False)
             if last is not None and last[2]:
                 wanted[0] = False
-            yield pd.DataFrame({"key": key[wanted], "signed": signed[wanted]})
+            yield pd.DataFrame({"key": key[wanted], "signed": signed[wanted], "doc_id": 0, "n": -1})
             last = key[-1], signed[-1], bool(wanted[-1]) or (last is not None and last[2] and len(key) == 1)
 
-    return keys.repartition("key").sortWithinPartitions("key", "signed").mapInPandas(shared, keys.schema)
+    return rows.repartition("key").sortWithinPartitions("key", "signed").mapInPandas(shared, rows.schema)
 
 
 def _compare(groups: DataFrame, sets: DataFrame, hundredths: int) -> DataFrame:
@@ -144,12 +145,15 @@ def link_documents(documents: DataFrame, hundredths: int = 75) -> DataFrame:
     ``hundredths`` / 100. Null and empty texts have no shingles and link with nothing. Every input
     row gives one row, repeated ones too. Other columns are ignored.
     """
-    described = cut_lineage(shingle_classes(documents))
+    signed = write_rows(_shared_keys(_sign(documents, hundredths / 100)))
+    size = F.when(F.col("n") < 0, -2 - F.col("n")).otherwise(F.col("n"))
+    described = signed.where("n != -1").select(F.when(F.col("n") >= 0, F.col("doc_id")).alias("doc_id"), size.alias("n_shingles"),
+                                               F.when(size > 0, F.col("signed")).alias("class"))
     classes = (described.where("class is not null and doc_id is not null").groupBy("class")
                .agg(F.min("doc_id").alias("id")))
     classes = cut_lineage(classes)
 
-    shared = _shared_keys(_class_keys(documents, hundredths / 100)).select(
+    shared = signed.where("n = -1").select(
         "key", F.col("signed").bitwiseAND(~0xFF).alias("stem"), F.col("signed").bitwiseAND(0xFF).alias("reserve"))
     # A class has no more keys than its text has words.
     of_class = Window.partitionBy("stem")
@@ -168,8 +172,9 @@ def link_documents(documents: DataFrame, hundredths: int = 75) -> DataFrame:
     pivots = members.groupBy("key").agg(F.max(F.struct("weight", "id")).alias("pivot"))
     met = members.join(pivots, "key")
     leaders = met.groupBy(F.col("id").alias("met")).agg(F.max("pivot")["id"].alias("family"))
-    families = cut_lineage(met.join(leaders, F.col("pivot.id") == F.col("met")).select("family", "id").distinct()
-                           .where("id != family"))
+    # Leaders are looked up once for each key, as the pivot of a large family is that of many rows.
+    led = pivots.select("key", F.col("pivot.id").alias("met")).join(leaders, "met").select("key", "family")
+    families = cut_lineage(members.select("key", "id").join(led, "key").select("family", "id").distinct().where("id != family"))
     needed = families.select("id").union(families.select("family")).distinct()
     sets = cut_lineage(_sets_of(documents, needed.join(classes, "id")))
 
