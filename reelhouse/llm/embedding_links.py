@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -111,10 +112,11 @@ def link_embeddings(table: DataFrame, threshold: float = 0.95, trees: int = 5, l
                     overlap: float = 0.03, sample_rows: int = 20_000, seed: int = 11) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` for all rows of ``vec_id`` and ``embedding``.
 
-    Vectors with a cosine of ``threshold`` or more are linked. Null, empty, zero and non-finite
-    vectors and vectors of another length than most link with nothing. Exact copies go
+    Vectors with a cosine of ``threshold`` or more are linked. Null, empty, zero and non-finite vectors link with
+    nothing, and vectors link only with those of their own length; each length, of which a table has few, has its own forest. Exact copies go
     through the forest once. The cuts are fitted on ``sample_rows`` distinct vectors, more if the table needs
-    more leaves than these can part; all rows are indexed. Repeated ids count as separate vectors.
+    more leaves than these can part; all rows are indexed. Rows that repeat an id should
+    repeat its vector too, as links belong to ids.
     """
     @pandas_udf("array<double>")
     def unit(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -125,12 +127,12 @@ def link_embeddings(table: DataFrame, threshold: float = 0.95, trees: int = 5, l
     rows = cut_lineage(rows.withColumn("copy", F.sha2(F.to_json("vector"), 256)))
     distinct = cut_lineage(rows.where("vector is not null").groupBy("copy").agg(
         F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector")))
-    total = distinct.count()
+    sizes = {r["n"]: r["count"] for r in distinct.groupBy(F.size("vector").alias("n")).count().collect()}
     alone = rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
-    if total:
-        size = distinct.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()["n"]
-        distinct = distinct.where(F.size("vector") == size)
-        found = _link_distinct(distinct, total, threshold, trees, leaf_rows, overlap, sample_rows, seed)
+    if sizes:
+        found = reduce(DataFrame.union, [
+            _link_distinct(distinct.where(F.size("vector") == size), total, threshold, trees, leaf_rows, overlap, sample_rows, seed)
+            for size, total in sorted(sizes.items())])
         joined = rows.join(found, "copy", "left")
         alone = joined.select("vec_id", F.coalesce(F.col("links") + F.col("copies") - 1, F.lit(0)).alias("n_links"),
                               F.coalesce("component_id", "vec_id").alias("component_id"))
@@ -141,8 +143,11 @@ def _unit(vector) -> np.ndarray | None:
     if vector is None or not len(vector):
         return None
     vector = np.asarray(vector, dtype=np.float64)
-    length = np.sqrt(vector @ vector) if np.isfinite(vector).all() else 0.0
-    return vector / length if np.isfinite(length) and length > 0 else None
+    largest = np.abs(vector).max() if np.isfinite(vector).all() else 0.0
+    if not largest > 0:
+        return None
+    vector = vector / largest  # squares of very large and very small components stay within the range of numbers
+    return vector / np.sqrt(vector @ vector)
 
 
 def _link_distinct(distinct: DataFrame, total: int, threshold: float, trees: int, leaf_rows: int, overlap: float,

@@ -21,6 +21,8 @@ from reelhouse.llm.word_features import WORD, WordTable, gram_buckets, sum_rows,
 
 UNDETERMINED = "und"
 GRAM_SIZES, GRAM_BITS, LEXICON_BITS = (2, 3, 4), 16, 15
+# Longer texts are labelled in stretches of so many words, and so many words at once with their padding.
+STRETCH_WORDS, WORDS_AT_ONCE = 2000, 1_000_000
 
 
 def _features(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -75,17 +77,27 @@ def forward_backward(scores: np.ndarray, transitions: np.ndarray, texts: list[np
         later = backward * emit[padded[step, :count]]
 
 
-def label_shares(model: LanguageField, scores: np.ndarray, texts: list[np.ndarray]) -> np.ndarray:
-    """For each text the expected share of its words in each language; zeros without words."""
-    shares = np.zeros((len(texts), len(model.labels)))
-    order = np.argsort([-len(t) for t in texts], kind="stable")
-    order = order[:sum(len(t) > 0 for t in texts)]
-    if len(order):
-        total = np.zeros((len(order), len(model.labels)))
-        for _, count, labels, _ in forward_backward(scores, model.transitions, [texts[i] for i in order]):
-            total[:count] += labels
-        shares[order] = total / total.sum(axis=1, keepdims=True)
-    return shares
+def label_shares(model: LanguageField, scores: np.ndarray, texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """For each text the expected share of its words in each language, and how sure its words' labels are on average.
+
+    Texts that switch languages are as sure as others. Gibberish and languages never learned have few known features and are
+    not. Without words both are zero.
+
+    Stretches of similar length are labelled together, so memory stays bounded whatever the lengths of the texts.
+    """
+    total = np.zeros((len(texts), len(model.labels) + 1))
+    stretches = sorted(((words[at:at + STRETCH_WORDS], i) for i, words in enumerate(texts) for at in range(0, len(words), STRETCH_WORDS)),
+                       key=lambda s: -len(s[0]))
+    while stretches:
+        count = max(1, WORDS_AT_ONCE // len(stretches[0][0]))
+        group, stretches = stretches[:count], stretches[count:]
+        found = np.zeros((len(group), len(model.labels) + 1))
+        for _, reached, labels, _ in forward_backward(scores, model.transitions, [words for words, _ in group]):
+            found[:reached, :-1] += labels
+            found[:reached, -1] += labels.max(axis=1)
+        np.add.at(total, [i for _, i in group], found)
+    total /= np.maximum([[len(t)] for t in texts], 1)
+    return total[:, :-1], total[:, -1]
 
 
 def fit_language_field(examples: Iterable[tuple[str, str]], stretch: int = 12, words_in_chain: int = 48,
@@ -145,21 +157,27 @@ def sample_examples(labelled: DataFrame, language: str, rows: int, seed: int = 3
 
 
 def language_predictor(spark: SparkSession, model: LanguageField) -> Callable[[Column], Column]:
-    """A column function: text to a struct of ``lang_pred`` and ``score``, its share of the words from 0 to 1.
+    """A column function: text to a struct of ``lang_pred``, ``score``, its share of the words from 0 to 1, and ``certainty``.
 
-    Null texts and texts without a letter are ``und`` with a score of 0.
+    ``certainty`` is how sure the labels of single words are on average, low for what is written in none of the languages learned.
+    Null texts and texts without a letter are ``und`` with scores of 0. If no language was learned, all texts are ``und`` and
+    their ``certainty`` is null.
     """
     shared = spark.sparkContext.broadcast(model)
 
-    @pandas_udf("lang_pred string, score double")
+    @pandas_udf("lang_pred string, score double, certainty double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         field = shared.value
         table = WordTable(field.word_scores)
         names = np.array([*field.labels, UNDETERMINED], dtype=object)
         for texts in batches:
-            shares = np.concatenate([np.zeros((0, len(field.transitions))),
-                                     *(label_shares(field, table.values, block) for block in table.blocks(texts))])
+            if not field.labels:
+                yield pd.DataFrame({"lang_pred": np.full(len(texts), UNDETERMINED, dtype=object), "score": np.zeros(len(texts)), "certainty": None})
+                continue
+            found = [label_shares(field, table.values, block) for block in table.blocks(texts)]
+            shares = np.concatenate([np.zeros((0, len(field.labels))), *(s for s, _ in found)])
+            certainty = np.concatenate([np.zeros(0), *(c for _, c in found)])
             best = np.where(shares.sum(axis=1) > 0, shares.argmax(axis=1), len(names) - 1)
-            yield pd.DataFrame({"lang_pred": names[best], "score": np.clip(shares.max(axis=1), 0, 1)})
+            yield pd.DataFrame({"lang_pred": names[best], "score": np.clip(shares.max(axis=1), 0, 1), "certainty": certainty})
 
     return lambda text: predict(text)

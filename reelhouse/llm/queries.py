@@ -27,6 +27,8 @@ CONTEXT_TOKENS = 512
 LANGUAGE_EXAMPLES = 800
 TOXIC_EXAMPLES = 500
 TOXIC_FROM = 0.7
+# Texts whose words are labelled with less certainty than this on average are in no language that was learned.
+CERTAIN_FROM = 0.6
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import re
+import sys
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 from itertools import islice
 
 import numpy as np
 
-WORD = re.compile(r"[^\W\d_]+")
+# Numerals such as ½, ² and Ⅷ count as word characters in patterns, but are no letters.
+_NUMERALS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
+WORD = re.compile(rf"[^\W\d_{_NUMERALS}]+")
 
 
 def gram_buckets(words: list[str], sizes: Iterable[int], bits: int) -> tuple[np.ndarray, np.ndarray]:

@@ -59,6 +59,14 @@ def test_cuts_leave_a_dense_cluster_in_one_leaf_of_each_tree():
     assert {len(own) for own in leaves} == {3}
 
 
+def test_lengths_and_magnitudes(spark):
+    """Vectors link within their length, and very large or small components change no cosine."""
+    vectors = [[1.0, 0.0, 0.0], [2.0, 0.0, 0.0], [0.0, 1.0, 0.0], [1.0, 0.0], [1.0, 0.01], [1e200, 0.0, 0.0], [1e-200, 0.0, 1e-202], [3.0]]
+    rows = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
+    found = {r.vec_id: (r.n_links, r.component_id) for r in link_embeddings(rows).collect()}
+    assert found == {0: (3, 0), 1: (3, 0), 2: (0, 2), 3: (1, 3), 4: (1, 3), 5: (3, 0), 6: (3, 0), 7: (0, 7)}
+
+
 def test_empty_table(spark):
     assert link_embeddings(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
 

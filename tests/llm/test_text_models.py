@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -50,7 +51,32 @@ def test_forward_backward_equals_all_labellings():
 
 
 def test_empty_texts_have_no_share(field):
-    assert label_shares(field, field.word_scores([""]), [np.zeros(0, dtype=int)]).sum() == 0
+    shares, certainty = label_shares(field, field.word_scores([""]), [np.zeros(0, dtype=int)])
+    assert shares.sum() == certainty.sum() == 0
+
+
+def test_a_very_long_text_among_short_ones_takes_little_memory(field):
+    scores = field.word_scores(["", "kalomi", "scheinung"])
+    texts = [np.array([1 + i % 2]) for i in range(5000)] + [np.tile([1, 1, 1, 2], 125_000)]
+    tracemalloc.start()
+    shares, _ = label_shares(field, scores, texts)
+    assert tracemalloc.get_traced_memory()[1] < 500_000_000
+    tracemalloc.stop()
+    assert shares.sum(axis=1) == pytest.approx(np.ones(5001))
+    assert shares[0] == pytest.approx(label_shares(field, scores, texts[:1])[0][0])
+
+
+def test_numerals_are_no_letters_and_gibberish_is_uncertain(spark, field):
+    rows = spark.createDataFrame([("½ ²",), ("Ⅷ ①",), ("xqz vjjw pfff",), ("kalomi scheinung",)], "text string")
+    found = [r[0] for r in rows.select(language_predictor(spark, field)(F.col("text"))).collect()]
+    assert [r.lang_pred for r in found[:2]] == ["und", "und"]
+    assert found[2].certainty < 0.6 < found[3].certainty
+
+
+def test_nothing_learned_without_labels(spark):
+    rows = spark.createDataFrame([("kalo",), (None,)], "text string")
+    found = [r[0] for r in rows.select(language_predictor(spark, fit_language_field([]))(F.col("text"))).collect()]
+    assert [tuple(r) for r in found] == [("und", 0.0, None)] * 2
 
 
 def test_toxicity_on_held_out_texts(spark):
