@@ -21,12 +21,13 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelhouse.llm.packed_keys import packed, text_parts, unpacked
 from reelhouse.llm.storage import write_rows
 
 LONGEST = 4
 BITS = 26
 BLOCK_BYTES = 2_000_000
-HELD_PHRASES = 3_000_000
+HELD_PHRASES = 1_500_000
 UNKNOWN_LANGUAGE = "und"
 SPACE, BREAK = 32, 10
 # A-Z in lower case, tabs as spaces, and every character that ends a piece as a line break.
@@ -135,6 +136,14 @@ def _border(keys: list[tuple[np.ndarray, np.ndarray]], proposed: PhraseFilter |
         yield whole
 
 
+def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order and the sum of each one's counts."""
+    order = np.argsort(keys)
+    keys, counts = keys[order], counts[order]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, np.int64)
+    return keys[first], np.add.reduceat(counts, first) if len(first) else counts
+
+
 class _Tally:
     """Counts of keys as sorted arrays."""
 
@@ -148,11 +157,7 @@ class _Tally:
             self.merge()
 
     def merge(self) -> None:
-        keys, counts = (np.concatenate(c) for c in zip((self.keys, self.counts), *self._new))
-        order = np.argsort(keys)
-        keys, counts = keys[order], counts[order]
-        first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, np.int64)
-        self.keys, self.counts = keys[first], np.add.reduceat(counts, first) if len(first) else counts
+        self.keys, self.counts = summed(*(np.concatenate(c) for c in zip((self.keys, self.counts), *self._new)))
         self._new, self._size = [], 0
 
 
@@ -193,14 +198,15 @@ class _Names:
         return new, phrases
 
 
-def _survey(before: PhraseFilter | None, now: PhraseFilter | None, unnamed: PhraseFilter | None = None) -> Callable:
+def _survey(parts: int, before: PhraseFilter | None, now: PhraseFilter | None, unnamed: PhraseFilter | None = None) -> Callable:
     """One pass: counts of the phrases in ``now`` and its border, without those of ``before``, and names for ``unnamed``.
 
     Single words, and all words together, are on every border and so are counted only in a pass without ``before``.
     """
-    def rows(keys: np.ndarray, counts: np.ndarray) -> pd.DataFrame:
-        counted = pd.DataFrame({"key": keys.view(np.int64), "n": counts})
-        return counted if unnamed is None else counted.assign(language=None, phrase=None)
+    def named(keys: np.ndarray, language: str, phrases: list[str]) -> pd.DataFrame:
+        rows = packed(parts, keys, np.arange(len(keys)))
+        rows["phrases"] = [[phrases[i] for i in unpacked([places], np.int64)] for places in rows["values"]]
+        return rows.assign(values=None, language=language)
 
     def survey(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tally, totals, names = _Tally(), {}, _Names(unnamed) if unnamed else None
@@ -216,45 +222,59 @@ def _survey(before: PhraseFilter | None, now: PhraseFilter | None, unnamed: Phra
                 if names:
                     new, phrases = names.new(words, keys, language)
                     if len(new):
-                        yield pd.DataFrame({"key": new.view(np.int64), "n": 0, "language": language, "phrase": phrases})
+                        yield named(new, language, phrases)
             if len(tally.keys) > HELD_PHRASES:
                 tally.merge()
-                yield rows(tally.keys, tally.counts)
+                yield packed(parts, tally.keys, tally.counts).assign(phrases=None, language=None)
                 tally = _Tally()
         tally.merge()
-        yield rows(tally.keys, tally.counts)
+        yield packed(parts, tally.keys, tally.counts).assign(phrases=None, language=None)
         if before is None:
-            yield rows(np.array([all_words_key(language) for language in totals], dtype=np.uint64),
-                       np.array(list(totals.values()), dtype=np.int64))
+            keys = np.array([all_words_key(language) for language in totals], dtype=np.uint64)
+            yield packed(parts, keys, np.array(list(totals.values()), dtype=np.int64)).assign(phrases=None, language=None)
     return survey
 
 
+def _pass(documents: DataFrame, survey: Callable, at_least: int) -> DataFrame:
+    """``key`` and ``n`` of the phrases that a survey finds ``at_least`` times, and ``key``, ``language`` and ``phrase`` of those it names."""
+    def merge(rows: pd.DataFrame) -> pd.DataFrame:
+        counted = rows["values"].notna()
+        keys, counts = summed(unpacked(rows["keys"][counted], np.uint64), unpacked(rows["values"], np.int64))
+        often = counts >= at_least
+        names = rows[~counted]
+        named = pd.DataFrame({"key": unpacked(names["keys"], np.int64), "n": 0,
+                              "language": pd.Series(np.repeat(names["language"].to_numpy(dtype=object), names["phrases"].map(len).astype(int)), dtype=object),
+                              "phrase": pd.Series([p for phrases in names["phrases"] for p in phrases], dtype=object)}).drop_duplicates("key")
+        frequent = pd.DataFrame({"key": keys[often].view(np.int64), "n": counts[often], "language": None, "phrase": None})
+        return frequent if named.empty else named if frequent.empty else pd.concat([frequent, named])
+
+    return (documents.mapInPandas(survey, "part long, keys binary, values binary, phrases array<string>, language string")
+            .groupBy("part").applyInPandas(merge, "key long, n long, language string, phrase string"))
+
+
 def frequent_phrases(documents: DataFrame, at_least: int = 30, sampled: float = 1 / 16, seed: int = 17) -> DataFrame:
     """``language``, ``phrase`` and its count ``n`` for all phrases of 1 to 4 words found ``at_least`` times in a language.
 
     ``documents`` has ``language`` and ``text``, neither of them null. The empty phrase stands for all words.
     ``sampled`` is the share of the documents that propose phrases; it decides how many passes there are, not what they find.
     """
-    counts, named = "key long, n long", "key long, n long, language string, phrase string"
+    parts = text_parts(documents)
     drawn = F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(1 << 20)) < int(sampled * (1 << 20))
-    sample = documents.where(drawn).mapInPandas(_survey(None, None), counts).groupBy("key").agg(F.sum("n").alias("n"))
-    proposed = filter_of(sample.where(F.col("n") >= max(2, int(at_least * sampled))))
+    proposed = filter_of(_pass(documents.where(drawn), _survey(parts, None, None), max(2, int(at_least * sampled))))
 
-    found = write_rows(documents.mapInPandas(_survey(None, proposed), counts)
-                       .groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= at_least))
+    found = write_rows(_pass(documents, _survey(parts, None, proposed), at_least))
     frequent, names = [found], []
     while not found.isEmpty():
         fresh = filter_of(found)
         before, proposed = proposed, proposed | fresh
-        passed = write_rows(documents.mapInPandas(_survey(before, proposed, fresh), named)
-                            .groupBy("key").agg(F.sum("n").alias("n"), F.max("language").alias("language"), F.max("phrase").alias("phrase"))
-                            .where((F.col("n") >= at_least) | F.col("phrase").isNotNull()))
-        found = passed.where(F.col("n") >= at_least).select("key", "n")
+        passed = write_rows(_pass(documents, _survey(parts, before, proposed, fresh), at_least))
+        found = passed.where("n > 0")
         frequent.append(found)
-        names.append(passed.where("phrase is not null").select("key", "language", "phrase"))
+        names.append(passed.where("phrase is not null"))
     if not names:
         return documents.sparkSession.createDataFrame([], "language string, phrase string, n long")
-    return _union(frequent).join(_union(names).dropDuplicates(["key"]), "key").select("language", "phrase", "n")
+    named = _union(names).select("key", "language", "phrase").dropDuplicates(["key"])
+    return _union(frequent).select("key", "n").join(named, "key").select("language", "phrase", "n")
 
 
 def _union(tables: list[DataFrame]) -> DataFrame:

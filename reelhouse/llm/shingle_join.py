@@ -16,12 +16,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.operators.components import connected_components
-from reelhouse.llm.shingle_sets import SetIndex, WordHashes, jaccard_links, mixed, shingle_set, signatures
+from reelhouse.llm.packed_keys import packed, text_parts, unpacked
+from reelhouse.llm.shingle_sets import SetIndex, WordHashes, jaccard_links, shingle_set, signatures
 from reelhouse.llm.storage import cut_lineage, write_rows
 
 # A key of more classes than this is wide. Classes with no more wide keys than their reserve do without them.
 WIDE_KEY = 30
 BLOCK_CLASSES = 2000
+# Keys of so many documents, and at most about so many keys, are dealt to parts together.
+KEYED_DOCUMENTS, HELD_KEYS = 5000, 1_500_000
 
 
 def _class_of(hashes: np.ndarray) -> int:
@@ -29,19 +32,21 @@ def _class_of(hashes: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(hashes.tobytes()) - (1 << 63)
 
 
-def _sign(documents: DataFrame, similarity: float) -> DataFrame:
+def _signed(documents: DataFrame, similarity: float) -> DataFrame:
     """Two kinds of rows from one pass over the texts, told apart by ``n``.
 
-    With ``n`` = -1 a row is a signature ``key`` of a class, whose number and reserve are in ``signed``; copies within a task give
-    their keys once. Others describe a document: its class in ``signed``, its ``doc_id`` and its number of shingles ``n``, or
-    -2 - ``n`` if its ``doc_id`` is null. Their ``key`` only spreads them.
+    With ``n`` = -1 a row is a signature ``key`` that several classes have and one of these, its number and reserve in ``signed``.
+    Others describe a document: its class in ``signed``, its ``doc_id`` in ``key`` and its number of shingles ``n``, or -2 - ``n``
+    if it has no ``doc_id``.
     """
+    parts = text_parts(documents)
+
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words, seen = WordHashes(), set()
         for batch in batches:
-            for start in range(0, len(batch), 1000):
-                rows = batch.iloc[start:start + 1000]
-                keys, classes, sizes, own_classes = [], [], [], []
+            for start in range(0, len(batch), KEYED_DOCUMENTS):
+                rows = batch.iloc[start:start + KEYED_DOCUMENTS]
+                keys, classes, held, sizes, own_classes = [np.zeros(0, dtype=np.uint64)], [np.zeros(0, dtype=np.int64)], 0, [], []
                 for text in rows["text"]:
                     found = shingle_set(text, words)
                     own = _class_of(found) if len(found) else 0
@@ -56,39 +61,30 @@ def _sign(documents: DataFrame, similarity: float) -> DataFrame:
                     keys.append(signed)
                     # The lowest byte of a class's number makes room for its reserve.
                     classes.append(np.full(len(signed), (own & ~0xFF) | min(reserve, 255), dtype=np.int64))
-                if keys:
-                    yield pd.DataFrame({"key": np.concatenate(keys).view(np.int64), "signed": np.concatenate(classes), "doc_id": 0, "n": -1})
-                sizes = np.array(sizes, dtype=np.int64)
-                ids = rows["doc_id"].to_numpy()
-                yield pd.DataFrame({"key": mixed(ids.view(np.uint64)).view(np.int64), "signed": np.array(own_classes, dtype=np.int64), "doc_id": ids,
-                                    "n": np.where(rows["unnamed"].to_numpy(), -2 - sizes, sizes)})
-
-    named = documents.select(F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("doc_id"), F.col("doc_id").isNull().alias("unnamed"), "text")
-    return named.mapInPandas(sign, "key long, signed long, doc_id long, n long")
-
-
-def _shared_keys(rows: DataFrame) -> DataFrame:
-    """The rows of ``_sign`` without the keys that only one class has."""
-    def shared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last = None  # the latest key, and whether it went out already
-        for batch in batches:
-            is_key = batch["n"].to_numpy() == -1
-            yield batch[~is_key]
-            key, signed = batch["key"].to_numpy()[is_key], batch["signed"].to_numpy()[is_key]
-            if not len(key):
-                continue
-            if last is not None:
-                key, signed = np.append(last[0], key), np.append(last[1], signed)
-            new = np.append(True, (key[1:] != key[:-1]) | (signed[1:] != signed[:-1]))
-            key, signed = key[new], signed[new]
-            same = key[1:] == key[:-1]
-            wanted = np.append(False, same) | np.append(same, False)
-            if last is not None and last[2]:
-                wanted[0] = False
-            yield pd.DataFrame({"key": key[wanted], "signed": signed[wanted], "doc_id": 0, "n": -1})
-            last = key[-1], signed[-1], bool(wanted[-1]) or (last is not None and last[2] and len(key) == 1)
-
-    return rows.repartition("key").sortWithinPartitions("key", "signed").mapInPandas(shared, rows.schema)
+                    held += len(signed)
+                    if held > HELD_KEYS:
+                        yield packed(parts, np.concatenate(keys), np.concatenate(classes)).assign(sizes=None)
+                        keys, classes, held = keys[:1], classes[:1], 0
+                yield packed(parts, np.concatenate(keys), np.concatenate(classes)).assign(sizes=None)
+                ids, sizes = rows["doc_id"].to_numpy(dtype=np.int64), np.array(sizes, dtype=np.int64)
+                yield pd.DataFrame({"part": [int(ids[0]) % parts], "keys": [ids.tobytes()], "values": [np.array(own_classes, dtype=np.int64).tobytes()],
+                                    "sizes": [np.where(rows["unnamed"].to_numpy(), -2 - sizes, sizes).tobytes()]})
+
+    def shared(rows: pd.DataFrame) -> pd.DataFrame:
+        is_key = rows["sizes"].isna()
+        key, signed = (unpacked(rows[c][is_key], np.int64) for c in ("keys", "values"))
+        order = np.lexsort((signed, key))
+        key, signed = key[order], signed[order]
+        new = np.append(True, (key[1:] != key[:-1]) | (signed[1:] != signed[:-1]))[:len(key)]
+        key, signed = key[new], signed[new]
+        same = key[1:] == key[:-1]
+        wanted = (np.append(False, same) | np.append(same, False))[:len(key)]
+        described = {name: unpacked(rows[c][~is_key], np.int64) for name, c in (("key", "keys"), ("signed", "values"), ("n", "sizes"))}
+        return pd.concat([pd.DataFrame({"key": key[wanted], "signed": signed[wanted], "n": -1}), pd.DataFrame(described)])
+
+    named = documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("doc_id"), F.col("doc_id").isNull().alias("unnamed"), "text")
+    return (named.mapInPandas(sign, "part long, keys binary, values binary, sizes binary")
+            .groupBy("part").applyInPandas(shared, "key long, signed long, n long"))
 
 
 def _compare(groups: DataFrame, sets: DataFrame, hundredths: int) -> DataFrame:
@@ -145,9 +141,9 @@ def link_documents(documents: DataFrame, hundredths: int = 75) -> DataFrame:
     ``hundredths`` / 100. Null and empty texts have no shingles and link with nothing. Every input
     row gives one row, repeated ones too. Other columns are ignored.
     """
-    signed = write_rows(_shared_keys(_sign(documents, hundredths / 100)))
+    signed = write_rows(_signed(documents, hundredths / 100))
     size = F.when(F.col("n") < 0, -2 - F.col("n")).otherwise(F.col("n"))
-    described = signed.where("n != -1").select(F.when(F.col("n") >= 0, F.col("doc_id")).alias("doc_id"), size.alias("n_shingles"),
+    described = signed.where("n != -1").select(F.when(F.col("n") >= 0, F.col("key")).alias("doc_id"), size.alias("n_shingles"),
                                                F.when(size > 0, F.col("signed")).alias("class"))
     classes = (described.where("class is not null and doc_id is not null").groupBy("class")
                .agg(F.min("doc_id").alias("id")))
