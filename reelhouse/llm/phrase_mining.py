@@ -26,8 +26,8 @@ from reelhouse.llm.storage import write_rows
 
 LONGEST = 4
 BITS = 26
-BLOCK_BYTES = 2_000_000
-HELD_PHRASES = 1_500_000
+BLOCK_BYTES = 1_000_000
+HELD_PHRASES = 1_000_000
 UNKNOWN_LANGUAGE = "und"
 SPACE, BREAK = 32, 10
 # A-Z in lower case, tabs as spaces, and every character that ends a piece as a line break.
@@ -72,9 +72,33 @@ class Words:
         return b" ".join(self.block[self.starts[first]:self.ends[first + length - 1]].split()).decode()
 
 
-def words_of(texts: Iterable[str]) -> Words:
+def plain_blocks(texts: Iterable[str], size: int = BLOCK_BYTES) -> Iterator[bytes]:
+    """The texts in their counted form, joined and cut into blocks of about ``size`` bytes where a piece ends."""
+    held, length = [], 0
+    for text in texts:
+        held.append(text.encode().translate(_FORMS))
+        length += len(held[-1])
+        if length >= size:
+            yield from _cut(b"\n".join(held), size)
+            held, length = [], 0
+    yield from _cut(b"\n".join(held), size)
+
+
+def _cut(block: bytes, size: int) -> Iterator[bytes]:
+    start = 0
+    while len(block) - start > size:
+        end = block.rfind(b"\n", start, start + size)
+        if end < 0:  # a piece longer than a block stays whole
+            end = block.find(b"\n", start + size)
+        if end < 0:
+            break
+        yield block[start:end]
+        start = end + 1
+    yield block[start:]
+
+
+def words_of(block: bytes) -> Words:
     """Hashes are sums over the letters times powers by position, so all words of the block take a few array steps."""
-    block = "\n".join(texts).encode().translate(_FORMS)
     data = np.frombuffer(block, dtype=np.uint8)
     inside = np.concatenate([[False], (data != SPACE) & (data != BREAK), [False]])
     edges = np.flatnonzero(inside[1:] != inside[:-1])
@@ -161,17 +185,10 @@ class _Tally:
         self._new, self._size = [], 0
 
 
-def _blocks(batch: pd.DataFrame) -> Iterator[tuple[str, list[str]]]:
-    """Texts of one language in blocks of a few megabytes; a longer text is a block of its own."""
+def _blocks(batch: pd.DataFrame) -> Iterator[tuple[str, bytes]]:
+    """The texts of each language in blocks of bounded size."""
     for language, texts in batch.groupby("language")["text"]:
-        block, size = [], 0
-        for text in texts:
-            block.append(text)
-            size += len(text)
-            if size >= BLOCK_BYTES:
-                yield language, block
-                block, size = [], 0
-        if block:
+        for block in plain_blocks(texts):
             yield language, block
 
 
@@ -211,8 +228,8 @@ def _survey(parts: int, before: PhraseFilter | None, now: PhraseFilter | None, u
     def survey(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tally, totals, names = _Tally(), {}, _Names(unnamed) if unnamed else None
         for batch in batches:
-            for language, texts in _blocks(batch):
-                words = words_of(texts)
+            for language, block in _blocks(batch):
+                words = words_of(block)
                 keys = phrase_keys(words, language)
                 wanted = list(_border(keys, now))
                 if before is not None:

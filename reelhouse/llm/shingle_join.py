@@ -154,10 +154,10 @@ def link_documents(documents: DataFrame, hundredths: int = 75) -> DataFrame:
     # A class has no more keys than its text has words.
     of_class = Window.partitionBy("stem")
     # Most texts that only have a passage in common share fewer keys than any similar pair.
-    shared = cut_lineage(shared.withColumn("keys", F.count("*").over(of_class)).where("keys > reserve").drop("keys"))
+    shared = write_rows(shared.withColumn("keys", F.count("*").over(of_class)).where("keys > reserve").drop("keys"))
     widths = shared.groupBy("key").agg(F.count("*").alias("width")).where("width > 1")
     numbered = classes.select(F.col("class").bitwiseAND(~0xFF).alias("stem"), "id")
-    members = cut_lineage(shared.join(widths, "key")
+    members = write_rows(shared.join(widths, "key")
                           .withColumns({"wide": F.count_if(F.col("width") > WIDE_KEY).over(of_class),
                                         "weight": F.sum("width").over(of_class), "keys": F.count("*").over(of_class)})
                           .where(f"keys > reserve and (width <= {WIDE_KEY} or wide > reserve)")

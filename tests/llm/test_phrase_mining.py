@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from reelhouse.llm.phrase_mining import mine_collocations, words_of
+from reelhouse.llm.phrase_mining import mine_collocations, plain_blocks, words_of
 
 COLUMNS = ["lang", "rank", "phrase", "a", "l", "r", "n", "score"]
 
@@ -68,7 +68,10 @@ def test_tables_without_frequent_phrases(spark):
     assert mine_collocations(spark.createDataFrame([("en", "a b c")], "lang string, text string")).collect() == []
 
 
-def test_words_of_long_texts_keep_their_hashes():
-    far = words_of(["x " * 300_000 + "word", "word"])
-    assert far.hashes[-1] == far.hashes[-2] == words_of(["Word"]).hashes[0]
-    assert far.pieces[-1] != far.pieces[-2]
+def test_blocks_end_where_pieces_do():
+    texts = ["x " * 300_000 + "word", "word. " * 50, "a b, c", ""]
+    blocks = list(plain_blocks(texts, size=100))
+    assert [w for b in blocks for w in b.split()] == [w for t in texts for w in t.replace(".", " ").replace(",", " ").encode().split()]
+    long = words_of(blocks[0])
+    assert long.hashes[-1] == words_of(b"word").hashes[0] and len(set(long.pieces)) == 1
+    assert all(len(b) <= 100 for b in blocks[1:])
