@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-PART_BYTES = 16_000_000
+PART_BYTES = 6_000_000
 
 
 def text_parts(documents: DataFrame, part_bytes: int = PART_BYTES) -> int:

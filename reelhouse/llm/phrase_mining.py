@@ -27,7 +27,7 @@ from reelhouse.llm.storage import write_rows
 LONGEST = 4
 BITS = 26
 BLOCK_BYTES = 1_000_000
-HELD_PHRASES = 1_000_000
+HELD_PHRASES = 500_000
 UNKNOWN_LANGUAGE = "und"
 SPACE, BREAK = 32, 10
 # A-Z in lower case, tabs as spaces, and every character that ends a piece as a line break.
