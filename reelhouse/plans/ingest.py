@@ -36,7 +36,7 @@ def csv_scan(spark: SparkSession, files: DataFrame) -> DataFrame:
 
 def contract_columns(files: DataFrame) -> DataFrame:
     """Header names unknown to the contract and contract columns missing from it, per file."""
-    headers = csv.file_headers(files)
+    headers = csv.header_names(files)
     return headers.select("file_id", F.explode(column_drift(F.col("header"), TITLE_COLUMNS)).alias("d")).select(
         "file_id", "d.column", "d.problem")
 

@@ -128,6 +128,12 @@ def file_headers(files: DataFrame, key: str = "file_id", body: str = "body") ->
     )
 
 
+def header_names(files: DataFrame, key: str = "file_id", body: str = "body") -> DataFrame:
+    """Header names of every file, ``(key, header)``, read from its first record alone."""
+    first = F.regexp_extract(F.col(body), r"\A\x{FEFF}?(?:\r?\n)*+" + _RECORD, 1)
+    return files.select(key, F.transform(split_fields(first), _unquote).alias("header"))
+
+
 def long_records(parsed: DataFrame, key: str = "file_id") -> DataFrame:
     """Every record cell: ``(key, record_no, column, value)``.
 
