@@ -129,9 +129,8 @@ def horror_comedy_directors(star) -> DataFrame:
     )
 
 
-def content_mix_by_year(star_or_titles) -> DataFrame:
-    """Movies and TV shows added per year, with the TV share of all additions."""
-    titles = getattr(star_or_titles, "dim_title", star_or_titles)
+def additions_by_year(titles: DataFrame) -> DataFrame:
+    """Movies, TV shows and all titles added per year."""
     return (
         titles.where(F.col("date_added").isNotNull())
         .groupBy(_year().alias("year_added"))
@@ -140,11 +139,19 @@ def content_mix_by_year(star_or_titles) -> DataFrame:
             F.count_if(F.col("type") == TV_SHOW).alias("tv_shows_added"),
             F.count(F.lit(1)).alias("total_added"),
         )
-        .withColumn("tv_share_pct", _share(F.col("tv_shows_added"), F.col("total_added")))
-        .orderBy("year_added")
     )
 
 
+def with_tv_share(additions: DataFrame) -> DataFrame:
+    return additions.withColumn("tv_share_pct", _share(F.col("tv_shows_added"), F.col("total_added")))
+
+
+def content_mix_by_year(star_or_titles) -> DataFrame:
+    """Movies and TV shows added per year, with the TV share of all additions."""
+    titles = getattr(star_or_titles, "dim_title", star_or_titles)
+    return with_tv_share(additions_by_year(titles)).orderBy("year_added")
+
+
 def _lagged(star) -> DataFrame:
     titles = star.dim_title.where(F.col("date_added").isNotNull() & F.col("release_year").isNotNull())
     return (

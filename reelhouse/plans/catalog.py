@@ -70,6 +70,18 @@ def dedup_titles(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return keep_first_per_group(raw, [*map(F.col, by), upper_one_to_one("title"), F.col("type")], "show_id")
 
 
+def title_groups(titles: DataFrame) -> DataFrame:
+    """The groups of which ``dedup_titles`` keeps one row each, a row for each title."""
+    return titles.select(upper_one_to_one("title").alias("_gk"), F.col("type").alias("_gt"))
+
+
+def in_title_groups(titles: DataFrame, groups: DataFrame, keep: bool = True) -> DataFrame:
+    """The titles that belong to ``groups``, or those that do not."""
+    keyed = titles.withColumn("_gk", upper_one_to_one("title")).withColumn("_gt", F.col("type"))
+    same = keyed["_gk"].eqNullSafe(groups["_gk"]) & keyed["_gt"].eqNullSafe(groups["_gt"])
+    return keyed.join(groups, same, "left_semi" if keep else "left_anti").drop("_gk", "_gt")
+
+
 def stage_titles(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Clean and de-duplicate landed titles into typed staged rows."""
     kept = dedup_titles(raw.select(*by, *TITLE_COLUMNS), by)

@@ -16,10 +16,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.functions import upper_one_to_one
 from reelhouse.operators.dimensional import build_bridge, build_dimension
 from reelhouse.plans import catalog, changes
-from reelhouse.plans.catalog import CatalogStar
+from reelhouse.plans.catalog import CatalogStar, in_title_groups, title_groups
 from reelhouse.sources.sinks import publish_table
 
 LIST_TABLES = ["title_genres", "title_directors", "known_countries", "director_country",
@@ -27,16 +26,6 @@ LIST_TABLES = ["title_genres", "title_directors", "known_countries", "director_c
 STORED = ["raw_titles", "stg_titles", *LIST_TABLES, *catalog.STAR_RELATIONS[1:]]
 
 
-def _group_keys(df: DataFrame) -> DataFrame:
-    return df.select(upper_one_to_one("title").alias("_gk"), F.col("type").alias("_gt"))
-
-
-def _in_groups(df: DataFrame, groups: DataFrame, keep: bool) -> DataFrame:
-    keyed = df.withColumn("_gk", upper_one_to_one("title")).withColumn("_gt", F.col("type"))
-    cond = keyed["_gk"].eqNullSafe(groups["_gk"]) & keyed["_gt"].eqNullSafe(groups["_gt"])
-    return keyed.join(groups, cond, "left_semi" if keep else "left_anti").drop("_gk", "_gt")
-
-
 def _by_id(df: DataFrame, ids: DataFrame, keep: bool) -> DataFrame:
     """Rows whose ``show_id`` is (or is not) among ``ids``; a missing id counts as a value."""
     other = ids.select(F.col("show_id").alias("_id"))
@@ -64,11 +53,11 @@ def refresh_with_changes(spark: SparkSession, feed: DataFrame, database: str) ->
     raw_new = changes.apply_changes(raw_old, feed).checkpoint()
 
     touched = raw_old.join(changed, "show_id", "left_semi").unionByName(raw_new.join(changed, "show_id", "left_semi"))
-    groups = _group_keys(touched).distinct().checkpoint()
+    groups = title_groups(touched).distinct().checkpoint()
     stg_old = t("stg_titles")
-    restaged = catalog.stage_titles(_in_groups(raw_new, groups, keep=True))
-    stg_new = _in_groups(stg_old, groups, keep=False).unionByName(restaged).checkpoint()
-    affected = (_in_groups(stg_old, groups, keep=True).select("show_id")
+    restaged = catalog.stage_titles(in_title_groups(raw_new, groups))
+    stg_new = in_title_groups(stg_old, groups, keep=False).unionByName(restaged).checkpoint()
+    affected = (in_title_groups(stg_old, groups).select("show_id")
                 .unionByName(restaged.select("show_id")).distinct().checkpoint())
 
     part = CatalogStar(None, staged=_by_id(stg_new, affected, True))

@@ -15,6 +15,7 @@ from reelhouse.functions import minutes_from_duration, parse_month_day_year, rea
 from reelhouse.operators import contract as contract_ops
 from reelhouse.plans import analyses, changes, deliveries, imputation, incremental, ingest, models, people, profile, quality, verified, warehouse
 from reelhouse.plans.catalog import TITLE_COLUMNS as TITLE_COLUMNS_, TITLE_CONTRACT, CatalogStar, dedup_titles, repaired_duration
+from reelhouse.plans.stored_titles import StoredTitles
 from reelhouse.session import run_folder, shared_dir, stream_folder
 from reelhouse.sources import catalog_files as csv_files
 from reelhouse.streaming import changes as streaming_changes
@@ -327,8 +328,10 @@ def run_change_feed_dedup(spark, folder):
 
 
 def run_incremental_title_upsert(spark, folder):
-    """The landed catalogue after applying the winning change of every title."""
-    return changes.apply_changes(title_rows(spark, folder), title_changes(spark, folder))
+    """The stored catalogue after merging the winning change of every title into it; begun with the landed titles."""
+    stored = StoredTitles(spark, stream_folder(spark, "current_titles", f"{folder}/title_rows.parquet"), title_rows(spark, folder))
+    stored.merge(title_changes(spark, folder))
+    return stored.titles()
 
 
 def run_title_version_history(spark, folder):

@@ -21,7 +21,7 @@ RECOMMENDED_CONF = {
 
 
 # Changes with the form of what streams store, so that a new form starts anew.
-STREAM_LAYOUT = "1"
+STREAM_LAYOUT = "2"
 
 
 def build_session(master: str | None = None, shuffle_partitions: int | None = None,

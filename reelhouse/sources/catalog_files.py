@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.functions.text import NULL_TOKENS
-from reelhouse.sources.bucket_store import child_names
+from reelhouse.sources.partitions import child_names
 
 # A quoted field: quote, any run of non-quotes or doubled quotes, quote.
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'

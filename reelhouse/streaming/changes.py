@@ -1,15 +1,14 @@
 """Streaming jobs over the catalogue change feed.
 
-Every job keeps its progress in a checkpoint folder and its results in bucket stores, whose updates
-carry the number of the micro-batch. A batch that is repeated after a stop starts from the state
-before it, so no change is lost or counted twice. An output and its checkpoint belong together.
+Every job keeps its progress in a checkpoint folder and its results in partitioned tables. A micro-batch writes under
+its own number, so one that is repeated after a stop loses and counts nothing twice. An output and its checkpoint
+belong together.
 
 * De-duplication keeps the ids it has seen in the state store (no watermark, since a redelivery may
   come arbitrarily late) and appends each new change once to a file sink.
-* Hourly counts keep one row per hour and title, stored by day; a batch rewrites the days it touched.
-* The upserted catalogue keeps the winning change of each title (greatest ``(changed_at, change_id)``)
-  beside the titles never changed, stored by hash of ``show_id``. Merging by ``max`` ignores order and
-  repeats, so it needs no de-duplication and late, older changes have no effect.
+* Hourly counts and rule failures add a few counted rows for each batch, which readers sum up.
+* The upserted catalogue is a stored table in which a batch rewrites only the partitions of titles it changes.
+* The content mix subtracts the titles that a batch changes as they were and adds them as they are.
 """
 
 from __future__ import annotations
@@ -17,22 +16,18 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.operators.contract import Contract
 from reelhouse.plans import analyses, changes
-from reelhouse.plans.catalog import TITLE_COLUMNS, TITLE_CONTRACT, stage_titles, dim_title
-from reelhouse.sources.bucket_store import BucketStore, child_names
+from reelhouse.plans.catalog import TITLE_CONTRACT, dim_title, in_title_groups, stage_titles, title_groups
+from reelhouse.plans.stored_titles import StoredTitles
+from reelhouse.sources.partitions import read_steps, store_step
 
 HOUR_TITLES = "hour bigint, show_id string, n_changes bigint, n_upserts bigint, n_deletes bigint"
-HOUR_COUNTS = "window_start timestamp, n_changes bigint, n_upserts bigint, n_deletes bigint, n_titles bigint"
 RULE_COUNTS = "column string, check string, n_failures bigint"
-CONTENT_MIX = "year_added bigint, movies_added bigint, tv_shows_added bigint, total_added bigint, tv_share_pct double"
-# A title never changed has no change columns.
-TITLE_STATES = "show_id string, changed_at timestamp, change_id bigint, op string, " + ", ".join(
-    f"`{c}` string" for c in TITLE_COLUMNS if c != "show_id")
-TITLES_PER_BUCKET = 100_000
+ADDITIONS = "year_added bigint, movies_added bigint, tv_shows_added bigint, total_added bigint"
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
@@ -84,21 +79,12 @@ def dedup_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
     return spark.read.parquet(output)
 
 
-def _count_hours(titles: BucketStore, counts: BucketStore, batch: DataFrame, batch_id: int) -> None:
-    """Add a batch's new changes to the hours they happened in and count those days' hours again."""
-    # UTC hours from epoch arithmetic, whatever the session time zone.
+def _count_hours(batch: DataFrame) -> DataFrame:
+    """Changes per title and the UTC hour they happened in, whatever the session time zone."""
     hour = F.floor(F.unix_seconds(F.col("changed_at")) / 3600).cast("bigint")
-    day = F.floor(F.col("hour") / 24)
-    fresh = batch.where("changed_at is not null").select(
-        hour.alias("hour"), "show_id", F.lit(1).cast("bigint").alias("n_changes"),
-        (F.col("op") == "upsert").cast("bigint").alias("n_upserts"), (F.col("op") == "delete").cast("bigint").alias("n_deletes"))
-    summed = [F.sum(c).alias(c) for c in ("n_changes", "n_upserts", "n_deletes")]
-    with kept_in_memory(fresh.groupBy("hour", "show_id").agg(*summed)) as new:
-        days = [r[0] for r in new.select(day).distinct().collect()]
-        merged = titles.read(days, before=batch_id).unionByName(new).groupBy("hour", "show_id").agg(*summed)
-        titles.replace(batch_id, merged, day, days)
-    by_hour = titles.read(days).groupBy("hour").agg(*summed, F.count("show_id").alias("n_titles"))
-    counts.replace(batch_id, by_hour.withColumn("window_start", F.timestamp_seconds(F.col("hour") * 3600)), day, days)
+    return batch.where("changed_at is not null").groupBy(hour.alias("hour"), "show_id").agg(
+        F.count(F.lit(1)).alias("n_changes"), F.count_if(F.col("op") == "upsert").alias("n_upserts"),
+        F.count_if(F.col("op") == "delete").alias("n_deletes"))
 
 
 def hourly_counts_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
@@ -107,22 +93,17 @@ def hourly_counts_stream(spark: SparkSession, source: str, output: str, checkpoi
 
     No watermark is set, as a change delivered days late must still count in its own hour.
     """
-    titles, counts = BucketStore(spark, f"{output}/titles", HOUR_TITLES), BucketStore(spark, f"{output}/counts", HOUR_COUNTS)
     query = (
         change_stream(spark, source, max_files_per_trigger).dropDuplicates(["change_id"])
         .writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, batch_id: _count_hours(titles, counts, batch, batch_id))
+        .foreachBatch(lambda batch, batch_id: store_step(_count_hours(batch), output, batch_id) and None)
         .trigger(availableNow=True).start()
     )
     _finish(query)
-    return counts.read()
-
-
-def _replace_counts(store: BucketStore, batch: DataFrame, batch_id: int) -> None:
-    """Put the updated rule counts in place of the earlier ones."""
-    with kept_in_memory(batch) as updated:
-        others = store.read(before=batch_id).join(updated, ["column", "check"], "left_anti")
-        store.replace(batch_id, others.unionByName(updated), F.lit(0))
+    summed = [F.sum(c).alias(c) for c in ("n_changes", "n_upserts", "n_deletes")]
+    titles = read_steps(spark, output, HOUR_TITLES).groupBy("hour", "show_id").agg(*summed)
+    return (titles.groupBy("hour").agg(*summed, F.count("show_id").alias("n_titles"))
+            .select(F.timestamp_seconds(F.col("hour") * 3600).alias("window_start"), "n_changes", "n_upserts", "n_deletes", "n_titles"))
 
 
 def contract_monitor_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
@@ -138,58 +119,32 @@ def contract_monitor_stream(spark: SparkSession, source: str, output: str, check
         .select(F.explode(failed).alias("r")).select("r.column", "r.check")
         .groupBy("column", "check").agg(F.count(F.lit(1)).alias("n_failures"))
     )
-    store = BucketStore(spark, output, RULE_COUNTS)
     query = (
         counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, batch_id: _replace_counts(store, batch, batch_id))
+        .foreachBatch(lambda batch, batch_id: store_step(batch, output, batch_id) and None)
         .trigger(availableNow=True).start()
     )
     _finish(query)
     rules = spark.createDataFrame([(c, chk) for (c, chk) in preds], "column string, check string")
-    return rules.join(store.read(), ["column", "check"], "left").select(
+    # Each batch stores the new totals of the rules it raised, and totals only grow.
+    totals = read_steps(spark, output, RULE_COUNTS).groupBy("column", "check").agg(F.max("n_failures").alias("n_failures"))
+    return rules.join(totals, ["column", "check"], "left").select(
         "column", "check", F.coalesce("n_failures", F.lit(0)).cast("bigint").alias("n_failures"))
 
 
-def _title_store(spark: SparkSession, base: DataFrame, output: str) -> tuple[BucketStore, Column]:
-    """The store of the upserted catalogue, begun with ``base``, and the bucket of a title."""
-    begun = [int(n.split("=")[1]) for n in child_names(spark, output) if n.startswith("buckets=")]
-    n_buckets = begun[0] if begun else base.count() // TITLES_PER_BUCKET + 1
-    store = BucketStore(spark, f"{output}/buckets={n_buckets}", TITLE_STATES)
-    bucket = F.pmod(F.xxhash64("show_id"), F.lit(n_buckets))
-    if not store.exists():
-        never = [F.lit(None).cast(t).alias(c) for c, t in (("changed_at", "timestamp"), ("change_id", "bigint"), ("op", "string"))]
-        store.replace(0, base.select(*TITLE_COLUMNS, *never), bucket)
-    return store, bucket
-
-
-def _upsert_batch(store: BucketStore, bucket: Column, batch: DataFrame, number: int) -> None:
-    """Merge a batch of changes into the buckets of the titles it changes."""
-    with kept_in_memory(changes.winning_changes(batch)) as fresh:
-        touched = [r[0] for r in fresh.select(bucket).distinct().collect()]
-        stored = store.read(touched, before=number)
-        winners = changes.winning_changes(stored.where("op is not null").unionByName(fresh))
-        unchanged = stored.where("op is null").join(winners.select("show_id"), "show_id", "left_anti")
-        store.replace(number, unchanged.unionByName(winners), bucket, touched)
-
-
-def _current_titles(store: BucketStore) -> DataFrame:
-    return store.read().where("op is null or op = 'upsert'").select(*TITLE_COLUMNS)
-
-
 def title_upsert_stream(spark: SparkSession, base: DataFrame, source: str, output: str, checkpoint: str,
                         max_files_per_trigger: int | None = None,
-                        after: Callable[[DataFrame, int], None] | None = None) -> DataFrame:
+                        before: Callable[[DataFrame, DataFrame, DataFrame, int], None] | None = None) -> DataFrame:
     """``base`` upserted with every change read so far, stored under ``output``.
 
-    ``base`` is read once, when the output is begun. ``after`` is called after each batch with the
-    current catalogue and the number of the update.
+    ``base`` is read once, when the output is begun. ``before`` is called before each update with the
+    catalogue before and after it, the changed ids and the number of the update.
     """
-    store, bucket = _title_store(spark, base, output)
+    stored = StoredTitles(spark, output, base)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        _upsert_batch(store, bucket, batch, batch_id + 1)
-        if after is not None:
-            after(_current_titles(store), batch_id + 1)
+        number = batch_id + 1
+        stored.merge(batch, number, before and (lambda old, new, changed: before(old, new, changed, number)))
 
     query = (
         change_stream(spark, source, max_files_per_trigger)
@@ -197,18 +152,37 @@ def title_upsert_stream(spark: SparkSession, base: DataFrame, source: str, outpu
         .trigger(availableNow=True).start()
     )
     _finish(query)
-    return _current_titles(store)
+    return stored.titles()
+
+
+def _additions(catalogue: DataFrame) -> DataFrame:
+    return analyses.additions_by_year(dim_title(stage_titles(catalogue)))
+
+
+def additions_changed(old: DataFrame, new: DataFrame, changed: DataFrame) -> DataFrame:
+    """What an update of the catalogue adds to the yearly counts; negative where it takes away.
+
+    Staging keeps one row for each title and type, so a change can bring up or hide another title of the same name. All
+    titles that share a name and type with a changed one are staged as they were and as they are; no others.
+    """
+    touched = old.join(changed, "show_id", "left_semi").unionByName(new.join(changed, "show_id", "left_semi"))
+    groups = title_groups(touched).distinct()
+    before, after = (_additions(in_title_groups(titles, groups)) for titles in (old, new))
+    counts = before.columns[1:]
+    taken = before.select("year_added", *[(-F.col(c)).alias(c) for c in counts])
+    return after.unionByName(taken).groupBy("year_added").agg(*[F.sum(c).alias(c) for c in counts])
 
 
 def content_mix_stream(spark: SparkSession, base: DataFrame, source: str, output: str, checkpoint: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Yearly movie/TV addition mix of the upserted catalogue, rewritten after each batch."""
-    mix = BucketStore(spark, f"{output}/content_mix", CONTENT_MIX)
+    """Yearly movie/TV addition mix of the upserted catalogue, kept current by what each batch adds and takes away."""
+    mix = f"{output}/additions"
+    store_step(_additions(base), mix, 0)
 
-    def rewrite_mix(catalogue: DataFrame, number: int) -> None:
-        mix.replace(number, analyses.content_mix_by_year(dim_title(stage_titles(catalogue))), F.lit(0))
+    def update_mix(old: DataFrame, new: DataFrame, changed: DataFrame, number: int) -> None:
+        store_step(additions_changed(old, new, changed), mix, number)
 
-    catalogue = title_upsert_stream(spark, base, source, f"{output}/titles", checkpoint, max_files_per_trigger, after=rewrite_mix)
-    if not mix.exists():
-        rewrite_mix(catalogue, 0)
-    return mix.read().orderBy("year_added")
+    title_upsert_stream(spark, base, source, f"{output}/titles", checkpoint, max_files_per_trigger, update_mix)
+    additions = read_steps(spark, mix, ADDITIONS)
+    counts = [F.sum(c).alias(c) for c in additions.columns[1:4]]
+    return analyses.with_tv_share(additions.groupBy("year_added").agg(*counts).where("total_added > 0")).orderBy("year_added")

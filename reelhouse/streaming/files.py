@@ -6,19 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.plans.ingest import file_verdicts, last_accepted, typed_records
-from reelhouse.sources.bucket_store import BucketStore
+from reelhouse.sources.partitions import read_steps, store_step
 from reelhouse.sources.sinks import publish_table
 from reelhouse.streaming.changes import kept_in_memory
 
 FILE_LOG = "file_id bigint, file_name string, landed_at timestamp, accepted boolean, n_records bigint"
 
 
-def _judge_batch(log: BucketStore, batch: DataFrame, batch_id: int, metadata: DataFrame, database: str, table: str) -> None:
+def _judge_batch(log: str, batch: DataFrame, batch_id: int, metadata: DataFrame, database: str, table: str) -> None:
     """Log the verdicts of a batch, then load its newest accepted delivery if none is newer."""
     with kept_in_memory(batch.join(metadata, "file_id")) as files:
-        log.replace(batch_id, file_verdicts(files), F.lit(batch_id), [batch_id])
-        newest = last_accepted(log.read())
-        if newest is not None and newest == last_accepted(log.read([batch_id])):
+        judged = store_step(file_verdicts(files), log, batch_id)
+        newest = last_accepted(read_steps(batch.sparkSession, log, FILE_LOG))
+        if newest is not None and newest == last_accepted(judged):
             publish_table(typed_records(files, newest), table, database)
 
 
@@ -39,11 +39,10 @@ def file_ingest_stream(spark: SparkSession, landing: str, metadata: DataFrame, l
                 F.col("value").alias("body"))
     )
     meta = metadata.select("file_id", "file_name", "landed_at")
-    log = BucketStore(spark, log_path, FILE_LOG)
     query = (
         stream.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, batch_id: _judge_batch(log, batch, batch_id, meta, database, table))
+        .foreachBatch(lambda batch, batch_id: _judge_batch(log_path, batch, batch_id, meta, database, table))
         .trigger(availableNow=True).start()
     )
     query.awaitTermination()
-    return log.read().select("file_id", "file_name", "accepted", "n_records")
+    return read_steps(spark, log_path, FILE_LOG).select("file_id", "file_name", "accepted", "n_records")

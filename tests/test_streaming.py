@@ -10,9 +10,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from reelhouse.plans import analyses, changes, runners
+from reelhouse.plans import analyses, changes, runners, stored_titles
 from reelhouse.plans.catalog import dim_title, stage_titles
-from reelhouse.sources.bucket_store import BucketStore
 from reelhouse.streaming import changes as streaming
 from tests.compare import normalise
 from tests.conftest import data_dir
@@ -119,7 +118,7 @@ def test_delete_that_empties_a_bucket_is_applied(spark, monkeypatch):
 
     from reelhouse.plans.catalog import TITLE_COLUMNS
 
-    monkeypatch.setattr(streaming, "TITLES_PER_BUCKET", 1)
+    monkeypatch.setattr(stored_titles, "TITLES_PER_BUCKET", 1)
     # made-up catalogue and changes for the test
     schema = ", ".join(f"`{c}` string" for c in TITLE_COLUMNS)
     base = spark.createDataFrame([("a1", "Movie", "A"), ("b2", "Movie", "B")], "show_id string, type string, title string") \
@@ -144,35 +143,53 @@ def test_delete_that_empties_a_bucket_is_applied(spark, monkeypatch):
     assert sorted(r.show_id for r in got.collect()) == ["a1", "c3"]
 
 
-def test_a_stop_half_way_loses_and_repeats_nothing(spark):
+@pytest.mark.parametrize("replaced", [True, False])
+def test_a_stop_half_way_loses_and_repeats_nothing(spark, monkeypatch, replaced):
+    """The third update stops after it replaced the partitions, or after it lost one that it was about to replace."""
+    monkeypatch.setattr(stored_titles, "TITLES_PER_BUCKET", 100)
     folder = data_dir("odd")
     base, feed = runners.title_rows(spark, folder), runners.title_changes(spark, folder)
     src = os.path.dirname(_feed_in_parts(folder)[0])
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    overwrite, updates = stored_titles.overwrite_partitions, []
+
+    def stop_at_third(rows, table, column):
+        updates.append(table)
+        if len(updates) != 3:
+            return overwrite(rows, table, column)
+        if replaced:
+            overwrite(rows, table, column)
+        else:
+            shutil.move(f"{table}/bucket=0", tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+        raise RuntimeError("made-up stop before the batch is done")
+
+    monkeypatch.setattr(stored_titles, "overwrite_partitions", stop_at_third)
+    with pytest.raises(StreamingQueryException):
+        streaming.content_mix_stream(spark, base, src, f"{work}/cat", f"{work}/ck", 1)
+    mix = streaming.content_mix_stream(spark, base, src, f"{work}/cat", f"{work}/ck", 1)
+    assert len(updates) == 5
+    expected = changes.apply_changes(base, feed)
+    assert _rows(stored_titles.StoredTitles(spark, f"{work}/cat/titles", base).titles()) == _rows(expected)
+    assert _rows(mix) == _rows(analyses.content_mix_by_year(dim_title(stage_titles(expected))))
 
-    def stop(catalogue, number):
-        if number == 3:
-            raise RuntimeError("made-up stop after the update, before the batch is done")
 
-    with pytest.raises(StreamingQueryException):
-        streaming.title_upsert_stream(spark, base, src, f"{work}/cat", f"{work}/ck", 1, after=stop)
-    numbers = []
-    got = streaming.title_upsert_stream(spark, base, src, f"{work}/cat", f"{work}/ck", 1, after=lambda _, n: numbers.append(n))
-    assert numbers == [3, 4]
-    assert _rows(got) == _rows(changes.apply_changes(base, feed))
-
-
-def test_an_update_that_fails_leaves_the_table(spark):
-    store = BucketStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), "id bigint")
-    assert not store.exists() and store.read().count() == 0
-    bucket = F.col("id") % 4
-    store.replace(0, spark.range(8), bucket)
-    with pytest.raises(Exception, match="made up"):
-        store.replace(1, spark.range(8).select(F.raise_error(F.lit("made up")).cast("long").alias("id")), F.lit(1), [1])
-    assert sorted(r.id for r in store.read().collect()) == list(range(8))
-    store.replace(1, spark.range(9, 10), bucket, [1, 2])
-    assert sorted(r.id for r in store.read().collect()) == [0, 3, 4, 7, 9]
-    assert sorted(r.id for r in store.read([1, 2], before=1).collect()) == [1, 2, 5, 6]
+def test_a_merge_leaves_other_partitions_alone(spark, monkeypatch):
+    monkeypatch.setattr(stored_titles, "TITLES_PER_BUCKET", 50)
+    folder = data_dir("odd")
+    base, feed = runners.title_rows(spark, folder), runners.title_changes(spark, folder)
+    one = feed.where(F.col("show_id") == feed.agg(F.min("show_id")).first()[0])
+    stored = stored_titles.StoredTitles(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), base)
+
+    def files():
+        return {os.path.join(at, name) for at, _, names in os.walk(stored.folder) for name in names if name.endswith(".parquet")}
+
+    first = files()
+    stored.merge(one)
+    second = files()
+    assert len(first - second) == len(second - first) == 1 and len(first) > 2
+    for changes_again in (feed.limit(0), feed, one, feed):
+        stored.merge(changes_again)
+    assert _rows(stored.titles()) == _rows(changes.apply_changes(base, feed))
 
 
 @pytest.mark.parametrize("job", [runners.run_streaming_change_counts_by_hour, runners.run_streaming_contract_monitor,
