@@ -3,13 +3,16 @@
 A statement takes fewer bytes if the compressor has seen the same wording before. Every sentence or line is
 compressed with all templates as its dictionary, and those that gain enough are candidates. Lines that continue
 the text of a licence join into one statement. Its licence is the one it names or, if it names none, the one whose
-text saves most.
+text saves most. The wording then decides: word by word against the nearest template, a statement must share words that
+grant something and must not deny them. What it words differently is reported with it.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from difflib import SequenceMatcher
+from functools import lru_cache
 
 import pandas as pd
 import zstandard
@@ -97,6 +100,12 @@ NAME = re.compile("|".join(f"(?P<n{i}>{pattern})" for i, pattern in enumerate(NA
 PARTS = {"NC": r"\bnc|non-?comm", "SA": r"\bsa|share", "ND": r"\bnd|deriv"}
 PIECE = re.compile(r"\S.*?(?:[.!?](?=\s)|(?=\n)|\Z)", re.S)
 VERSION = re.compile(r"(?<![0-9])(?<![0-9]\.)([0-9]{1,2}(?:\.[0-9]+)*)(?![0-9a-z])")
+WORD = re.compile(r"[^\W_]+(?:[.'-][^\W_]+)*")
+# Words that put a work under a licence, and words that take it back if they stand shortly before.
+GRANTS = {"under", "licensed", "released", "distributed", "governed", "available", "terms", "dedicated", "permission", "permitted",
+          "redistribute", "redistribution", "waived"}
+DENIALS = {"not", "no", "never", "neither", "nor", "cannot", "isn't", "aren't", "wasn't", "without", "unlike"}
+DENIAL_REACH = 3
 # Shares of its bytes that a statement with a name, and one that names nothing, must save.
 NAMED_SAVES, TEXT_SAVES = 0.2, 0.5
 # Shorter pieces, such as the numbers of a list and the ends of wrapped lines, do not end a stretch.
@@ -126,6 +135,11 @@ def named_licenses(plain: str) -> dict[str, str | None]:
     return found
 
 
+def _family(licence: str) -> str:
+    """The licences whose statements have the same wording."""
+    return "CC-BY" if licence.startswith("CC-BY") else licence
+
+
 class LicenseMatcher:
     """Finds licence statements and names their licences."""
 
@@ -135,14 +149,45 @@ class LicenseMatcher:
         self._texts = _compressor(" ".join(TEXTS.values()))
         self._wording = _plain(" ".join(TEXTS.values()))
         self._each = {name: _compressor(text) for name, text in TEXTS.items()}
+        self._templates = {name: [WORD.findall(_plain(text))] for name, text in TEXTS.items()}
+        for sentence in PIECE.findall(STATEMENTS):
+            for name in named_licenses(_plain(sentence)):
+                self._templates.setdefault(_family(name), []).append(WORD.findall(_plain(sentence)))
+        self.differences = lru_cache(10_000)(self._differences)
 
     def _saved(self, plain: str, compressor: zstandard.ZstdCompressor) -> float:
         data = plain.encode()
         return 1 - len(compressor.compress(data)) / len(self._alone.compress(data))
 
+    def _differences(self, plain: str, licence: str) -> tuple[str, ...] | None:
+        """What a statement words differently from the licence's nearest template; none if it does not grant the licence.
+
+        A difference is written as the template's words, ``>`` and the statement's. Words before the first and after the last
+        common one are no differences, as a statement may quote a part or stand within a sentence. A name on its own, such as
+        a heading, grants the licence.
+        """
+        words = WORD.findall(plain)
+        if not set(WORD.findall(VERSION.sub(" ", NAME.sub(" ", plain)))) - {"the", "version", "license", "licence"}:
+            return ()
+        aligned = [(template, SequenceMatcher(None, template, words, autojunk=False)) for template in self._templates[_family(licence)]]
+        template, nearest = max(aligned, key=lambda t: (sum(b.size for b in t[1].get_matching_blocks()), -len(t[0])))
+        common = {b.b + i for b in nearest.get_matching_blocks() for i in range(b.size)}
+        grants = [i for i in common if words[i] in GRANTS]
+        denied = any(words[j] in DENIALS and j not in common for i in grants for j in range(max(0, i - DENIAL_REACH), i))
+        if not grants or denied:
+            return None
+        codes = nearest.get_opcodes()
+        equal = [i for i, code in enumerate(codes) if code[0] == "equal"]
+        return tuple(f"{' '.join(template[a:b])} > {' '.join(words[c:d])}".strip()
+                     for kind, a, b, c, d in codes[equal[0]:equal[-1]] if kind != "equal")
+
     def matches(self, statement: str) -> list[tuple[str, float, str | None]]:
-        """Each licence stated, the share of bytes that the templates save, and the version stated."""
+        """Each licence granted, the share of bytes that the templates save, and the version stated."""
         plain = _plain(statement)
+        return [found for found in self._candidates(plain) if self.differences(plain, found[0]) is not None]
+
+    def _candidates(self, plain: str) -> list[tuple[str, float, str | None]]:
+        """The licences that a statement names or, without a name, the one whose text saves most."""
         saved = self._saved(plain, self._all)
         if saved < NAMED_SAVES:
             return []
@@ -193,7 +238,7 @@ class LicenseMatcher:
 
 
 def scan_licenses(documents: DataFrame) -> DataFrame:
-    """One row for each licence statement: ``doc_id``, ``license``, ``version``, ``statement`` and ``saved``.
+    """One row for each licence statement: ``doc_id``, ``license``, ``version``, ``statement``, ``saved`` and ``differences``.
 
     Whole texts are read. A statement of several licences has a row for each. Null and empty texts have no statements;
     repeated rows and repeated statements each count. Other columns are ignored.
@@ -204,8 +249,9 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
             found = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 for statement in matcher.statements(text):
-                    found += [(doc_id, name, version, statement.strip(), saved) for name, saved, version in matcher.matches(statement)]
-            yield pd.DataFrame(found, columns=["doc_id", "license", "version", "statement", "saved"]).astype({"doc_id": "Int64"})
+                    found += [(doc_id, name, version, statement.strip(), saved, [*matcher.differences(_plain(statement), name)])
+                              for name, saved, version in matcher.matches(statement)]
+            yield pd.DataFrame(found, columns=["doc_id", "license", "version", "statement", "saved", "differences"]).astype({"doc_id": "Int64"})
 
     return (documents.where(F.col("text").isNotNull()).select("doc_id", "text")
-            .mapInPandas(scan, "doc_id long, license string, version string, statement string, saved double"))
+            .mapInPandas(scan, "doc_id long, license string, version string, statement string, saved double, differences array<string>"))

@@ -80,3 +80,19 @@ def test_wrapped_licence_text_is_one_statement(name, version):
 def test_statement_of_two_licences():
     found = LicenseMatcher().matches("You may use it under the MIT license or the Apache License 2.0.")
     assert [(name, version) for name, _, version in found] == [("MIT", None), ("Apache-2.0", "2.0")]
+
+
+@pytest.mark.parametrize("sentence", [
+    "This software is not licensed under the MIT License.",
+    "The committee compared the MIT License with the GPL and rejected both.",
+    "the Apache license plate fell off",
+])
+def test_a_name_without_a_grant_is_no_statement(sentence):
+    assert LicenseMatcher().matches(sentence) == []
+
+
+def test_changed_wording_is_reported():
+    matcher, altered = LicenseMatcher(), TEXTS["MIT"].replace("free of charge", "for a fee")
+    assert [name for name, *_ in matcher.matches(altered)] == ["MIT"]
+    assert matcher.differences(" ".join(altered.lower().split()), "MIT") == ("free of charge > for a fee",)
+    assert matcher.differences(" ".join(TEXTS["MIT"].lower().split()), "MIT") == ()
