@@ -96,7 +96,7 @@ def hourly_counts_stream(spark: SparkSession, source: str, output: str, checkpoi
     query = (
         change_stream(spark, source, max_files_per_trigger).dropDuplicates(["change_id"])
         .writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, batch_id: store_step(_count_hours(batch), output, batch_id) and None)
+        .foreachBatch(lambda batch, batch_id: store_step(_count_hours(batch), output, batch_id))
         .trigger(availableNow=True).start()
     )
     _finish(query)
@@ -121,7 +121,7 @@ def contract_monitor_stream(spark: SparkSession, source: str, output: str, check
     )
     query = (
         counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, batch_id: store_step(batch, output, batch_id) and None)
+        .foreachBatch(lambda batch, batch_id: store_step(batch, output, batch_id))
         .trigger(availableNow=True).start()
     )
     _finish(query)
