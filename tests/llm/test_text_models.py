@@ -2,6 +2,8 @@
 
 import itertools
 import random
+import re
+import timeit
 import tracemalloc
 
 import numpy as np
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.llm.language_field import fit_language_field, forward_backward, label_shares, language_predictor
 from reelhouse.llm.toxicity_network import ToxicityNetwork, cut_windows, fit_toxicity, toxicity_scorer
-from reelhouse.llm.word_features import WordTable
+from reelhouse.llm.word_features import WordTable, find_words
 
 # Made up for the test: syllables of two invented languages, and an invented insult.
 SYLLABLES = {"aa": ["ka", "lo", "mi", "tur"], "bb": ["sch", "ein", "ung", "ker"]}
@@ -122,3 +124,11 @@ def test_windows_cover_every_word():
     windows, owners = cut_windows(block)
     for i, words in enumerate(block):
         assert set(words.tolist()) == set(windows[owners == i].ravel().tolist()) - {0}
+
+
+def test_words_are_stretches_of_letters_and_found_about_as_fast_as_by_a_plain_pattern():
+    assert find_words("x²y ½ Ⅷ 一二 a1b_c é٣") == ["x", "y", "一二", "a", "b", "c", "é"]
+    text, plain = made_up_text(random.Random(3), "bb", 20_000), re.compile(r"[^\W\d_]+")
+    assert find_words(text) == plain.findall(text)
+    taken, least = (min(timeit.repeat(lambda: find(text), number=1, repeat=5)) for find in (find_words, plain.findall))
+    assert taken < 6 * least
