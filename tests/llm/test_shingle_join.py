@@ -107,3 +107,9 @@ def test_shingles():
     assert len(shingle_set("a b c d e a b c d e", words)) == 5
     assert shingle_set("A b", words).tolist() == shingle_set("a  B", words).tolist()
     assert len(shingle_set(None, words)) == 0
+
+
+def test_few_texts_beyond_the_wanted_ones_are_looked_up(spark):
+    wanted = spark.range(0, 300_000, 100)
+    passed = {r.id for r in spark.range(300_000).where(shingle_join.may_be_in(wanted)("id")).collect()}
+    assert passed >= set(range(0, 300_000, 100)) and len(passed) < 3200
