@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelhouse.sources.tables import COMPRESSION
+
 STEP = "step"
 
 
@@ -33,7 +35,7 @@ def store_step(rows: DataFrame, folder: str, number: int) -> DataFrame:
     """The rows of step ``number`` as stored in ``folder``; ``rows`` are computed only if the step is not complete."""
     spark, target = rows.sparkSession, f"{folder}/{STEP}={number}"
     if not is_complete(spark, target):
-        rows.write.mode("overwrite").parquet(target)
+        rows.write.mode("overwrite").option("compression", COMPRESSION).parquet(target)
     return spark.read.schema(rows.schema).parquet(target)
 
 
@@ -51,4 +53,5 @@ def read_steps(spark: SparkSession, folder: str, schema: str) -> DataFrame:
 
 def overwrite_partitions(rows: DataFrame, folder: str, column: str) -> None:
     """``rows`` become the whole content of the partitions by ``column`` that they belong to."""
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(folder)
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", COMPRESSION)
+     .partitionBy(column).parquet(folder))

@@ -14,6 +14,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelhouse.sources.tables import COMPRESSION
+
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
 
@@ -30,12 +32,21 @@ def ensure_database(spark: SparkSession, database: str) -> None:
 
 def publish_table(df: DataFrame, name: str, database: str = "catalog") -> DataFrame:
     """Store ``df`` as ``database.name``, replacing it in full; return the stored table."""
-    spark = df.sparkSession
+    return serve_version(df.sparkSession, write_version(df, name, database), name, database)
+
+
+def write_version(df: DataFrame, name: str, database: str) -> str:
+    """Write ``df`` as a version of ``database.name`` that readers do not see yet; return its folder."""
+    warehouse = df.sparkSession.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    version = f"{warehouse}/versions/{_check_name(database)}/{_check_name(name)}/{uuid.uuid4().hex}"
+    df.write.option("compression", COMPRESSION).parquet(version)
+    return version
+
+
+def serve_version(spark: SparkSession, version: str, name: str, database: str) -> DataFrame:
+    """Let readers of ``database.name`` see the rows in ``version``; return the table."""
     ensure_database(spark, database)
     full = f"{_check_name(database)}.{_check_name(name)}"
-    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-    version = f"{warehouse}/versions/{database}/{name}/{uuid.uuid4().hex}"
-    df.write.parquet(version)
     written = spark.read.parquet(version)
     if spark.catalog.tableExists(full) and spark.table(full).dtypes == written.dtypes:
         spark.sql(f"ALTER TABLE {full} SET LOCATION '{version}'")

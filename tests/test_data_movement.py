@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from reelhouse.operators import matches
-from reelhouse.plans.catalog import TITLE_COLUMNS, dedup_titles
+from reelhouse.plans.catalog import TITLE_COLUMNS, CatalogStar, dedup_titles
 
 TITLES = ", ".join(f"`{c}` string" for c in TITLE_COLUMNS)
 CHANGES = f"change_id long, changed_at timestamp, extracted_at timestamp, op string, {TITLES}"
@@ -35,6 +35,11 @@ def test_titles_alone_in_their_group_are_not_shuffled(spark):
     assert kept.count() == 400 and set(places(kept).values()) == {1}
 
 
+def test_given_staged_titles_are_not_stored_again(spark):
+    staged = CatalogStar(catalogue(spark, 8)).stg_titles
+    assert CatalogStar(None, staged=staged).with_stored_lists().stg_titles is staged
+
+
 def test_matching_is_exact_when_all_bits_collide(spark, monkeypatch):
     monkeypatch.setattr(matches, "WORDS", 1)
     rows = spark.createDataFrame([(i,) for i in range(500)] + [(None,), (None,)], "a int")
