@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelhouse.operators.matches import rows_matching
 from reelhouse.plans.catalog import TITLE_COLUMNS
 
 CHANGE_COLUMNS = ["change_id", "changed_at", "extracted_at", "op"] + TITLE_COLUMNS
@@ -48,10 +49,13 @@ def apply_changes(current: DataFrame, changes: DataFrame) -> DataFrame:
     are, repeats included.  The result depends only on the set of changes, so
     applying the same changes again changes nothing.
     """
-    winners = winning_changes(changes)
-    untouched = current.select(*TITLE_COLUMNS).join(winners.select("show_id"), "show_id", "left_anti")
-    upserted = winners.where(F.col("op") == "upsert").select(*TITLE_COLUMNS)
-    return untouched.select(*TITLE_COLUMNS).unionByName(upserted)
+    return apply_winners(current, winning_changes(changes))
+
+
+def apply_winners(current: DataFrame, winners: DataFrame) -> DataFrame:
+    """:func:`apply_changes` for changes of which only the winners are left."""
+    untouched = rows_matching(current.select(*TITLE_COLUMNS), winners.where("show_id is not null"), ["show_id"], keep=False)
+    return untouched.unionByName(winners.where(F.col("op") == "upsert").select(*TITLE_COLUMNS))
 
 
 def next_change(deduped: DataFrame, bucket_seconds: int = 3600) -> DataFrame:

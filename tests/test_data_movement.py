@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from reelhouse.operators import matches
+from reelhouse.plans import changes
 from reelhouse.plans.catalog import TITLE_COLUMNS, CatalogStar, dedup_titles
 
 TITLES = ", ".join(f"`{c}` string" for c in TITLE_COLUMNS)
@@ -40,6 +41,11 @@ def test_given_staged_titles_are_not_stored_again(spark):
     assert CatalogStar(None, staged=staged).with_stored_lists().stg_titles is staged
 
 
+def test_unchanged_titles_are_not_shuffled(spark):
+    current = changes.apply_changes(catalogue(spark), change(spark, "s7"))
+    assert current.count() == 400 and places(current) == {"0": 1, "1": 1, "2": 1, "3": 1, "new": 1}
+
+
 def test_matching_is_exact_when_all_bits_collide(spark, monkeypatch):
     monkeypatch.setattr(matches, "WORDS", 1)
     rows = spark.createDataFrame([(i,) for i in range(500)] + [(None,), (None,)], "a int")
