@@ -12,9 +12,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelhouse.operators.matches import split_by_match
 from reelhouse.plans import changes
 from reelhouse.plans.catalog import TITLE_COLUMNS
 from reelhouse.sources.partitions import child_names, is_complete, last_step, overwrite_partitions, store_step
+from reelhouse.sources.tables import COMPRESSION
 
 BUCKET = "bucket"
 TITLES_PER_BUCKET = 100_000
@@ -39,7 +41,8 @@ class StoredTitles:
         if not is_complete(spark, self.folder):
             never = [F.lit(None).cast(t).alias(c) for c, t in (("changed_at", "timestamp"), ("change_id", "bigint"), ("op", "string"))]
             states = base.select(*TITLE_COLUMNS, *never).withColumn(BUCKET, self._bucket)
-            states.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(self.folder)
+            (states.repartition(BUCKET).write.mode("overwrite").option("compression", COMPRESSION)
+             .partitionBy(BUCKET).parquet(self.folder))
 
     def _states(self) -> DataFrame:
         return self._spark.read.schema(f"{TITLE_STATES}, {BUCKET} int").parquet(self.folder)
@@ -68,8 +71,10 @@ class StoredTitles:
                 return
             stored = self._states().where(F.col(BUCKET).isin(touched))
             winners = changes.winning_changes(stored.where("op is not null").unionByName(fresh)).withColumn(BUCKET, self._bucket)
-            unchanged = stored.where("op is null").join(winners.select("show_id"), "show_id", "left_anti")
-            merged = store_step(unchanged.unionByName(winners).repartition(BUCKET), self._steps, number)
+            # Titles that surely did not change stay in the order they are read in, partition by partition.
+            in_doubt, unchanged = split_by_match(stored.where("op is null"), winners, ["show_id"])
+            moved = in_doubt.join(winners.select("show_id"), "show_id", "left_anti").unionByName(winners).repartition(BUCKET)
+            merged = store_step(unchanged.unionByName(moved), self._steps, number)
             if before is not None:
                 others = self._states().where(~F.col(BUCKET).isin(touched))
                 before(self.titles(), _current(others.unionByName(merged)), fresh.select("show_id"))

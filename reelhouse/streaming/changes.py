@@ -20,10 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.operators.contract import Contract
+from reelhouse.operators.matches import rows_matching
 from reelhouse.plans import analyses, changes
 from reelhouse.plans.catalog import TITLE_CONTRACT, dim_title, in_title_groups, stage_titles, title_groups
 from reelhouse.plans.stored_titles import StoredTitles
 from reelhouse.sources.partitions import read_steps, store_step
+from reelhouse.sources.tables import store_rows
 
 HOUR_TITLES = "hour bigint, show_id string, n_changes bigint, n_upserts bigint, n_deletes bigint"
 RULE_COUNTS = "column string, check string, n_failures bigint"
@@ -165,8 +167,9 @@ def additions_changed(old: DataFrame, new: DataFrame, changed: DataFrame) -> Dat
     Staging keeps one row for each title and type, so a change can bring up or hide another title of the same name. All
     titles that share a name and type with a changed one are staged as they were and as they are; no others.
     """
-    touched = old.join(changed, "show_id", "left_semi").unionByName(new.join(changed, "show_id", "left_semi"))
-    groups = title_groups(touched).distinct()
+    changed = changed.where("show_id is not null")
+    touched = rows_matching(old, changed, ["show_id"]).unionByName(rows_matching(new, changed, ["show_id"]))
+    groups = store_rows(title_groups(touched).distinct())
     before, after = (_additions(in_title_groups(titles, groups)) for titles in (old, new))
     counts = before.columns[1:]
     taken = before.select("year_added", *[(-F.col(c)).alias(c) for c in counts])

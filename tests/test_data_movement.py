@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from reelhouse.operators import matches
 from reelhouse.plans import changes
 from reelhouse.plans.catalog import TITLE_COLUMNS, CatalogStar, dedup_titles
+from reelhouse.plans.stored_titles import StoredTitles
+from reelhouse.sources.partitions import last_step
 
 TITLES = ", ".join(f"`{c}` string" for c in TITLE_COLUMNS)
 CHANGES = f"change_id long, changed_at timestamp, extracted_at timestamp, op string, {TITLES}"
@@ -46,6 +48,14 @@ def test_unchanged_titles_are_not_shuffled(spark):
     assert current.count() == 400 and places(current) == {"0": 1, "1": 1, "2": 1, "3": 1, "new": 1}
 
 
+def test_a_merge_moves_only_changed_titles(spark, work_dir):
+    stored = StoredTitles(spark, f"{work_dir}/moved_titles", catalogue(spark))
+    stored.merge(change(spark, "s7"))
+    step = spark.read.parquet(f"{stored._steps}/step={last_step(spark, stored._steps)}").withColumn("file", F.input_file_name())
+    new = step.where("show_id = 's7'").select("file")
+    assert new.count() == 1 and step.join(new, "file").count() == 1 and stored.titles().count() == 400
+
+
 def test_matching_is_exact_when_all_bits_collide(spark, monkeypatch):
     monkeypatch.setattr(matches, "WORDS", 1)
     rows = spark.createDataFrame([(i,) for i in range(500)] + [(None,), (None,)], "a int")
