@@ -9,6 +9,7 @@ from reelhouse.plans import changes
 from reelhouse.plans.catalog import TITLE_COLUMNS, CatalogStar, dedup_titles
 from reelhouse.plans.stored_titles import StoredTitles
 from reelhouse.sources.partitions import last_step
+from reelhouse.streaming.files import with_names
 
 TITLES = ", ".join(f"`{c}` string" for c in TITLE_COLUMNS)
 CHANGES = f"change_id long, changed_at timestamp, extracted_at timestamp, op string, {TITLES}"
@@ -56,6 +57,15 @@ def test_a_merge_moves_only_changed_titles(spark, work_dir):
     assert new.count() == 1 and step.join(new, "file").count() == 1 and stored.titles().count() == 400
 
 
+def test_file_bodies_are_not_broadcast(spark):
+    bodies = spark.createDataFrame([(1, "show_id\ns1"), (2, "show_id\ns2")], "file_id long, body string")
+    metadata = spark.range(5_000_000).select(F.col("id").alias("file_id"), F.lit("name").alias("file_name"))
+    files = with_names(bodies, metadata)
+    assert sorted(r["file_id"] for r in files.collect()) == [1, 2]
+    hashed = [line for line in files._jdf.queryExecution().sparkPlan().toString().splitlines() if "HashJoin" in line]
+    assert len(hashed) == 2 and all("BuildRight" in line for line in hashed)
+
+
 def test_matching_is_exact_when_all_bits_collide(spark, monkeypatch):
     monkeypatch.setattr(matches, "WORDS", 1)
     rows = spark.createDataFrame([(i,) for i in range(500)] + [(None,), (None,)], "a int")
