@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from reelhouse.operators import matches
-from reelhouse.plans import changes
+from reelhouse.plans import changes, people
 from reelhouse.plans.catalog import TITLE_COLUMNS, CatalogStar, dedup_titles
 from reelhouse.plans.stored_titles import StoredTitles
 from reelhouse.sources.partitions import last_step
@@ -66,6 +66,15 @@ def test_file_bodies_are_not_broadcast(spark):
     assert len(hashed) == 2 and all("BuildRight" in line for line in hashed)
 
 
+def test_only_the_closest_titles_are_kept_for_scoring(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(people, "store_rows", lambda rows: stored.append(rows.checkpoint()) or stored[-1])
+    staged = spark.range(60).select(F.concat(F.lit("s"), "id").alias("show_id"), F.lit("Ann Example").alias("director"),
+                                    F.concat(F.lit("Extra "), "id").alias("cast_members"))
+    assert people.related_titles(staged).count() == 600
+    assert stored[-1].count() == 600
+
+
 def test_matching_is_exact_when_all_bits_collide(spark, monkeypatch):
     monkeypatch.setattr(matches, "WORDS", 1)
     rows = spark.createDataFrame([(i,) for i in range(500)] + [(None,), (None,)], "a int")
