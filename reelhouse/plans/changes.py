@@ -49,11 +49,13 @@ def apply_changes(current: DataFrame, changes: DataFrame) -> DataFrame:
     are, repeats included.  The result depends only on the set of changes, so
     applying the same changes again changes nothing.
     """
-    return apply_winners(current, winning_changes(changes))
+    winners = winning_changes(changes)
+    untouched = current.select(*TITLE_COLUMNS).join(winners.select("show_id"), "show_id", "left_anti")
+    return untouched.select(*TITLE_COLUMNS).unionByName(winners.where(F.col("op") == "upsert").select(*TITLE_COLUMNS))
 
 
 def apply_winners(current: DataFrame, winners: DataFrame) -> DataFrame:
-    """:func:`apply_changes` for changes of which only the winners are left."""
+    """:func:`apply_changes` for stored winners, read several times so that unchanged titles stay in place."""
     untouched = rows_matching(current.select(*TITLE_COLUMNS), winners.where("show_id is not null"), ["show_id"], keep=False)
     return untouched.unionByName(winners.where(F.col("op") == "upsert").select(*TITLE_COLUMNS))
 

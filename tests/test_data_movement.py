@@ -45,7 +45,7 @@ def test_given_staged_titles_are_not_stored_again(spark):
 
 
 def test_unchanged_titles_are_not_shuffled(spark):
-    current = changes.apply_changes(catalogue(spark), change(spark, "s7"))
+    current = changes.apply_winners(catalogue(spark), changes.winning_changes(change(spark, "s7")))
     assert current.count() == 400 and places(current) == {"0": 1, "1": 1, "2": 1, "3": 1, "new": 1}
 
 
