@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,7 +27,10 @@ from reelhouse.llm.storage import write_rows
 
 LONGEST = 4
 BITS = 26
-BLOCK_BYTES = 1_000_000
+BLOCK_BYTES = 500_000
+# Texts are taken out of a batch, and counts sent on, about so much at a time.
+SLICE_BYTES = 8_000_000
+SENT_PHRASES = 200_000
 HELD_PHRASES = 500_000
 UNKNOWN_LANGUAGE = "und"
 SPACE, BREAK = 32, 10
@@ -177,7 +181,7 @@ class _Tally:
     def add(self, keys: np.ndarray) -> None:
         self._new.append(np.unique(keys, return_counts=True))
         self._size += len(self._new[-1][0])
-        if self._size > max(500_000, len(self.keys)):
+        if self._size > HELD_PHRASES:
             self.merge()
 
     def merge(self) -> None:
@@ -185,11 +189,14 @@ class _Tally:
         self._new, self._size = [], 0
 
 
-def _blocks(batch: pd.DataFrame) -> Iterator[tuple[str, bytes]]:
-    """The texts of each language in blocks of bounded size."""
-    for language, texts in batch.groupby("language")["text"]:
-        for block in plain_blocks(texts):
-            yield language, block
+def text_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+    """The texts of each language in blocks of bounded size. Only a slice of a batch is ever held as Python strings."""
+    for batch in batches:
+        rows = max(1, batch.num_rows * SLICE_BYTES // max(1, batch.nbytes))
+        for start in range(0, batch.num_rows, rows):
+            for language, texts in batch.slice(start, rows).to_pandas().groupby("language")["text"]:
+                for block in plain_blocks(texts):
+                    yield language, block
 
 
 class _Names:
@@ -203,7 +210,7 @@ class _Names:
         for length, (own, whole) in enumerate(keys, start=1):
             at = np.flatnonzero(whole & self._wanted.has(own))
             new, first = np.unique(own[at], return_index=True)
-            fresh = ~np.isin(new, self._known, assume_unique=True)
+            fresh = ~self._knows(new)
             found.append(new[fresh])
             phrases += [words.phrase(i, length) for i in at[first[fresh]].tolist()]
         if language not in self._languages:
@@ -211,44 +218,57 @@ class _Names:
             found.append(np.array([all_words_key(language)], dtype=np.uint64))
             phrases.append("")
         new = np.concatenate(found)
-        self._known = np.concatenate([self._known, new]) if len(self._known) < HELD_PHRASES else new
+        known, ordered = self._known if len(self._known) < HELD_PHRASES else self._known[:0], np.sort(new)
+        self._known = np.insert(known, np.searchsorted(known, ordered), ordered)
         return new, phrases
 
+    def _knows(self, keys: np.ndarray) -> np.ndarray:
+        """Looked up in sorted keys, as there may be many more of them than a block has phrases."""
+        at = np.searchsorted(self._known, keys)
+        return np.append(self._known, np.uint64(0))[at] == keys if len(self._known) else np.zeros(len(keys), dtype=bool)
+
+
+_SURVEYED = pa.schema([("part", pa.int64()), ("keys", pa.binary()), ("values", pa.binary()), ("phrases", pa.list_(pa.string())), ("language", pa.string())])
+
 
 def _survey(parts: int, before: PhraseFilter | None, now: PhraseFilter | None, unnamed: PhraseFilter | None = None) -> Callable:
     """One pass: counts of the phrases in ``now`` and its border, without those of ``before``, and names for ``unnamed``.
 
     Single words, and all words together, are on every border and so are counted only in a pass without ``before``.
     """
-    def named(keys: np.ndarray, language: str, phrases: list[str]) -> pd.DataFrame:
+    def named(keys: np.ndarray, language: str, phrases: list[str]) -> pa.RecordBatch:
         rows = packed(parts, keys, np.arange(len(keys)))
         rows["phrases"] = [[phrases[i] for i in unpacked([places], np.int64)] for places in rows["values"]]
-        return rows.assign(values=None, language=language)
+        return pa.RecordBatch.from_pandas(rows.assign(values=None, language=language), _SURVEYED, preserve_index=False)
+
+    def counted(keys: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for start in range(0, len(keys), SENT_PHRASES):
+            rows = packed(parts, keys[start:start + SENT_PHRASES], counts[start:start + SENT_PHRASES])
+            yield pa.RecordBatch.from_pandas(rows.assign(phrases=None, language=None), _SURVEYED, preserve_index=False)
 
-    def survey(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tally, totals, names = _Tally(), {}, _Names(unnamed) if unnamed else None
-        for batch in batches:
-            for language, block in _blocks(batch):
-                words = words_of(block)
-                keys = phrase_keys(words, language)
-                wanted = list(_border(keys, now))
-                if before is not None:
-                    wanted = [w & ~earlier for w, earlier in zip(wanted, _border(keys, before))]
-                tally.add(np.concatenate([own[w] for (own, _), w in zip(keys, wanted)]))
-                totals[language] = totals.get(language, 0) + len(words.hashes)
-                if names:
-                    new, phrases = names.new(words, keys, language)
-                    if len(new):
-                        yield named(new, language, phrases)
+        for language, block in text_blocks(batches):
+            words = words_of(block)
+            keys = phrase_keys(words, language)
+            wanted = list(_border(keys, now))
+            if before is not None:
+                wanted = [w & ~earlier for w, earlier in zip(wanted, _border(keys, before))]
+            tally.add(np.concatenate([own[w] for (own, _), w in zip(keys, wanted)]))
+            totals[language] = totals.get(language, 0) + len(words.hashes)
+            if names:
+                new, phrases = names.new(words, keys, language)
+                if len(new):
+                    yield named(new, language, phrases)
             if len(tally.keys) > HELD_PHRASES:
                 tally.merge()
-                yield packed(parts, tally.keys, tally.counts).assign(phrases=None, language=None)
+                yield from counted(tally.keys, tally.counts)
                 tally = _Tally()
         tally.merge()
-        yield packed(parts, tally.keys, tally.counts).assign(phrases=None, language=None)
+        yield from counted(tally.keys, tally.counts)
         if before is None:
             keys = np.array([all_words_key(language) for language in totals], dtype=np.uint64)
-            yield packed(parts, keys, np.array(list(totals.values()), dtype=np.int64)).assign(phrases=None, language=None)
+            yield from counted(keys, np.array(list(totals.values()), dtype=np.int64))
     return survey
 
 
@@ -265,7 +285,7 @@ def _pass(documents: DataFrame, survey: Callable, at_least: int) -> DataFrame:
         frequent = pd.DataFrame({"key": keys[often].view(np.int64), "n": counts[often], "language": None, "phrase": None})
         return frequent if named.empty else named if frequent.empty else pd.concat([frequent, named])
 
-    return (documents.mapInPandas(survey, "part long, keys binary, values binary, phrases array<string>, language string")
+    return (documents.mapInArrow(survey, "part long, keys binary, values binary, phrases array<string>, language string")
             .groupBy("part").applyInPandas(merge, "key long, n long, language string, phrase string"))
 
 

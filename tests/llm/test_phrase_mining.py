@@ -4,9 +4,11 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
-from reelhouse.llm.phrase_mining import mine_collocations, plain_blocks, words_of
+from reelhouse.llm import phrase_mining
+from reelhouse.llm.phrase_mining import mine_collocations, plain_blocks, text_blocks, words_of
 
 COLUMNS = ["lang", "rank", "phrase", "a", "l", "r", "n", "score"]
 
@@ -75,3 +77,14 @@ def test_blocks_end_where_pieces_do():
     long = words_of(blocks[0])
     assert long.hashes[-1] == words_of(b"word").hashes[0] and len(set(long.pieces)) == 1
     assert all(len(b) <= 100 for b in blocks[1:])
+
+
+def test_a_pass_holds_few_texts_and_phrases_however_large_a_batch_is(monkeypatch):
+    for name, most in {"SLICE_BYTES": 2000, "HELD_PHRASES": 500, "SENT_PHRASES": 200}.items():
+        monkeypatch.setattr(phrase_mining, name, most)
+    texts = [" ".join(f"w{i}x{j}" for j in range(100)) for i in range(50)]
+    batch = pa.record_batch({"language": ["en"] * 50, "text": texts})
+    blocks = [block for _, block in text_blocks([batch])]
+    assert max(map(len, blocks)) <= 2000 and b"\n".join(blocks).decode() == "\n".join(texts)
+    sent = [sum(map(len, rows["keys"].to_pylist())) // 8 for rows in phrase_mining._survey(3, None, None)(iter([batch]))]
+    assert max(sent) <= 200 and sum(sent) == 50 * (100 + 99 + 98 + 97) + 1
