@@ -6,7 +6,7 @@ import random
 import pytest
 
 from reelhouse.llm.byte_vocabulary import ByteVocabulary, default_vocabulary_path
-from reelhouse.llm.token_codec import (CodecDigester, StreamingEncoder, TokenCodec, codec_digests, text_decoder,
+from reelhouse.llm.token_codec import (ChunkIds, CodecDigester, StreamingEncoder, TokenCodec, codec_digests, text_decoder,
                                        text_encoder)
 from tests.llm.test_token_counts import ODD_TEXTS, random_texts
 
@@ -37,6 +37,19 @@ def test_long_pre_tokens_are_cut_only_where_tokens_are_final(vocabulary, tokeniz
         assert list(encoder.encode(word.encode())) == tokenizer.encode(word, add_special_tokens=False).ids
 
 
+def test_ids_are_passed_on_before_all_texts_are_read(vocabulary, tokenizer):
+    read, texts = [], ["", *random_texts(200), ""]
+    lists = TokenCodec(vocabulary).encode_all((read.append(t) or t for t in texts), held_ids=100)
+    first = next(lists)
+    assert len(first) == len(read) < len(texts)
+    assert first.to_pylist() + [ids for rows in lists for ids in rows.to_pylist()] == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+
+
+def test_remembered_chunks_share_their_ids(vocabulary):
+    ids = ChunkIds(vocabulary, remembered=10, longest=64)
+    assert ids["wording"][0] > 256 and ids["wording"][0] is ids["wording."][0]
+
+
 def test_decoder_waits_for_characters_cut_by_a_block(vocabulary):
     codec = TokenCodec(vocabulary)
     ids = next(codec.encode("漢字🙂é"))
