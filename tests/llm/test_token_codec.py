@@ -50,6 +50,13 @@ def test_remembered_chunks_share_their_ids(vocabulary):
     assert ids["wording"][0] > 256 and ids["wording"][0] is ids["wording."][0]
 
 
+def test_common_chunks_stay_remembered_and_others_are_forgotten(vocabulary):
+    ids = ChunkIds(vocabulary, remembered=10, longest=64)
+    common = ids["common"]
+    for i in range(100):
+        assert len(ids) <= 5 and ids[f"rare{i}"] and ids["common"] is common
+
+
 def test_decoder_waits_for_characters_cut_by_a_block(vocabulary):
     codec = TokenCodec(vocabulary)
     ids = next(codec.encode("漢字🙂é"))
